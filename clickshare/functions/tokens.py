@@ -18,24 +18,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java's \s is ASCII-only: [ \t\n\x0B\f\r].  \z is the true end of input (a
-# plain $ would also match before a final line separator such as U+2028).
+# Java's \s is ASCII-only: [ \t\n\x0B\f\r].
 _WHITESPACE_RUN = r"\s+"
-_TRAILING_SEMICOLONS = r";+\z"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def joined_expr(line: str | Column) -> Column:
+    """The line with white space runs turned into ``;`` and trailing ``;`` removed.
+
+    Splitting this text at the single character ``;`` gives the tokens; a
+    one-character literal split avoids compiling a pattern per row.
+    """
+    return F.rtrim(F.regexp_replace(_col(line), _WHITESPACE_RUN, ";"), F.lit(";"))
+
+
+def tokens_from_joined(line: str | Column, joined: str | Column) -> Column:
+    """Tokens from the output of :func:`joined_expr` (see the module rules)."""
+    line, joined = _col(line), _col(joined)
+    return (F.when((joined == F.lit("")) & (line != F.lit("")), F.array().cast("array<string>"))
+            .otherwise(F.split(joined, ";", -1)))
+
+
 def tokenize_expr(line: str | Column) -> Column:
-    """``array<string>`` of the positional tokens of ``line`` (NULL stays NULL)."""
-    c = _col(line)
-    joined = F.regexp_replace(F.regexp_replace(c, _WHITESPACE_RUN, ";"), _TRAILING_SEMICOLONS, "")
-    return (
-        F.when((joined == F.lit("")) & (c != F.lit("")), F.array().cast("array<string>"))
-        .otherwise(F.split(joined, ";", -1))
-    )
+    """``array<string>`` of the positional tokens of ``line`` (NULL stays NULL).
+
+    A single expression, convenient for small inputs; on large inputs prefer
+    :func:`clickshare.operators.logs.with_tokens`, which evaluates the
+    separator rewrite once per row.
+    """
+    return tokens_from_joined(line, joined_expr(line))
 
 
 def token_at(tokens: str | Column, index: int) -> Column:

@@ -1,36 +1,56 @@
 """Operators over raw log lines: tokenizing, positional projection, quarantine
-of short lines, token filters and the log/counts union."""
+of short lines, token filters and the log/counts union.
+
+Tokenizing is the expensive step of every log job, so these operators make
+sure it runs once per line:
+
+* :func:`with_tokens` computes the separator rewrite in its own projection,
+  which Catalyst keeps (it does not inline a costly expression used twice);
+* row-level selections use :func:`rows_where`, a zero-or-one-row generator,
+  so no ``Filter`` is pushed below the tokenizer (a pushed filter would
+  re-evaluate it);
+* aggregations group every line and drop the groups of short lines after the
+  partial aggregation (see :mod:`clickshare.plans.logshare`).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickshare.functions.tokens import ascii_digits, token_at, tokenize_expr, validate_index
+from clickshare.functions.tokens import (
+    ascii_digits,
+    joined_expr,
+    token_at,
+    tokens_from_joined,
+    validate_index,
+)
+
+
+def with_tokens(df: DataFrame, value: str = "value", tokens: str = "tokens") -> DataFrame:
+    """Add the positional tokens of each line (see :mod:`clickshare.functions.tokens`)."""
+    return (df.withColumn("_joined", joined_expr(value))
+            .withColumn(tokens, tokens_from_joined(value, "_joined"))
+            .drop("_joined"))
 
 
 def tokenize(df: DataFrame, value: str = "value", tokens: str = "tokens",
              n_tokens: str = "n_tokens") -> DataFrame:
     """Add the positional tokens of each line and their count."""
-    return (df.withColumn(tokens, tokenize_expr(value))
-            .withColumn(n_tokens, F.size(tokens).cast("int")))
+    return with_tokens(df, value, tokens).withColumn(n_tokens, F.size(tokens).cast("int"))
 
 
-def with_fields(df: DataFrame, key_index: int = 0, attr_index: int | None = None,
-                value: str = "value", key: str = "app_id", attr: str = "attr") -> DataFrame:
-    """Add the key token and, when ``attr_index`` is given, the attribute token.
+def rows_where(df: DataFrame, condition: Column, columns: Sequence[Column]) -> DataFrame:
+    """Rows for which ``condition`` holds, projected to ``columns``.
 
-    Both are NULL when the line is too short; ``n_tokens`` is kept so callers
-    can split good lines from quarantined ones without a second pass.
+    Each input row yields zero or one output row through a generator, the
+    DataFrame form of ``flatMap``; inputs computed earlier (the tokens) are
+    evaluated once instead of once more inside a pushed-down filter.
     """
-    key_index = validate_index(key_index, "key index")
-    if attr_index is not None:
-        attr_index = validate_index(attr_index, "attribute index")
-    tokens = tokenize_expr(value)
-    out = df.withColumn("n_tokens", F.size(tokens).cast("int")).withColumn(key, token_at(tokens, key_index))
-    if attr_index is not None:
-        out = out.withColumn(attr, token_at(tokens, attr_index))
-    return out
+    row = F.struct(*columns)
+    return df.select(F.inline(F.array_compact(F.array(F.when(condition, row)))))
 
 
 def needed_tokens(key_index: int, attr_index: int | None) -> int:
@@ -38,6 +58,21 @@ def needed_tokens(key_index: int, attr_index: int | None) -> int:
     return max(key_index, attr_index if attr_index is not None else 0) + 1
 
 
+def line_fields(df: DataFrame, key_index: int = 0, attr_index: int | None = None,
+                value: str = "value", key: str = "app_id", attr: str = "attr",
+                keep: Sequence[str] = ()) -> DataFrame:
+    """``(keep..., app_id[, attr], n_tokens)`` for every line, NULL where a token is missing."""
+    key_index = validate_index(key_index, "key index")
+    if attr_index is not None:
+        attr_index = validate_index(attr_index, "attribute index")
+    tok = with_tokens(df.select(*keep, value), value, "_tokens")
+    cols = [F.col(c) for c in keep] + [token_at("_tokens", key_index).alias(key)]
+    if attr_index is not None:
+        cols.append(token_at("_tokens", attr_index).alias(attr))
+    cols.append(F.size("_tokens").cast("int").alias("n_tokens"))
+    return tok.select(*cols)
+
+
 def select_fields(df: DataFrame, key_index: int = 0, attr_index: int | None = None,
                   on_error: str = "drop", value: str = "value", key: str = "app_id",
                   attr: str = "attr") -> DataFrame:
@@ -53,26 +88,28 @@ def select_fields(df: DataFrame, key_index: int = 0, attr_index: int | None = No
     if attr_index is not None:
         attr_index = validate_index(attr_index, "attribute index")
     need = needed_tokens(key_index, attr_index)
-    fields = with_fields(df, key_index, attr_index, value, key, attr)
-    cols = [key] + ([attr] if attr_index is not None else [])
+    tok = with_tokens(df.select(value), value, "_tokens")
+    cols = [token_at("_tokens", key_index).alias(key)]
+    if attr_index is not None:
+        cols.append(token_at("_tokens", attr_index).alias(attr))
+    long_enough = F.size("_tokens") >= need
     if on_error == "drop":
-        return fields.filter(F.col("n_tokens") >= need).select(*cols)
-    short = F.col("n_tokens") < need
-    checked = F.when(short, F.raise_error(F.concat(
-        F.lit(f"log line has fewer than {need} tokens: "), F.col(value)))).otherwise(F.col(key))
-    return fields.select(checked.alias(key), *cols[1:])
+        return rows_where(tok, long_enough, cols)
+    failure = F.raise_error(F.concat(F.lit(f"log line has fewer than {need} tokens: "), F.col(value)))
+    return tok.select(F.when(long_enough, cols[0]).otherwise(failure).alias(key), *cols[1:])
 
 
 def short_lines(df: DataFrame, min_tokens: int, value: str = "value") -> DataFrame:
     """Quarantine: the lines with fewer than ``min_tokens`` tokens, with their count."""
-    tokens = tokenize_expr(value)
-    return (df.select(F.col(value), F.size(tokens).cast("int").alias("n_tokens"))
-            .filter(F.col("n_tokens") < min_tokens))
+    tok = with_tokens(df.select(value), value, "_tokens")
+    n = F.size("_tokens").cast("int")
+    return rows_where(tok, n < min_tokens, [F.col(value), n.alias("n_tokens")])
 
 
 def digit_tokens(df: DataFrame, value: str = "value") -> DataFrame:
     """Every token occurrence made only of ASCII digits (the empty token too), with its position."""
-    exploded = df.select(F.posexplode(tokenize_expr(value)).alias("pos", "token"))
+    tok = with_tokens(df.select(value), value, "_tokens")
+    exploded = tok.select(F.posexplode("_tokens").alias("pos", "token"))
     return (exploded.filter(ascii_digits("token", allow_empty=True))
             .select("token", F.col("pos").cast("int").alias("pos")))
 
@@ -90,13 +127,13 @@ def union_log_and_counts(log: DataFrame, count_lines: DataFrame, value: str = "v
     A log line with at least one token gives ``(token 0, '1')``; a count line
     with at least three TAB-separated fields gives ``(field 0, field 1 TAB field 2)``.
     """
-    tokens = tokenize_expr(value)
-    clicks = (log.select(token_at(tokens, 0).alias("app_id"), F.lit("1").alias("payload"))
-              .filter(F.col("app_id").isNotNull()))
+    tok = with_tokens(log.select(value), value, "_tokens")
+    clicks = rows_where(tok, F.size("_tokens") >= 1,
+                        [token_at("_tokens", 0).alias("app_id"), F.lit("1").alias("payload")])
     fields = F.split(F.col(value), "\t", -1)
-    counts = (count_lines.filter(F.size(fields) >= 3)
-              .select(fields[0].alias("app_id"),
-                      F.concat_ws("\t", fields[1], fields[2]).alias("payload")))
+    counts = rows_where(count_lines.select(value), F.size(fields) >= 3,
+                        [fields[0].alias("app_id"),
+                         F.concat_ws("\t", fields[1], fields[2]).alias("payload")])
     return clicks.unionByName(counts)
 
 

@@ -43,10 +43,25 @@ def count_by_key(df: DataFrame, keys: str | Sequence[str], total: str = "total")
 
 def with_share(counts: DataFrame, keys: str | Sequence[str], clicks: str = "clicks",
                total: str = "total", share: str = "share") -> DataFrame:
-    """Add each key's total (sum of its counts) and the share of that total."""
+    """Add each key's total (sum of its counts) and the share of that total.
+
+    Totals are summed from the counts with partial aggregation (a hot key is
+    pre-summed in every task) and joined back on the key.  There is one total
+    per key, so AQE broadcasts them when they prove small at run time, and
+    otherwise the sort-merge join splits the partitions of hot keys: the count
+    rows of one key are never gathered in one task, whatever the attribute's
+    cardinality.  The join is null-safe so Catalyst infers no extra filter;
+    both sides then share one plan and AQE runs the counting stage once.
+    """
     keys = _keys(keys)
     totals = counts.groupBy(*keys).agg(F.sum(clicks).alias(total))
-    return (counts.join(totals, on=keys, how="inner")
+    renamed = totals.select(*[F.col(k).alias(f"_total_key_{i}") for i, k in enumerate(keys)], total)
+    cond = None
+    for i, k in enumerate(keys):
+        c = counts[k].eqNullSafe(renamed[f"_total_key_{i}"])
+        cond = c if cond is None else cond & c
+    joined = counts.join(renamed, on=cond, how="inner")
+    return (joined.select(*counts.columns, total)
             .withColumn(share, share_expr(clicks, total)))
 
 
@@ -82,15 +97,16 @@ def report_from_counts(counts: DataFrame, key: str = "app_id", attr: str = "attr
                        clicks: str = "clicks", out_key: str = "app_id") -> DataFrame:
     """``(app_id, json)``: one JSON share document per key, total = sum of its counts.
 
-    ``counts`` holds one row per (key, attr).  The key's rows are grouped once;
-    the total and the shares are computed inside that group.
+    ``counts`` holds one row per (key, attr).  The key's rows are grouped once
+    (the partial aggregation runs before the exchange); the total is computed
+    in its own projection and the shares from it.
     """
     entry = F.struct(F.col(attr).cast("string").alias("attr"), F.col(clicks).alias("clicks"))
-    grouped = counts.groupBy(key).agg(F.collect_list(entry).alias("entries"))
-    total = F.aggregate("entries", F.lit(0).cast("long"), lambda acc, e: acc + e["clicks"])
+    grouped = counts.groupBy(key).agg(F.collect_list(entry).alias("entries"),
+                                      F.sum(clicks).alias("_total"))
     key_text = F.col(key).cast("string")
-    return grouped.select(key_text.alias(out_key),
-                          report_json_expr(key_text, _entries_with_shares(F.col("entries"), total)).alias("json"))
+    return grouped.select(key_text.alias(out_key), report_json_expr(
+        key_text, _entries_with_shares(F.col("entries"), F.col("_total"))).alias("json"))
 
 
 def report_from_counts_and_totals(counts: DataFrame, totals: DataFrame, key: str = "app_id",

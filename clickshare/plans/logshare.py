@@ -2,8 +2,10 @@
 
 A line is *good* for a (key index, attribute index) pair when it has both
 tokens; other lines are quarantined and count nowhere, neither in the
-attribute counts nor in the totals.  Everything below is one scan of the log
-followed by aggregations of already counted rows.
+attribute counts nor in the totals.  Every line is grouped by its (possibly
+missing) tokens and the groups of short lines are dropped after the partial
+aggregation: the tokenizer runs once per line and the short lines cost one
+aggregated row per key, not a second pass.
 """
 
 from __future__ import annotations
@@ -12,35 +14,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickshare.functions.tokens import validate_index
-from clickshare.operators.logs import needed_tokens, short_lines, with_fields
-from clickshare.operators.shares import (
-    count_by_attribute,
-    report_from_counts,
-    with_share,
-    with_share_text,
-)
+from clickshare.operators.logs import line_fields, needed_tokens, select_fields, short_lines
+from clickshare.operators.shares import report_from_counts, with_share, with_share_text
 
 
 def good_fields(lines: DataFrame, key_index: int = 0, attr_index: int = 3,
                 value: str = "value") -> DataFrame:
     """``(app_id, attr)`` of every good line, repeated lines included."""
-    key_index = validate_index(key_index, "key index")
-    attr_index = validate_index(attr_index, "attribute index")
-    need = needed_tokens(key_index, attr_index)
-    return (with_fields(lines, key_index, attr_index, value)
-            .filter(F.col("n_tokens") >= need).select("app_id", "attr"))
+    return select_fields(lines, key_index, attr_index, on_error="drop", value=value)
 
 
 def quarantined_lines(lines: DataFrame, key_index: int = 0, attr_index: int = 3,
                       value: str = "value") -> DataFrame:
     """The lines a share job with these indexes cannot use, with their token counts."""
-    need = needed_tokens(validate_index(key_index, "key index"), validate_index(attr_index, "attribute index"))
+    need = needed_tokens(validate_index(key_index, "key index"),
+                         validate_index(attr_index, "attribute index"))
     return short_lines(lines, need, value)
 
 
-def attribute_counts(lines: DataFrame, key_index: int = 0, attr_index: int = 3) -> DataFrame:
+def attribute_counts(lines: DataFrame, key_index: int = 0, attr_index: int = 3,
+                     value: str = "value") -> DataFrame:
     """``(app_id, attr, clicks)``: good lines per (key token, attribute token)."""
-    return count_by_attribute(good_fields(lines, key_index, attr_index), "app_id", "attr")
+    fields = line_fields(lines, key_index, attr_index, value)
+    good = F.col("app_id").isNotNull() & F.col("attr").isNotNull()
+    return (fields.groupBy("app_id", "attr")
+            .agg(F.count(F.lit(1)).alias("clicks"), F.max(good).alias("_good"))
+            .filter(F.col("_good")).drop("_good"))
 
 
 def app_totals(lines: DataFrame, key_index: int = 0, min_tokens: int | None = None,
@@ -53,8 +52,10 @@ def app_totals(lines: DataFrame, key_index: int = 0, min_tokens: int | None = No
     """
     key_index = validate_index(key_index, "key index")
     need = max(key_index + 1, min_tokens or 0)
-    fields = with_fields(lines, key_index, None, value).filter(F.col("n_tokens") >= need)
-    return fields.groupBy("app_id").agg(F.count(F.lit(1)).alias("total"))
+    fields = line_fields(lines, key_index, None, value)
+    counted = F.when(F.col("n_tokens") >= need, F.lit(1))
+    return (fields.groupBy("app_id").agg(F.count(counted).alias("total"))
+            .filter(F.col("total") > 0))
 
 
 def share_long(lines: DataFrame, key_index: int = 0, attr_index: int = 3) -> DataFrame:
