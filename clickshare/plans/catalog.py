@@ -13,10 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickshare.operators import logs as log_ops
+from clickshare.operators.ordering import with_global_position
 from clickshare.operators.shares import collect_share_map as fold_share_map
-from clickshare.operators.shares import report_from_counts, share_table
-from clickshare.plans import logshare
-from clickshare.sources.text import read_table
+from clickshare.operators.shares import (
+    join_counts_totals,
+    report_from_counts,
+    report_from_counts_and_totals,
+    top_attributes,
+)
+from clickshare.operators.upsert import counts_vs_totals
+from clickshare.plans import jobs, logshare, widelog
+from clickshare.session import new_work_dir
+from clickshare.sources import stored, wide
+from clickshare.sources.text import read_lines, read_table, write_lines, write_tsv
 
 KEY_INDEX = 0
 MODEL_INDEX = 3
@@ -90,3 +99,206 @@ def events_type_share_report(spark: SparkSession, folder: str) -> DataFrame:
     counts = events.groupBy(F.col("user_id").cast("string").alias("app_id"),
                             F.col("event_type").alias("attr")).agg(F.count(F.lit(1)).alias("clicks"))
     return report_from_counts(counts)
+
+
+# --- stored counts and totals -----------------------------------------------
+
+def _count_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "count_lines")
+
+
+def _total_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "total_lines")
+
+
+def read_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid stored count lines as typed rows."""
+    return stored.read_stored_counts(_count_lines(spark, folder))
+
+
+def read_stored_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid stored total lines as typed rows."""
+    return stored.read_stored_totals(_total_lines(spark, folder))
+
+
+def _valid_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.consistent_counts(read_stored_counts(spark, folder))
+
+
+def _valid_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.consistent_totals(read_stored_totals(spark, folder))
+
+
+def stored_counts_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored (app, attribute) pairs with two or more different counts."""
+    return stored.count_conflicts(read_stored_counts(spark, folder))
+
+
+def counts_totals_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, stored counts summed against the stored total."""
+    return counts_vs_totals(_valid_counts(spark, folder), _valid_totals(spark, folder))
+
+
+def staged_share_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON report from stored counts and stored totals alone."""
+    return report_from_counts_and_totals(_valid_counts(spark, folder), _valid_totals(spark, folder))
+
+
+def staged_share_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored counts joined full outer to stored totals, with shares."""
+    return join_counts_totals(_valid_counts(spark, folder), _valid_totals(spark, folder))
+
+
+def log_counts_join_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored counts joined full outer to totals counted from the log, with shares."""
+    return join_counts_totals(_valid_counts(spark, folder), logshare.app_totals(_log(spark, folder)))
+
+
+def log_and_counts_share_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON report from stored counts and totals counted from the log."""
+    return jobs.log_and_counts_report(_log(spark, folder), _count_lines(spark, folder))
+
+
+def union_log_and_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log clicks and stored counts as (app_id, payload) rows."""
+    return log_ops.union_log_and_counts(_log(spark, folder), _count_lines(spark, folder))
+
+
+def sum_digit_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, the all-digit payloads of the union summed as doubles."""
+    return log_ops.sum_digit_payloads(union_log_and_counts(spark, folder))
+
+
+# --- jobs that store text -------------------------------------------------------
+
+def attribute_click_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the counts job into a fresh folder and return the stored counts read back."""
+    out = new_work_dir(spark, "attribute-counts")
+    jobs.run_attribute_counts(_log(spark, folder), f"{out}/counts", jobs.LogParams(KEY_INDEX, MODEL_INDEX),
+                              quarantine_path=f"{out}/quarantine")
+    return stored.read_stored_counts(read_lines(spark, f"{out}/counts"))
+
+
+def app_click_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the totals job into a fresh folder and return the stored totals read back."""
+    out = new_work_dir(spark, "app-totals")
+    jobs.run_app_totals(_log(spark, folder), f"{out}/totals")
+    return stored.read_stored_totals(read_lines(spark, f"{out}/totals"))
+
+
+def counts_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts written as TAB-separated text and read back."""
+    out = new_work_dir(spark, "counts-roundtrip")
+    write_tsv(logshare.attribute_counts(_log(spark, folder), KEY_INDEX, MODEL_INDEX), out,
+              ["app_id", "attr", "clicks"])
+    return stored.read_stored_counts(read_lines(spark, out))
+
+
+def report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The direct report written as JSON lines and read back."""
+    out = new_work_dir(spark, "report-roundtrip")
+    write_lines(direct_share_report(spark, folder), out, "json")
+    return read_lines(spark, out).select(F.col("value").alias("json"))
+
+
+def overwrite_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """A report folder written twice; only the second report remains."""
+    out = new_work_dir(spark, "overwrite")
+    write_lines(direct_share_report(spark, folder), out, "json")
+    write_lines(wide_log_share_report(spark, folder), out, "json")
+    return read_lines(spark, out).select(F.col("value").alias("json"))
+
+
+def staged_share_report_from_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and totals stored from the log, then the report from the stored files."""
+    work = new_work_dir(spark, "staged")
+    return jobs.run_staged_report_from_log(spark, _log(spark, folder), work, f"{work}/report",
+                                           jobs.LogParams(KEY_INDEX, MODEL_INDEX))
+
+
+def _merged_state(spark: SparkSession, folder: str) -> str:
+    store = new_work_dir(spark, "merged")
+    args = (spark, store, "click_log", _count_lines(spark, folder), _total_lines(spark, folder),
+            _log(spark, folder), jobs.LogParams(KEY_INDEX, MODEL_INDEX))
+    jobs.apply_batch(*args)
+    # a rerun of the same batch finds it applied and adds nothing
+    return jobs.apply_batch(*args)
+
+
+def merge_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored counts with a log batch merged in, applied at most once."""
+    state = _merged_state(spark, folder)
+    return stored.read_stored_counts(read_lines(spark, f"{state}/counts"))
+
+
+def merge_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored totals with a log batch merged in, applied at most once."""
+    state = _merged_state(spark, folder)
+    return stored.read_stored_totals(read_lines(spark, f"{state}/totals"))
+
+
+def incremental_share_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report refreshed from the merged counts and totals."""
+    state = _merged_state(spark, folder)
+    return jobs.staged_report(spark, f"{state}/counts", f"{state}/totals")
+
+
+# --- more share tables over the log ------------------------------------------------
+
+def top_attributes_per_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Each app's three most clicked device models."""
+    top = top_attributes(share_long_table(spark, folder), 3)
+    return top.select("app_id", F.col("rank").cast("int").alias("rank"), "attr", "clicks", "share")
+
+
+def high_cardinality_device_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, each device's share of the app's clicks, as a long table."""
+    return (logshare.share_long(_log(spark, folder), KEY_INDEX, 1)
+            .select("app_id", F.col("attr").alias("device_id"), "clicks", "total", "share"))
+
+
+def multi_attribute_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Share tables of attribute positions 1 to 6 from one pass over the log."""
+    return logshare.multi_share_long(_log(spark, folder), KEY_INDEX, range(1, 7))
+
+
+def distinct_devices_per_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, exact distinct devices and clicks."""
+    return logshare.distinct_per_key(_log(spark, folder), KEY_INDEX, 1)
+
+
+def sort_totals_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """App totals in byte order of the app id, with each row's position."""
+    totals = logshare.app_totals(_log(spark, folder))
+    return with_global_position(totals.orderBy("app_id"), "pos")
+
+
+# --- the wide log -------------------------------------------------------------
+
+def _wide(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "wide_log")
+
+
+def parse_wide_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the well-formed wide log lines."""
+    return wide.parse_wide_log(_wide(spark, folder))
+
+
+def wide_log_share_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app (token 1), the share of lines by device model (token 11), as JSON."""
+    return logshare.direct_report(_wide(spark, folder), 1, 11)
+
+
+def daily_os_share_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log date and app, the share of lines by OS name."""
+    return widelog.daily_os_share(_wide(spark, folder))
+
+
+def late_rows_by_log_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log date, lines whose event time falls on an earlier day."""
+    return widelog.late_rows_by_date(_wide(spark, folder))
+
+
+def wide_log_token_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per token count in the wide log."""
+    return widelog.token_profile(_wide(spark, folder))
