@@ -12,19 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickshare.functions.jsonfields import field_text, nested_field_text
 from clickshare.operators import logs as log_ops
+from clickshare.operators import reports as report_ops
 from clickshare.operators.ordering import with_global_position
 from clickshare.operators.shares import collect_share_map as fold_share_map
 from clickshare.operators.shares import (
+    count_by_attribute,
     join_counts_totals,
     report_from_counts,
     report_from_counts_and_totals,
+    share_table,
     top_attributes,
 )
 from clickshare.operators.upsert import counts_vs_totals
 from clickshare.plans import jobs, logshare, widelog
 from clickshare.session import new_work_dir
-from clickshare.sources import stored, wide
+from clickshare.sources import clicks, reports, stored, wide
 from clickshare.sources.text import read_lines, read_table, write_lines, write_tsv
 
 KEY_INDEX = 0
@@ -302,3 +306,145 @@ def late_rows_by_log_date(spark: SparkSession, folder: str) -> DataFrame:
 def wide_log_token_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per token count in the wide log."""
     return widelog.token_profile(_wide(spark, folder))
+
+
+# --- the typed click table ----------------------------------------------------------
+
+def _clicks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "app_clicks")
+
+
+def dedup_clicks_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per click id: its first delivery."""
+    return clicks.first_deliveries(_clicks(spark, folder))
+
+
+def _model_report(rows: DataFrame) -> DataFrame:
+    kept = rows.filter(F.col("app_id").isNotNull() & F.col("device_model").isNotNull())
+    return report_from_counts(count_by_attribute(kept, "app_id", "device_model"), attr="device_model")
+
+
+def table_share_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, device-model shares over every row of the typed click table, as JSON."""
+    return _model_report(_clicks(spark, folder))
+
+
+def deduplicated_table_share_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, device-model shares over first deliveries only, as JSON."""
+    return _model_report(dedup_clicks_by_id(spark, folder))
+
+
+def hourly_app_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per app and event hour, each click counted once."""
+    first = dedup_clicks_by_id(spark, folder).filter(F.col("app_id").isNotNull())
+    return (first.groupBy("app_id", F.date_trunc("hour", "click_ts").cast("timestamp_ntz").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("clicks")))
+
+
+def extract_json_field(spark: SparkSession, folder: str) -> DataFrame:
+    """The literal top-level key ``sdk.ver`` of each click's extension, leniently."""
+    return _clicks(spark, folder).select("click_id", field_text("ext", "sdk.ver").alias("value"))
+
+
+def extract_nested_field(spark: SparkSession, folder: str) -> DataFrame:
+    """The city under ``geo`` in each click's extension, leniently."""
+    return _clicks(spark, folder).select("click_id", nested_field_text("ext", "geo", "city").alias("city"))
+
+
+def click_ext_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Each click's extension flattened into channel, test group, city, province and SDK version."""
+    return clicks.ext_fields(_clicks(spark, folder).select("click_id", "received_ts", "ext")).select(
+        "click_id", "received_ts", "ch", "ab", "city", "prov", "sdk_ver")
+
+
+def extract_channel_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks whose extension gives exactly one string channel."""
+    return (clicks.strict_channel(_clicks(spark, folder).select("click_id", "ext"))
+            .filter(F.col("ch").isNotNull()).select("click_id", "ch"))
+
+
+def channel_share_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, the share of clicks by channel from the extension, as JSON."""
+    fields = clicks.ext_fields(_clicks(spark, folder).select("app_id", "ext"))
+    kept = fields.filter(F.col("app_id").isNotNull() & F.col("ch").isNotNull())
+    return report_from_counts(count_by_attribute(kept, "app_id", "ch"), attr="ch")
+
+
+def events_props_k_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The value of key ``k`` in each event's JSON properties, as text."""
+    return read_table(spark, folder, "events").select("event_id", field_text("props", "k").alias("k_text"))
+
+
+# --- stored reports ------------------------------------------------------------------
+
+def _parsed_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.parse_reports(read_table(spark, folder, "report_lines"))
+
+
+def flatten_report_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries of the valid stored reports as (app_id, attr, share_text) rows."""
+    return report_ops.report_entries(reports.valid_reports(_parsed_reports(spark, folder)))
+
+
+def flatten_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid stored report's entries as one sorted text."""
+    return report_ops.report_entry_text(reports.valid_reports(_parsed_reports(spark, folder)))
+
+
+def report_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid stored report lines with the first problem found."""
+    return reports.report_quarantine(_parsed_reports(spark, folder))
+
+
+def report_share_sum_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each valid stored report's shares sum to one."""
+    return report_ops.share_sum_check(reports.valid_reports(_parsed_reports(spark, folder)))
+
+
+def report_vs_fresh_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored device-model shares against shares computed fresh from the log."""
+    return report_ops.share_drift(reports.valid_reports(_parsed_reports(spark, folder)),
+                                  share_long_table(spark, folder))
+
+
+def report_app_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Each app classified as added, removed, changed, same or ambiguous against the fresh report."""
+    return report_ops.app_diff(reports.valid_reports(_parsed_reports(spark, folder)),
+                               format_share_text(spark, folder))
+
+
+# --- share tables of the other tables ---------------------------------------------------
+
+def events_daily_type_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar day, the share of events of each type."""
+    events = read_table(spark, folder, "events").filter(F.col("ts").isNotNull() & F.col("event_type").isNotNull())
+    days = events.select(F.to_date("ts").alias("day"), "event_type")
+    return share_table(days, "day", "event_type", clicks="events")
+
+
+def documents_lang_share_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document source, the share of documents in each language."""
+    docs = read_table(spark, folder, "documents").filter(F.col("source").isNotNull() & F.col("lang").isNotNull())
+    return share_table(docs.select("source", "lang"), "source", "lang", clicks="docs")
+
+
+def lineitem_part_share_by_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per return flag, each part's share of line items."""
+    items = read_table(spark, folder, "lineitem").filter(
+        F.col("l_returnflag").isNotNull() & F.col("l_partkey").isNotNull())
+    return share_table(items.select("l_returnflag", "l_partkey"), "l_returnflag", "l_partkey", clicks="lines")
+
+
+def orders_priority_share_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, the share of orders in each priority, as JSON."""
+    orders = read_table(spark, folder, "orders").filter(
+        F.col("o_custkey").isNotNull() & F.col("o_orderpriority").isNotNull())
+    counts = count_by_attribute(orders.select(F.col("o_custkey").cast("string").alias("app_id"),
+                                              F.col("o_orderpriority").alias("attr")), "app_id", "attr")
+    return report_from_counts(counts)
+
+
+def conversation_role_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per conversation, the share of turns spoken by each role."""
+    turns = read_table(spark, folder, "conversations").filter(F.col("role").isNotNull())
+    return share_table(turns.select("conv_id", "role"), "conv_id", "role", clicks="turns")
