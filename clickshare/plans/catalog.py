@@ -30,6 +30,7 @@ from clickshare.plans import jobs, logshare, widelog
 from clickshare.session import new_work_dir
 from clickshare.sources import clicks, reports, stored, wide
 from clickshare.sources.text import read_lines, read_table, write_lines, write_tsv
+from clickshare.streaming import jobs as streams
 
 KEY_INDEX = 0
 MODEL_INDEX = 3
@@ -448,3 +449,54 @@ def conversation_role_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per conversation, the share of turns spoken by each role."""
     turns = read_table(spark, folder, "conversations").filter(F.col("role").isNotNull())
     return share_table(turns.select("conv_id", "role"), "conv_id", "role", clicks="turns")
+
+
+# --- streaming -------------------------------------------------------------------------
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+
+
+def streaming_attribute_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Device-model counts kept current by a stream over the log, read from its newest snapshot."""
+    work = new_work_dir(spark, "stream-counts")
+    lines = streams.read_line_stream(spark, folder, glob="click_log.parquet", fmt="parquet")
+    _run_to_end(streams.start_attribute_counts(lines, f"{work}/table", f"{work}/checkpoint",
+                                               KEY_INDEX, MODEL_INDEX))
+    return streams.latest_snapshot(spark, f"{work}/table")
+
+
+def streaming_share_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON share report kept current by a stream over the log, from its newest snapshot."""
+    work = new_work_dir(spark, "stream-report")
+    lines = streams.read_line_stream(spark, folder, glob="click_log.parquet", fmt="parquet")
+    _run_to_end(streams.start_share_report(lines, f"{work}/table", f"{work}/checkpoint",
+                                           KEY_INDEX, MODEL_INDEX))
+    return streams.latest_snapshot(spark, f"{work}/table")
+
+
+def streaming_dedup_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """First deliveries appended by a stream over the typed click table."""
+    work = new_work_dir(spark, "stream-dedup")
+    schema = _clicks(spark, folder).schema
+    rows = streams.read_table_stream(spark, folder, schema, glob="app_clicks.parquet")
+    _run_to_end(streams.start_first_deliveries(rows, f"{work}/table", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/table")
+
+
+def streaming_hourly_clicks_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed event-time hours per app from a stream over the typed click table."""
+    work = new_work_dir(spark, "stream-hourly")
+    schema = _clicks(spark, folder).schema
+    rows = streams.read_table_stream(spark, folder, schema, glob="app_clicks.parquet")
+    _run_to_end(streams.start_hourly_clicks(rows, f"{work}/table", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/table")
+
+
+def streaming_events_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running events per user and type from a stream over the events table."""
+    work = new_work_dir(spark, "stream-events")
+    schema = read_table(spark, folder, "events").schema
+    rows = streams.read_table_stream(spark, folder, schema, glob="events.parquet")
+    _run_to_end(streams.start_event_type_counts(rows, f"{work}/table", f"{work}/checkpoint"))
+    return streams.latest_snapshot(spark, f"{work}/table")
