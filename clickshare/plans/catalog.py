@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickshare.functions.jsonfields import field_text, nested_field_text
+from clickshare.operators import approx
 from clickshare.operators import logs as log_ops
+from clickshare.operators.clusters import share_profile_clusters
 from clickshare.operators import reports as report_ops
 from clickshare.operators.ordering import with_global_position
 from clickshare.operators.shares import collect_share_map as fold_share_map
@@ -28,7 +30,7 @@ from clickshare.operators.shares import (
 from clickshare.operators.upsert import counts_vs_totals
 from clickshare.plans import jobs, logshare, widelog
 from clickshare.session import new_work_dir
-from clickshare.sources import clicks, reports, stored, wide
+from clickshare.sources import clicks, narrow, reports, stored, wide
 from clickshare.sources.text import read_lines, read_table, write_lines, write_tsv
 from clickshare.streaming import jobs as streams
 
@@ -53,6 +55,11 @@ def select_log_fields(spark: SparkSession, folder: str) -> DataFrame:
     return log_ops.select_fields(_log(spark, folder), KEY_INDEX, MODEL_INDEX, on_error="drop")
 
 
+def parse_click_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The well-formed 7-token log lines as typed named columns."""
+    return narrow.parse_click_log(_log(spark, folder))
+
+
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines lacking token 3, with their token counts."""
     return logshare.quarantined_lines(_log(spark, folder), KEY_INDEX, MODEL_INDEX)
@@ -500,3 +507,30 @@ def streaming_events_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     rows = streams.read_table_stream(spark, folder, schema, glob="events.parquet")
     _run_to_end(streams.start_event_type_counts(rows, f"{work}/table", f"{work}/checkpoint"))
     return streams.latest_snapshot(spark, f"{work}/table")
+
+
+# --- estimates ----------------------------------------------------------------------
+
+def approx_distinct_devices_per_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, estimated distinct devices (HyperLogLog++) and exact clicks."""
+    return approx.approx_distinct_per_key(_log(spark, folder), KEY_INDEX, 1)
+
+
+def approx_heavy_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, device models holding at least 5% of its clicks."""
+    return approx.heavy_attributes(share_long_table(spark, folder))
+
+
+def sampled_share_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Device-model shares per app estimated from a 1% sample of log lines."""
+    return approx.sampled_shares(_log(spark, folder), 0.01)
+
+
+def approx_app_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of clicks per app."""
+    return approx.total_quantiles(logshare.app_totals(_log(spark, folder)))
+
+
+def app_device_mix_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Apps grouped by the similarity of their device-model share profiles."""
+    return share_profile_clusters(share_long_table(spark, folder))
