@@ -298,14 +298,13 @@ WIDE_TOKEN_PROFILE = f"""
 WITH n AS (SELECT CAST(len(tokens) AS INTEGER) AS n_tokens, COUNT(*) AS lines FROM ({_tokenized('wide_log')}) GROUP BY 1)
 SELECT n_tokens, lines, CAST(lines AS DOUBLE) / SUM(lines) OVER () AS share, n_tokens = 45 AS conforming FROM n"""
 
-# First delivery of each click id.
+# First delivery of each click id (the smallest row among ties, NULL first).
 FIRST_DELIVERIES = """
-SELECT click_id, arg_min(click_ts, received_ts) AS click_ts, MIN(received_ts) AS received_ts,
-       arg_min(app_id, received_ts) AS app_id, arg_min(device_id, received_ts) AS device_id,
-       arg_min(region_code, received_ts) AS region_code, arg_min(device_model, received_ts) AS device_model,
-       arg_min(os_version, received_ts) AS os_version, arg_min(flag_a, received_ts) AS flag_a,
-       arg_min(flag_b, received_ts) AS flag_b, arg_min(ext, received_ts) AS ext
-FROM app_clicks GROUP BY click_id"""
+SELECT click_id, click_ts, received_ts, app_id, device_id, region_code, device_model, os_version, flag_a, flag_b, ext
+FROM (SELECT *, row_number() OVER (PARTITION BY click_id ORDER BY received_ts NULLS FIRST, click_ts NULLS FIRST,
+        app_id NULLS FIRST, device_id NULLS FIRST, region_code NULLS FIRST, device_model NULLS FIRST,
+        os_version NULLS FIRST, flag_a NULLS FIRST, flag_b NULLS FIRST, ext NULLS FIRST) AS rn FROM app_clicks)
+WHERE rn = 1"""
 
 _TABLE_MODEL_COUNTS = """
 SELECT app_id, device_model AS attr, COUNT(*) AS clicks FROM {src}

@@ -22,12 +22,14 @@ def first_deliveries(clicks: DataFrame, key: str = "click_id", order: str = "rec
     An aggregation, not a window: every task keeps only the earliest copy of
     each key it saw (partial aggregation) before the exchange, so a click
     re-delivered very many times never gathers its copies in one task.  Rows
-    tied on (key, order) must be identical, so any of them is right.
+    tied on (key, order) should be identical copies; if they are not, the
+    smallest row (columns compared in table order, NULL first) is kept, so
+    the choice never depends on partitioning.
     """
-    others = [c for c in clicks.columns if c != key]
-    row = F.struct(*[F.col(c) for c in others])
-    kept = clicks.groupBy(key).agg(F.min_by(row, F.col(order)).alias("_row"))
-    return kept.select(key, *[F.col("_row").getField(c).alias(c) for c in others])
+    others = [c for c in clicks.columns if c not in (key, order)]
+    row = F.struct(F.col(order), *[F.col(c) for c in others])
+    kept = clicks.groupBy(key).agg(F.min(row).alias("_row"))
+    return kept.select(key, *[F.col("_row").getField(c).alias(c) for c in clicks.columns if c != key])
 
 
 def ext_fields(clicks: DataFrame, ext: str = "ext") -> DataFrame:
