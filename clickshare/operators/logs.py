@@ -65,7 +65,8 @@ def line_fields(df: DataFrame, key_index: int = 0, attr_index: int | None = None
     key_index = validate_index(key_index, "key index")
     if attr_index is not None:
         attr_index = validate_index(attr_index, "attribute index")
-    tok = with_tokens(df.select(*keep, value), value, "_tokens")
+    source = list(keep) + ([value] if value not in keep else [])
+    tok = with_tokens(df.select(*source), value, "_tokens")
     cols = [F.col(c) for c in keep] + [token_at("_tokens", key_index).alias(key)]
     if attr_index is not None:
         cols.append(token_at("_tokens", attr_index).alias(attr))

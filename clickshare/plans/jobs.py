@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickshare.functions.tokens import validate_index
-from clickshare.operators.logs import needed_tokens
-from clickshare.operators.shares import report_from_counts_and_totals
+from clickshare.operators.logs import line_fields, needed_tokens
+from clickshare.operators.shares import report_from_counts, report_from_counts_and_totals
 from clickshare.operators.upsert import add_by_key
 from clickshare.plans import logshare
+from clickshare.session import work_root
 from clickshare.sources import stored
 from clickshare.sources.text import path_complete, read_lines, write_lines, write_tsv
 
@@ -39,18 +40,50 @@ class LogParams:
         return needed_tokens(self.key_index, self.attr_index)
 
 
-def write_quarantine(lines: DataFrame, params: LogParams, path: str | None) -> None:
-    if path:
-        write_lines(logshare.quarantined_lines(lines, params.key_index, params.attr_index)
-                    .select(F.concat_ws("\t", F.col("n_tokens").cast("string"), "value").alias("value")), path)
+def counts_with_quarantine(lines: DataFrame, params: LogParams = LogParams(),
+                           value: str = "value") -> DataFrame:
+    """Counts of good lines and the quarantined lines from one scan, materialized once.
+
+    Good lines are grouped by (app, attribute); a short line is grouped by its
+    own text instead (``bad_line``), keeping how often it occurred.  The
+    aggregate is checkpointed to the shared checkpoint folder, so writing the
+    counts and writing the quarantine read it rather than the log again.
+    """
+    fields = line_fields(lines, params.key_index, params.attr_index, value, keep=[value])
+    good = F.col("n_tokens") >= params.min_tokens
+    keyed = fields.select(F.when(good, F.col("app_id")).alias("app_id"), F.when(good, F.col("attr")).alias("attr"),
+                          F.when(~good, F.col(value)).alias("bad_line"),
+                          F.when(~good, F.col("n_tokens")).alias("bad_tokens"))
+    combined = keyed.groupBy("app_id", "attr", "bad_line", "bad_tokens").agg(F.count(F.lit(1)).alias("clicks"))
+    work_root(lines.sparkSession)
+    return combined.checkpoint(eager=True)
+
+
+def _good_part(combined: DataFrame) -> DataFrame:
+    return combined.filter(F.col("bad_tokens").isNull()).select("app_id", "attr", "clicks")
+
+
+def _quarantine_part(combined: DataFrame) -> DataFrame:
+    repeated = combined.filter(F.col("bad_tokens").isNotNull()).select(
+        F.explode(F.array_repeat(F.concat_ws("\t", F.col("bad_tokens").cast("string"), F.col("bad_line")),
+                                 F.col("clicks").cast("int"))).alias("value"))
+    return repeated
 
 
 def run_attribute_counts(lines: DataFrame, out_path: str, params: LogParams = LogParams(),
                          quarantine_path: str | None = None) -> None:
-    """Store clicks per (app, attribute) of the good lines as ``app TAB attr TAB clicks``."""
-    counts = logshare.attribute_counts(lines, params.key_index, params.attr_index)
-    write_tsv(counts, out_path, ["app_id", "attr", "clicks"])
-    write_quarantine(lines, params, quarantine_path)
+    """Store clicks per (app, attribute) of the good lines as ``app TAB attr TAB clicks``.
+
+    With ``quarantine_path`` the short lines are stored too, as
+    ``n_tokens TAB line``, from the same scan of the log.
+    """
+    if quarantine_path is None:
+        counts = logshare.attribute_counts(lines, params.key_index, params.attr_index)
+        write_tsv(counts, out_path, ["app_id", "attr", "clicks"])
+        return
+    combined = counts_with_quarantine(lines, params)
+    write_tsv(_good_part(combined), out_path, ["app_id", "attr", "clicks"])
+    write_lines(_quarantine_part(combined), quarantine_path)
 
 
 def run_app_totals(lines: DataFrame, out_path: str, key_index: int = 0,
@@ -66,9 +99,13 @@ def run_app_totals(lines: DataFrame, out_path: str, key_index: int = 0,
 
 def run_direct_report(lines: DataFrame, out_path: str, params: LogParams = LogParams(),
                       quarantine_path: str | None = None) -> None:
-    """Write one JSON share document per app, from the log alone."""
-    write_lines(logshare.direct_report(lines, params.key_index, params.attr_index), out_path, "json")
-    write_quarantine(lines, params, quarantine_path)
+    """Write one JSON share document per app, from the log alone (and its quarantine, same scan)."""
+    if quarantine_path is None:
+        write_lines(logshare.direct_report(lines, params.key_index, params.attr_index), out_path, "json")
+        return
+    combined = counts_with_quarantine(lines, params)
+    write_lines(report_from_counts(_good_part(combined)), out_path, "json")
+    write_lines(_quarantine_part(combined), quarantine_path)
 
 
 def staged_report(spark: SparkSession, counts_path: str, totals_path: str) -> DataFrame:
@@ -93,15 +130,22 @@ def run_staged_report_from_log(spark: SparkSession, lines: DataFrame, work_dir:
                                params: LogParams = LogParams()) -> DataFrame:
     """Stage one stores counts and totals of the good lines; stage two builds the report from them.
 
-    A stage whose output carries the completion marker is not run again, so
-    a rerun after a stop resumes with stage two; an unfinished stage-one
-    output is never read, it is rewritten.  Returns the report read from the
-    stored files.
+    Stage one scans the log once: the counts are written, and the totals are
+    summed from the stored counts (the good lines of an app are exactly the
+    lines its counts add up).  A stage whose output carries the completion
+    marker is not run again, so a rerun after a stop resumes with stage two;
+    an unfinished stage-one output is never read, it is rewritten.  Returns
+    the report read from the stored files.
     """
     counts_path, totals_path = f"{work_dir}/counts", f"{work_dir}/totals"
-    if not (path_complete(spark, counts_path) and path_complete(spark, totals_path)):
+    totals_done = path_complete(spark, totals_path)
+    if not path_complete(spark, counts_path):
         run_attribute_counts(lines, counts_path, params)
-        run_app_totals(lines, totals_path, params.key_index, params.min_tokens)
+        totals_done = False
+    if not totals_done:
+        stored_counts = stored.read_stored_counts(read_lines(spark, counts_path))
+        totals = stored_counts.groupBy("app_id").agg(F.sum("clicks").alias("total"))
+        write_tsv(totals, totals_path, ["app_id", "total"])
     report = staged_report(spark, counts_path, totals_path)
     write_lines(report, out_path, "json")
     return report
