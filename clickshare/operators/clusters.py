@@ -5,37 +5,40 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Profiles live in a fixed space of 2^18 hashed attribute dimensions (the
+# hashing trick), so no vocabulary of attribute values is ever gathered.
+PROFILE_DIMENSIONS = 1 << 18
+
 
 @F.udf(VectorUDT())
-def _profile_vector(size, indices, values):
+def _profile_vector(indices, values):
     pairs = sorted(zip(indices, values))
-    return SparseVector(size, [int(i) for i, _ in pairs], [float(v) for _, v in pairs])
+    return SparseVector(PROFILE_DIMENSIONS, [int(i) for i, _ in pairs], [float(v) for _, v in pairs])
 
 
 def share_profile_clusters(shares: DataFrame, k: int | None = None, seed: int = 7,
                            key: str = "app_id", attr: str = "attr", share: str = "share") -> DataFrame:
     """``(app_id, cluster, n_attrs, top_attr, top_share)``: k-means over share profiles.
 
-    Each key becomes a sparse vector of its attribute shares (one dimension
-    per distinct attribute), so keys with alike audiences land near each
-    other whatever their size.  ``k`` defaults to about sqrt(keys / 2),
-    between 2 and 20.  Training is Spark ML's distributed k-means; the vector
-    of one key holds only that key's attributes.
+    Each key becomes a sparse vector of its attribute shares, the attribute
+    hashed to one of 2^18 dimensions (colliding attributes add up), so keys
+    with alike audiences land near each other whatever their size.  ``k``
+    defaults to about sqrt(keys / 2), between 2 and 20.  Training is Spark
+    ML's distributed k-means; the vector of one key holds only that key's
+    attributes.
     """
-    indexer = StringIndexer(inputCol=attr, outputCol="_idx", handleInvalid="keep",
-                            stringOrderType="alphabetAsc").fit(shares.select(attr))
-    dims = len(indexer.labels) + 1
-    indexed = indexer.transform(shares.select(key, attr, share))
-    per_key = indexed.groupBy(key).agg(
-        F.collect_list(F.col("_idx").cast("int")).alias("_i"), F.collect_list(F.col(share)).alias("_v"),
-        F.max_by(F.col(attr), F.col(share)).alias("top_attr"), F.max(share).alias("top_share"),
-        F.count(F.lit(1)).alias("n_attrs"))
-    vectors = per_key.withColumn("features", _profile_vector(F.lit(dims), "_i", "_v")).drop("_i", "_v")
+    hashed = (shares.select(key, attr, share,
+                            F.pmod(F.xxhash64(attr), F.lit(PROFILE_DIMENSIONS)).cast("int").alias("_dim")))
+    summary = hashed.groupBy(key).agg(F.max_by(F.col(attr), F.col(share)).alias("top_attr"),
+                                      F.max(share).alias("top_share"), F.count(F.lit(1)).alias("n_attrs"))
+    dims = hashed.groupBy(key, "_dim").agg(F.sum(share).alias("_w"))
+    per_key = dims.groupBy(key).agg(F.collect_list("_dim").alias("_i"), F.collect_list("_w").alias("_v"))
+    vectors = (per_key.withColumn("features", _profile_vector("_i", "_v")).drop("_i", "_v")
+               .join(summary, on=key, how="inner"))
     if k is None:
         n_keys = vectors.count()
         k = max(2, min(20, round(math.sqrt(max(n_keys, 1) / 2))))

@@ -137,8 +137,8 @@ def _valid_counts(spark: SparkSession, folder: str) -> DataFrame:
     return stored.consistent_counts(read_stored_counts(spark, folder))
 
 
-def _valid_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return stored.consistent_totals(read_stored_totals(spark, folder))
+def _staged_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return stored.staged_inputs(_count_lines(spark, folder), _total_lines(spark, folder))
 
 
 def stored_counts_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,17 +148,17 @@ def stored_counts_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def counts_totals_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, stored counts summed against the stored total."""
-    return counts_vs_totals(_valid_counts(spark, folder), _valid_totals(spark, folder))
+    return counts_vs_totals(*_staged_inputs(spark, folder))
 
 
 def staged_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON report from stored counts and stored totals alone."""
-    return report_from_counts_and_totals(_valid_counts(spark, folder), _valid_totals(spark, folder))
+    return report_from_counts_and_totals(*_staged_inputs(spark, folder))
 
 
 def staged_share_long(spark: SparkSession, folder: str) -> DataFrame:
     """Stored counts joined full outer to stored totals, with shares."""
-    return join_counts_totals(_valid_counts(spark, folder), _valid_totals(spark, folder))
+    return join_counts_totals(*_staged_inputs(spark, folder))
 
 
 def log_counts_join_long(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,8 +110,7 @@ def run_direct_report(lines: DataFrame, out_path: str, params: LogParams = LogPa
 
 def staged_report(spark: SparkSession, counts_path: str, totals_path: str) -> DataFrame:
     """The report from stored counts and totals alone (validated, de-duplicated)."""
-    counts = stored.consistent_counts(stored.read_stored_counts(read_lines(spark, counts_path)))
-    totals = stored.consistent_totals(stored.read_stored_totals(read_lines(spark, totals_path)))
+    counts, totals = stored.staged_inputs(read_lines(spark, counts_path), read_lines(spark, totals_path))
     return report_from_counts_and_totals(counts, totals)
 
 

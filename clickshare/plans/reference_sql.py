@@ -168,6 +168,11 @@ SELECT app_id, attr, MIN(clicks) AS clicks FROM ({STORED_COUNTS}) GROUP BY 1, 2
 _CONSISTENT_TOTALS = f"""
 SELECT app_id, MIN(total) AS total FROM ({STORED_TOTALS}) GROUP BY 1 HAVING MIN(total) = MAX(total)"""
 
+# Counts of apps whose stored totals agree (or that have none).
+_STAGED_COUNTS = f"""
+SELECT * FROM ({_CONSISTENT_COUNTS}) WHERE app_id NOT IN (
+  SELECT app_id FROM ({STORED_TOTALS}) GROUP BY 1 HAVING MIN(total) <> MAX(total))"""
+
 # Stored pairs with two or more different counts.
 STORED_COUNT_CONFLICTS = f"""
 SELECT app_id, attr, COUNT(*) AS n_lines, COUNT(DISTINCT clicks) AS n_values,
@@ -176,7 +181,7 @@ FROM ({STORED_COUNTS}) GROUP BY 1, 2 HAVING COUNT(DISTINCT clicks) >= 2"""
 
 # Stored counts summed per app against the stored total.
 COUNTS_TOTALS_CONSISTENCY = f"""
-WITH s AS (SELECT app_id, CAST(SUM(clicks) AS BIGINT) AS counts_sum FROM ({_CONSISTENT_COUNTS}) GROUP BY 1),
+WITH s AS (SELECT app_id, CAST(SUM(clicks) AS BIGINT) AS counts_sum FROM ({_STAGED_COUNTS}) GROUP BY 1),
 t AS ({_CONSISTENT_TOTALS})
 SELECT coalesce(s.app_id, t.app_id) AS app_id, s.counts_sum, t.total,
        CASE WHEN t.total IS NULL THEN 'no_total' WHEN s.counts_sum IS NULL THEN 'no_counts'
@@ -185,10 +190,10 @@ SELECT coalesce(s.app_id, t.app_id) AS app_id, s.counts_sum, t.total,
 FROM s FULL JOIN t ON s.app_id = t.app_id"""
 
 # The report from stored counts and stored totals.
-STAGED_REPORT = _report_with_totals(_CONSISTENT_COUNTS, _CONSISTENT_TOTALS)
+STAGED_REPORT = _report_with_totals(_STAGED_COUNTS, _CONSISTENT_TOTALS)
 
 # Stored counts full outer stored totals, long.
-STAGED_LONG = _long_with_totals(_CONSISTENT_COUNTS, _CONSISTENT_TOTALS)
+STAGED_LONG = _long_with_totals(_STAGED_COUNTS, _CONSISTENT_TOTALS)
 
 # Log totals: lines with at least one token, per token 0.
 LOG_TOTALS = APP_TOTALS

@@ -50,3 +50,8 @@ def strict_channel(clicks: DataFrame, ext: str = "ext") -> DataFrame:
     leaf = parse_object(ext, ["ch"]).getField("ch")
     once = top_level_key_count(ext, "ch") == 1
     return clicks.withColumn("ch", F.when(once, string_value(leaf)))
+
+
+def channel_quarantine(clicks: DataFrame, ext: str = "ext") -> DataFrame:
+    """The clicks whose extension gives no single string channel, with their document."""
+    return strict_channel(clicks.select("click_id", ext), ext).filter(F.col("ch").isNull()).select("click_id", ext)

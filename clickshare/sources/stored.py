@@ -92,3 +92,16 @@ def total_conflicts(totals: DataFrame) -> DataFrame:
                  F.min("total").alias("min_total"),
                  F.max("total").alias("max_total"))
             .filter(F.col("n_values") >= 2))
+
+
+def staged_inputs(count_lines: DataFrame, total_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validated, de-duplicated counts and totals for jobs that use both.
+
+    Conflicting (app, attr) pairs are left out of the counts; an app whose
+    stored totals conflict is left out of both sides, so it gets no report
+    row rather than one divided by a missing total.
+    """
+    valid_totals = read_stored_totals(total_lines)
+    conflicting = total_conflicts(valid_totals).select("app_id")
+    counts = consistent_counts(read_stored_counts(count_lines)).join(conflicting, on="app_id", how="left_anti")
+    return counts, consistent_totals(valid_totals)
