@@ -73,3 +73,24 @@ def nested_field_text(doc: str | Column, outer: str, inner: str) -> Column:
 def top_level_key_count(doc: str | Column, key: str) -> Column:
     """How many times ``key`` occurs at the top level of an object document."""
     return F.size(F.filter(F.json_object_keys(_col(doc)), lambda k: k == F.lit(key)))
+
+
+def strict_field_text(doc: str | Column, key: str) -> Column:
+    """Strict: the string at a literal top-level key when the document is standard
+    JSON, the key occurs exactly once and holds a string; NULL otherwise."""
+    leaf = parse_object(doc, [key]).getField(key)
+    return F.when(top_level_key_count(doc, key) == 1, string_value(leaf))
+
+
+def strict_nested_field_text(doc: str | Column, outer: str, inner: str) -> Column:
+    """Strict: the string two levels down, ``outer`` once at the top and holding an
+    object whose ``inner`` value is a string; NULL otherwise."""
+    outer_leaf = parse_object(doc, [outer]).getField(outer)
+    is_object = variant_type(outer_leaf).startswith("OBJECT")
+    return F.when((top_level_key_count(doc, outer) == 1) & is_object,
+                  string_value(nested_variant(outer_leaf, inner)))
+
+
+def require(value: Column, message: str) -> Column:
+    """``value``, or a runtime error with ``message`` when it is NULL (for jobs that must fail)."""
+    return F.when(value.isNotNull(), value).otherwise(F.raise_error(F.lit(message)))

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Profiles live in a fixed space of 2^18 hashed attribute dimensions (the
+# Ship this module's code with the UDF so Python workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Profiles live in a fixed space of 2^14 hashed attribute dimensions (the
 # hashing trick), so no vocabulary of attribute values is ever gathered.
-PROFILE_DIMENSIONS = 1 << 18
+PROFILE_DIMENSIONS = 1 << 14
 
 
 @F.udf(VectorUDT())
@@ -25,7 +30,7 @@ def share_profile_clusters(shares: DataFrame, k: int | None = None, seed: int =
     """``(app_id, cluster, n_attrs, top_attr, top_share)``: k-means over share profiles.
 
     Each key becomes a sparse vector of its attribute shares, the attribute
-    hashed to one of 2^18 dimensions (colliding attributes add up), so keys
+    hashed to one of 2^14 dimensions (colliding attributes add up), so keys
     with alike audiences land near each other whatever their size.  ``k``
     defaults to about sqrt(keys / 2), between 2 and 20.  Training is Spark
     ML's distributed k-means; the vector of one key holds only that key's

@@ -115,6 +115,16 @@ def digit_tokens(df: DataFrame, value: str = "value") -> DataFrame:
             .select("token", F.col("pos").cast("int").alias("pos")))
 
 
+def rows_with_digits(df: DataFrame, column: str, negate: bool = False) -> DataFrame:
+    """Rows whose ``column`` is zero or more ASCII digits (``negate``: exactly the other rows).
+
+    The empty string passes; ``-1``, ``1.5`` and non-ASCII digits do not.  A
+    NULL value fails both ways, as SQL predicates do.
+    """
+    digits = ascii_digits(column, allow_empty=True)
+    return df.filter(~digits if negate else digits)
+
+
 def lines_containing(df: DataFrame, marker: str, negate: bool = False,
                      value: str = "value") -> DataFrame:
     """Lines that contain ``marker`` literally (``negate``: exactly the other lines)."""

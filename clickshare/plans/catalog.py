@@ -28,7 +28,7 @@ from clickshare.operators.shares import (
     top_attributes,
 )
 from clickshare.operators.upsert import counts_vs_totals
-from clickshare.plans import jobs, logshare, widelog
+from clickshare.plans import jobs, logshare, quality, widelog
 from clickshare.session import new_work_dir
 from clickshare.sources import clicks, narrow, reports, stored, wide
 from clickshare.sources.text import read_lines, read_table, write_lines, write_tsv
@@ -534,3 +534,16 @@ def approx_app_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def app_device_mix_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Apps grouped by the similarity of their device-model share profiles."""
     return share_profile_clusters(share_long_table(spark, folder))
+
+
+# --- added: input quality and more share reports ---------------------------------------
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines of every stored input, by source and first reason."""
+    return quality.quarantine_summary(_log(spark, folder), _wide(spark, folder), _count_lines(spark, folder),
+                                      _total_lines(spark, folder), read_table(spark, folder, "report_lines"))
+
+
+def region_share_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, the share of clicks by region code (token 2), as JSON."""
+    return logshare.direct_report(_log(spark, folder), KEY_INDEX, 2)

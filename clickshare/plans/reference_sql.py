@@ -372,3 +372,6 @@ WIDE_MODEL_REPORT_LINES = f"SELECT json FROM ({WIDE_MODEL_REPORT})"
 DEVICE_MODEL_SHARE_MAP = f"""
 SELECT app_id, map_from_entries(list(struct_pack(k := attr, v := share_text))) AS shares
 FROM ({DEVICE_MODEL_SHARE_TEXT}) GROUP BY 1"""
+
+# One JSON document of region-code shares per app.
+REGION_REPORT = _report(_log_counts(0, 2))

@@ -9,8 +9,7 @@ from clickshare.functions.jsonfields import (
     nested_variant,
     parse_object,
     scalar_text,
-    string_value,
-    top_level_key_count,
+    strict_field_text,
 )
 
 EXT_KEYS = ["ch", "ab", "geo", "sdk.ver"]
@@ -47,9 +46,7 @@ def ext_fields(clicks: DataFrame, ext: str = "ext") -> DataFrame:
 
 def strict_channel(clicks: DataFrame, ext: str = "ext") -> DataFrame:
     """Add ``ch`` when the extension is standard JSON with key ``ch`` exactly once holding a string."""
-    leaf = parse_object(ext, ["ch"]).getField("ch")
-    once = top_level_key_count(ext, "ch") == 1
-    return clicks.withColumn("ch", F.when(once, string_value(leaf)))
+    return clicks.withColumn("ch", strict_field_text(ext, "ch"))
 
 
 def channel_quarantine(clicks: DataFrame, ext: str = "ext") -> DataFrame:

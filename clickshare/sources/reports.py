@@ -15,12 +15,17 @@ with clicks.  Everything after the parse is built-in DataFrame work.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+# Ship this module's code with the UDF so Python workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REPORT_SCHEMA = StructType([
     StructField("reason", StringType()),
     StructField("app_id", StringType()),

@@ -100,3 +100,23 @@ def test_ext_fields_flatten(spark):
     got = {r.click_id: (r.ch, r.ab, r.city, r.prov, r.sdk_ver) for r in clicks.ext_fields(df).collect()}
     assert got == {1: ("feed", "A", "c1", "p2", "3.2.1"), 2: (None, "7", None, None, None)}
     assert df.select(F.count("*")).first()[0] == 2
+
+
+def test_strict_nested_field(spark):
+    from clickshare.functions.jsonfields import require, strict_nested_field_text
+
+    docs = ['{"a":{"b":"y"}}', '{"a":{"b":5}}', '{"a":"x"}', '{"a":{"b":"y"},"a":{"b":"z"}}', "{'a':{'b':'y'}}", None]
+    df = spark.createDataFrame([(d,) for d in docs], "doc string")
+    got = {r.doc: r.v for r in df.select("doc", strict_nested_field_text("doc", "a", "b").alias("v")).collect()}
+    assert got == {docs[0]: "y", docs[1]: None, docs[2]: None, docs[3]: None, docs[4]: None, None: None}
+    import pytest as _pytest
+    with _pytest.raises(Exception):
+        df.select(require(strict_nested_field_text("doc", "a", "b"), "no string at a.b")).collect()
+
+
+def test_digit_rows_filter(spark):
+    from clickshare.operators.logs import rows_with_digits
+
+    df = spark.createDataFrame([("16",), ("",), ("-1",), ("1.5",), ("16\n",), ("x\t3",), ("１６",)], "v string")
+    assert sorted(r.v for r in rows_with_digits(df, "v").collect()) == ["", "16"]
+    assert len(rows_with_digits(df, "v", negate=True).collect()) == 5
