@@ -44,27 +44,29 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder jobs may write intermediate tables to.
+    """The shared folder jobs may write intermediate tables and checkpoints to.
 
     This is the cluster's ``spark.checkpoint.dir``.  When it is unset and the
     session runs in local mode, a fresh local folder is taken and recorded in
     the session so later calls agree; on a cluster an unset value is an error,
     because a machine-local folder would not be visible to other executors.
+    ``Dataset.checkpoint`` writes to the same folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = None
+    try:
+        context_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        context_dir = None
+    root = root or context_dir
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if root:
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for intermediate tables")
-    root = tempfile.mkdtemp(prefix="clickshare-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not _is_local(spark):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for intermediate tables")
+        root = tempfile.mkdtemp(prefix="clickshare-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
