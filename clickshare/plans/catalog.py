@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickshare.functions.jsonfields import field_text, nested_field_text
+from clickshare.functions.times import calendar_date, hour_of
 from clickshare.operators import approx
 from clickshare.operators import logs as log_ops
 from clickshare.operators.clusters import share_profile_clusters
@@ -345,7 +346,7 @@ def deduplicated_table_share_report(spark: SparkSession, folder: str) -> DataFra
 def hourly_app_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per app and event hour, each click counted once."""
     first = dedup_clicks_by_id(spark, folder).filter(F.col("app_id").isNotNull())
-    return (first.groupBy("app_id", F.date_trunc("hour", "click_ts").cast("timestamp_ntz").alias("hour"))
+    return (first.groupBy("app_id", hour_of("click_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("clicks")))
 
 
@@ -426,7 +427,7 @@ def report_app_diff(spark: SparkSession, folder: str) -> DataFrame:
 def events_daily_type_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per calendar day, the share of events of each type."""
     events = read_table(spark, folder, "events").filter(F.col("ts").isNotNull() & F.col("event_type").isNotNull())
-    days = events.select(F.to_date("ts").alias("day"), "event_type")
+    days = events.select(calendar_date(events, "ts").alias("day"), "event_type")
     return share_table(days, "day", "event_type", clicks="events")
 
 
