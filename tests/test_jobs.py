@@ -13,6 +13,7 @@ from clickshare.sources.text import read_lines, write_lines
 
 from tests.conftest import bag, lines_df
 
+# A click log made up for the test, with short, empty and separator-only lines.
 LOG = ["101 d01 110 Tab3,4 6.0.1 1 1", "101 d02 110 Tab3,4 7.1.2 1 1", "101 d03 120 Phone5,2 7.1.2 0 1",
        "20 d04 120 Phone5,2 8.0 1 0", "20 d05 130  Tab2,1", "9 d07", "", "   ", "101;d09;x;;8.0;1;1"]
 

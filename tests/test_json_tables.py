@@ -144,8 +144,10 @@ def test_report_queries_match_python(spark, folder):
         ok = total is not None and not math.isnan(total) and abs(total - 1.0) <= 1e-9
         want[(app, len(inner), None if total is None else round(total, 9), ok)] += 1
     # NaN never equals itself: compare NaN sums by their text
-    norm = lambda c: Counter({(a, n, "NaN" if isinstance(s, float) and math.isnan(s) else s, o): m
-                              for (a, n, s, o), m in c.items()})
+    def norm(c):
+        return Counter({(a, n, "NaN" if isinstance(s, float) and math.isnan(s) else s, o): m
+                        for (a, n, s, o), m in c.items()})
+
     assert norm(got) == norm(want)
 
 

@@ -15,6 +15,7 @@ def totals_df(spark, rows):
 
 
 def test_count_lines_parse_and_quarantine(spark):
+    # stored count lines made up for the test, broken ones included
     lines = ["a\tx\t3", "a\t\t2", "a\ty\t12.0", "a\tz\t", "a\tw\t-3", "a\tv\t5\textra", "b\tq",
              "c\tu\t99999999999999999999", "d\tspace x\t7", "e\tx\t007"]
     df = lines_df(spark, lines)
@@ -25,6 +26,7 @@ def test_count_lines_parse_and_quarantine(spark):
 
 
 def test_total_lines_use_the_tokenizer(spark):
+    # stored total lines made up for the test
     lines = ["a\t5", "b 6 7", "c", "d\tx", "\t8", "e;9", ""]
     got = sorted(tuple(r) for r in stored.read_stored_totals(lines_df(spark, lines)).collect())
     assert got == [("", 8), ("a", 5), ("b", 6), ("e", 9)]

@@ -5,6 +5,7 @@ from clickshare.operators.logs import digit_tokens, lines_containing, select_fie
 
 from tests.conftest import lines_df
 
+# Log lines made up for the test, covering every separator rule.
 CASES = [
     ("a b  c", ["a", "b", "c"]),
     ("a\t\tb", ["a", "b"]),
