@@ -489,7 +489,7 @@ def streaming_dedup_clicks(spark: SparkSession, folder: str) -> DataFrame:
     schema = _clicks(spark, folder).schema
     rows = streams.read_table_stream(spark, folder, schema, glob="app_clicks.parquet")
     _run_to_end(streams.start_first_deliveries(rows, f"{work}/table", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/table")
+    return streams.read_appended(spark, f"{work}/table")
 
 
 def streaming_hourly_clicks_watermark(spark: SparkSession, folder: str) -> DataFrame:

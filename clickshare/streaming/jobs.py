@@ -17,8 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickshare.operators.logs import line_fields
 from clickshare.operators.shares import report_from_counts
-from clickshare.sources.clicks import first_deliveries
-from clickshare.sources.text import complete_subfolders, path_complete
+from clickshare.sources.text import complete_subfolders
 
 SNAPSHOT_PREFIX = "epoch="
 
@@ -123,28 +122,50 @@ def start_event_type_counts(events: DataFrame, table: str, checkpoint: str,
     return start_snapshots(counts, table, checkpoint, available_now=available_now)
 
 
+def first_delivery_state(clicks: DataFrame, key: str = "click_id", order: str = "received_ts") -> DataFrame:
+    """Per click id, kept in the state store: its earliest row, when it was first
+    seen and the micro-batch being processed.
+
+    ``current_timestamp()`` is the micro-batch time in a stream (recorded in
+    the offset log, so a replayed batch gets the same time).  A key whose
+    first-seen time equals the current batch time appeared for the first time
+    in this batch.  The earliest row is the minimum of the whole row ordered
+    by delivery time, so copies inside one batch resolve to the first delivery.
+    """
+    others = [c for c in clicks.columns if c not in (key, order)]
+    seen = clicks.withColumn("_seen", F.current_timestamp())
+    return seen.groupBy(key).agg(F.min(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_row"),
+                                 F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_batch"))
+
+
 def start_first_deliveries(clicks: DataFrame, table: str, checkpoint: str, key: str = "click_id",
                            order: str = "received_ts", available_now: bool = True) -> StreamingQuery:
     """Append each click id once, with its earliest delivery, to the Parquet ``table``.
 
-    Every micro-batch is reduced to the earliest delivery per id and anti-joined
-    with the ids already in the table, then appended.  A replayed batch finds
-    its own rows already written and appends nothing, so restarts never emit an
-    id twice.  The anti-join reads only the id column of the table.
+    The state store remembers every id (however late a re-delivery comes, it
+    is recognised); each micro-batch writes only the ids first seen in it, to
+    its own folder ``epoch=N``, replaced if the batch is replayed, so a
+    restart never emits an id twice.  Nothing of the table is read back.
     """
-    def append_new(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        first = first_deliveries(batch, key, order)
-        if path_complete(spark, table):
-            seen = spark.read.parquet(table).select(key)
-            first = first.join(seen, on=key, how="left_anti")
-        first.write.mode("append").parquet(table)
-
-    writer = (clicks.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint))
+    columns = clicks.columns
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        new = batch.filter(F.col("_first_seen") == F.col("_batch"))
+        rows = new.select(*[F.col(key) if c == key else F.col("_row").getField(c).alias(c) for c in columns])
+        rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{SNAPSHOT_PREFIX}{epoch:012d}")
+
+    state = first_delivery_state(clicks, key, order)
+    writer = (state.writeStream.outputMode("update").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def read_appended(spark: SparkSession, table: str) -> DataFrame:
+    """All rows appended by :func:`start_first_deliveries`, without the batch folder column."""
+    return spark.read.parquet(table).drop("epoch")
+
+
 def hourly_clicks(clicks: DataFrame, lateness: str = "2 hours", event_time: str = "click_ts",
                   key: str = "app_id") -> DataFrame:
     """Clicks per app and event hour; an hour closes once the watermark passes its end.

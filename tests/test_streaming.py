@@ -62,11 +62,11 @@ def test_dedup_stream_emits_each_click_once(spark):
         df.coalesce(1).write.mode("append").parquet(incoming)
         stream = streams.read_table_stream(spark, incoming, schema)
         streams.start_first_deliveries(stream, table, ckpt).awaitTermination()
-    got = sorted((r.click_id, str(r.received_ts)) for r in spark.read.parquet(table).collect())
+    got = sorted((r.click_id, str(r.received_ts)) for r in streams.read_appended(spark, table).collect())
     assert got == [(1, "2026-03-01 00:00:01"), (2, "2026-03-01 00:00:02"), (3, "2026-03-01 01:00:01"),
                    (4, "2026-03-01 05:00:02")]
     everything = spark.read.parquet(incoming)
-    assert bag(spark.read.parquet(table).collect()) == bag(first_deliveries(everything).collect())
+    assert bag(streams.read_appended(spark, table).collect()) == bag(first_deliveries(everything).collect())
 
 
 def test_hourly_watermark_drops_rows_later_than_the_allowance(spark):
