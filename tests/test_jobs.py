@@ -84,3 +84,24 @@ def test_log_params_validate_on_construction():
     with pytest.raises(ValueError):
         jobs.LogParams(0, -1)
     assert jobs.LogParams("1", "11").min_tokens == 12
+
+
+def test_command_line_report_end_to_end(tmp_path):
+    log = tmp_path / "log.txt"
+    # a click log made up for the test
+    log.write_text("101 d01 110 Tab3,4\n101 d02 110 Phone5,2\n101 d03 110 Tab3,4 x\n9 d07\n20;d04;1;Tab3,4\n",
+                   encoding="utf-8")
+    out = tmp_path / "report"
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")]))
+    cmd = [sys.executable, "-m", "clickshare.plans.cli", "direct-report", "--log", str(log), "--out", str(out),
+           "--quarantine", str(tmp_path / "q")]
+    first = subprocess.run(cmd, capture_output=True, text=True, env=env, timeout=600)
+    assert first.returncode == 0, first.stderr[-2000:]
+    lines = sorted(line for p in out.glob("part-*") for line in p.read_text(encoding="utf-8").splitlines())
+    assert lines == ['{"101":{"Phone5,2":"0.3333333333333333","Tab3,4":"0.6666666666666666"}}',
+                     '{"20":{"Tab3,4":"1.0"}}']
+    quarantined = [line for p in (tmp_path / "q").glob("part-*") for line in p.read_text(encoding="utf-8").splitlines()]
+    assert quarantined == ["2\t9 d07"]
+    missing = subprocess.run(cmd[:5] + [str(tmp_path / "absent")] + cmd[6:], capture_output=True, text=True,
+                             env=env, timeout=600)
+    assert missing.returncode != 0
