@@ -375,3 +375,17 @@ FROM ({DEVICE_MODEL_SHARE_TEXT}) GROUP BY 1"""
 
 # One JSON document of region-code shares per app.
 REGION_REPORT = _report(_log_counts(0, 2))
+
+_WIDE_RECEIVE = "TRY_STRPTIME(tokens[20], '%Y%m%d%H%M%S')"
+
+# Typed rows of the well-formed wide log lines.
+WIDE_TYPED = f"""
+SELECT CAST({_WIDE_EVENT} AS TIMESTAMP) AS event_time, tokens[2] AS app_id, tokens[8] AS device_id,
+       tokens[12] AS device_model, tokens[14] AS os_name, CAST({_WIDE_RECEIVE} AS TIMESTAMP) AS receive_time,
+       tokens[36] AS os_version, CAST(tokens[39] AS DOUBLE) AS bid_price, CAST({_WIDE_DATE} AS DATE) AS log_date
+FROM ({_tokenized('wide_log')})
+WHERE len(tokens) = 45
+  AND regexp_full_match(tokens[1], '[0-9]{{14}}') AND {_WIDE_EVENT} IS NOT NULL
+  AND regexp_full_match(tokens[20], '[0-9]{{14}}') AND {_WIDE_RECEIVE} IS NOT NULL
+  AND regexp_full_match(tokens[45], '[0-9]{{8}}') AND {_WIDE_DATE} IS NOT NULL
+  AND regexp_full_match(tokens[39], '-?[0-9]+([.][0-9]+)?')"""

@@ -51,6 +51,7 @@ PAIRS = {
     "multi_attribute_shares": r.MULTI_POSITION_SHARES,
     "distinct_devices_per_app": r.DISTINCT_DEVICES,
     "sort_totals_by_app": r.SORTED_TOTALS,
+    "parse_wide_log": r.WIDE_TYPED,
     "wide_log_share_report": r.WIDE_MODEL_REPORT,
     "daily_os_share_wide": r.WIDE_DAILY_OS_SHARES,
     "late_rows_by_log_date": r.WIDE_LATE_LINES,
