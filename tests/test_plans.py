@@ -1,6 +1,6 @@
 """Plan shape: one scan of the log, no Python in the log pipelines, pushdown on typed tables."""
 
-from clickshare.plans import catalog
+from clickshare.plans import catalog, logshare
 
 
 def _plan(df):
@@ -30,3 +30,22 @@ def test_positions_follow_byte_order(spark, small_tables):
     rows = catalog.sort_totals_by_app(spark, small_tables).collect()
     ordered = sorted(rows, key=lambda r: r.app_id.encode("utf-8"))
     assert [r.pos for r in ordered] == list(range(1, len(rows) + 1))
+
+
+def test_hot_keys_are_pre_aggregated_before_every_exchange(spark, small_tables):
+    counts = _plan(logshare.attribute_counts(spark.read.parquet(f"{small_tables}/click_log.parquet")))
+    assert "partial_count(1)" in counts
+    dedup = _plan(catalog.dedup_clicks_by_id(spark, small_tables))
+    assert "partial_min(struct(received_ts" in dedup
+    distinct = _plan(catalog.distinct_devices_per_app(spark, small_tables))
+    assert distinct.count("partial_") >= 2
+
+
+def test_skewed_log_gives_exact_shares(spark):
+    # a log made up for the test: one app holds a third of the lines
+    hot = spark.range(30000).selectExpr("concat('4410 d', id % 977, ' r M', id % 3) AS value")
+    cold = spark.range(60000).selectExpr("concat('a', id % 500, ' d r M', id % 2) AS value")
+    shares = {(r.app_id, r.attr): (r.clicks, r.total) for r in
+              logshare.share_long(hot.unionByName(cold)).collect()}
+    assert shares[("4410", "M0")] == (10000, 30000)
+    assert sum(c for (a, _), (c, _) in shares.items() if a != "4410") == 60000
