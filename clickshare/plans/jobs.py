@@ -21,7 +21,7 @@ from clickshare.operators.upsert import add_by_key
 from clickshare.plans import logshare
 from clickshare.session import work_root
 from clickshare.sources import stored
-from clickshare.sources.text import path_complete, read_lines, write_lines, write_tsv
+from clickshare.sources.text import path_complete, read_lines, read_report, write_lines, write_tsv
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ def run_staged_report_from_log(spark: SparkSession, lines: DataFrame, work_dir:
     lines its counts add up).  A stage whose output carries the completion
     marker is not run again, so a rerun after a stop resumes with stage two;
     an unfinished stage-one output is never read, it is rewritten.  Returns
-    the report read from the stored files.
+    the report as written.
     """
     counts_path, totals_path = f"{work_dir}/counts", f"{work_dir}/totals"
     totals_done = path_complete(spark, totals_path)
@@ -145,9 +145,8 @@ def run_staged_report_from_log(spark: SparkSession, lines: DataFrame, work_dir:
         stored_counts = stored.read_stored_counts(read_lines(spark, counts_path))
         totals = stored_counts.groupBy("app_id").agg(F.sum("clicks").alias("total"))
         write_tsv(totals, totals_path, ["app_id", "total"])
-    report = staged_report(spark, counts_path, totals_path)
-    write_lines(report, out_path, "json")
-    return report
+    write_lines(staged_report(spark, counts_path, totals_path), out_path, "json")
+    return read_report(spark, out_path)
 
 
 def merge_counts(stored_counts: DataFrame, lines: DataFrame, params: LogParams = LogParams()) -> DataFrame:

@@ -24,6 +24,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """``(app_id, json)`` from report lines written by this library's jobs.
+
+    Each line is one ``{"APP":{...}}`` document; the app id is its only key.
+    Meant for the library's own output; stored reports of unknown quality go
+    through :func:`clickshare.sources.reports.parse_reports`.
+    """
+    lines = spark.read.text(path)
+    app = F.map_keys(F.from_json(F.col("value"), "map<string,string>"))[0]
+    return lines.select(app.alias("app_id"), F.col("value").alias("json"))
+
+
 def write_lines(df: DataFrame, path: str, column: str = "value") -> None:
     """Write one string column as text lines, replacing anything at ``path``.
 
