@@ -20,6 +20,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from clickshare.functions.tokens import validate_index
 from clickshare.plans import jobs
 from clickshare.session import build_session
@@ -72,8 +74,10 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
-def run(args: argparse.Namespace) -> None:
-    spark = build_session(app_name=f"clickshare-{args.job}")
+def run(args: argparse.Namespace, spark: SparkSession | None = None) -> None:
+    """Run one job; a session passed in is used and left running, else one is made and stopped."""
+    own = spark is None
+    spark = spark or build_session(app_name=f"clickshare-{args.job}")
     try:
         lines = read_lines(spark, args.log) if hasattr(args, "log") else None
         if args.job == "counts":
@@ -101,12 +105,13 @@ def run(args: argparse.Namespace) -> None:
             write_table(wide.parse_wide_log(lines), args.out)
             write_lines(wide.wide_quarantine(lines), args.quarantine)
     finally:
-        spark.stop()
+        if own:
+            spark.stop()
 
 
-def main(argv: list[str] | None = None) -> int:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = parser().parse_args(argv)
-    run(args)
+    run(args, spark)
     return 0
 
 

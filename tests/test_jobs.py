@@ -105,3 +105,48 @@ def test_command_line_report_end_to_end(tmp_path):
     missing = subprocess.run(cmd[:5] + [str(tmp_path / "absent")] + cmd[6:], capture_output=True, text=True,
                              env=env, timeout=600)
     assert missing.returncode != 0
+
+
+def test_every_command_line_job(spark, tmp_path):
+    from clickshare.plans import cli
+
+    # inputs made up for the test
+    log = tmp_path / "log.txt"
+    log.write_text("101 d01 110 Tab3,4 6.0.1 1 1\n101 d02 110 Phone5,2 7.1.2 0 1\n20 d04 120 Phone5,2 8.0 1 0\n"
+                   "9 d07\n", encoding="utf-8")
+    wide_line = "\t".join(["20260301001914", "101"] + ["x"] * 17 + ["20260301001918"] + ["y"] * 18
+                          + ["0.25"] + ["z"] * 5 + ["20260301"])
+    wide_log = tmp_path / "wide.txt"
+    wide_log.write_text(wide_line + "\nshort line\n", encoding="utf-8")
+    counts = tmp_path / "counts"
+    totals = tmp_path / "totals"
+    out = tmp_path / "out"
+
+    def run(*argv):
+        assert cli.main([str(a) for a in argv], spark) == 0
+
+    def text(path):
+        return sorted(r.value for r in read_lines(spark, str(path)).collect())
+
+    run("counts", "--log", log, "--out", counts, "--quarantine", tmp_path / "q")
+    assert text(counts) == ["101\tPhone5,2\t1", "101\tTab3,4\t1", "20\tPhone5,2\t1"]
+    run("totals", "--log", log, "--out", totals)
+    assert text(totals) == ["101\t2", "20\t1", "9\t1"]
+    run("staged-report", "--counts", counts, "--totals", totals, "--out", out / "staged")
+    assert text(out / "staged") == ['{"101":{"Phone5,2":"0.5","Tab3,4":"0.5"}}', '{"20":{"Phone5,2":"1.0"}}',
+                                    '{"9":{}}']
+    run("log-and-counts-report", "--log", log, "--counts", counts, "--out", out / "joined")
+    assert text(out / "joined") == text(out / "staged")
+    run("staged-from-log", "--log", log, "--work", tmp_path / "work", "--out", out / "from-log")
+    run("direct-report", "--log", log, "--out", out / "direct", "--attr-index", "4")
+    assert text(out / "direct")[0] == '{"101":{"6.0.1":"0.5","7.1.2":"0.5"}}'
+    assert text(out / "from-log") == ['{"101":{"Phone5,2":"0.5","Tab3,4":"0.5"}}', '{"20":{"Phone5,2":"1.0"}}']
+    run("merge-batch", "--counts", counts, "--totals", totals, "--log", log, "--store", tmp_path / "store",
+        "--batch-id", "b1")
+    assert text(tmp_path / "store" / "batch=b1" / "totals") == ["101\t4", "20\t2", "9\t1"]
+    run("parse-log", "--log", log, "--out", out / "typed", "--quarantine", out / "typed-q")
+    assert spark.read.parquet(str(out / "typed")).count() == 3 and text(out / "typed-q") == ["9 d07"]
+    run("parse-wide-log", "--log", wide_log, "--out", out / "wide", "--quarantine", out / "wide-q")
+    row = spark.read.parquet(str(out / "wide")).first()
+    assert row.app_id == "101" and row.bid_price == 0.25 and str(row.log_date) == "2026-03-01"
+    assert text(out / "wide-q") == ["short line"]
