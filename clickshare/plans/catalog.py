@@ -471,7 +471,7 @@ def streaming_attribute_counts(spark: SparkSession, folder: str) -> DataFrame:
     lines = streams.read_line_stream(spark, folder, glob="click_log.parquet", fmt="parquet")
     _run_to_end(streams.start_attribute_counts(lines, f"{work}/table", f"{work}/checkpoint",
                                                KEY_INDEX, MODEL_INDEX))
-    return streams.latest_snapshot(spark, f"{work}/table")
+    return streams.current_counts(spark, f"{work}/table", ["app_id", "attr"], "clicks")
 
 
 def streaming_share_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,7 +507,7 @@ def streaming_events_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     schema = read_table(spark, folder, "events").schema
     rows = streams.read_table_stream(spark, folder, schema, glob="events.parquet")
     _run_to_end(streams.start_event_type_counts(rows, f"{work}/table", f"{work}/checkpoint"))
-    return streams.latest_snapshot(spark, f"{work}/table")
+    return streams.current_counts(spark, f"{work}/table", ["user_id", "event_type"], "events")
 
 
 # --- estimates ----------------------------------------------------------------------

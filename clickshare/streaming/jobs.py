@@ -1,10 +1,13 @@
 """Streaming counts, share report, click de-duplication and hourly windows.
 
-Sinks publish results as *snapshots*: micro-batch ``N`` writes the complete
-current result to ``<table>/epoch=<N>``.  Spark's committer marks a finished
-snapshot with ``_SUCCESS``; a replayed batch rewrites the same folder with the
-same rows, and readers take the newest finished snapshot, so they never see a
-partial result.  Old snapshots are left for the table's retention policy.
+Every sink writes micro-batch ``N`` to its own folder ``<table>/epoch=<N>``;
+a replayed batch rewrites the same folder with the same rows, so output is
+exactly once.  Counting streams run in update mode and write only the keys
+whose count changed; since counts only grow, the current count of a key is
+the largest value written for it.  The share report needs every pair of an
+app, so it runs in complete mode and each folder is a full snapshot; readers
+take the newest finished one.  Old folders are left for the table's
+retention policy.
 """
 
 from __future__ import annotations
@@ -97,16 +100,40 @@ def latest_snapshot(spark: SparkSession, table: str, fmt: str = "parquet") -> Da
     return spark.read.parquet(path)
 
 
+def start_changes(result: DataFrame, table: str, checkpoint: str,
+                  shape: Callable[[DataFrame], DataFrame] = lambda df: df,
+                  available_now: bool = True) -> StreamingQuery:
+    """Run a streaming aggregation in update mode, writing each batch's changed rows to ``epoch=N``."""
+    def publish(batch: DataFrame, epoch: int) -> None:
+        shape(batch).write.mode("overwrite").parquet(f"{table.rstrip('/')}/{SNAPSHOT_PREFIX}{epoch:012d}")
+
+    writer = (result.writeStream.outputMode("update").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def current_counts(spark: SparkSession, table: str, keys, value: str) -> DataFrame:
+    """The current count of every key written by an update-mode counting stream.
+
+    Counts only grow, so the latest value of a key is its largest; one
+    aggregation with partial aggregation, no ordering by batch needed.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    changes = spark.read.parquet(table).drop("epoch")
+    return changes.groupBy(*keys).agg(F.max(value).alias(value))
+
+
 def start_attribute_counts(lines: DataFrame, table: str, checkpoint: str, key_index: int = 0,
                            attr_index: int = 3, available_now: bool = True) -> StreamingQuery:
-    """Keep ``(app_id, attr, clicks)`` current in ``table`` as lines arrive."""
-    return start_snapshots(attribute_count_stream(lines, key_index, attr_index), table, checkpoint,
-                           _good_counts, available_now)
+    """Keep ``(app_id, attr, clicks)`` current in ``table`` as lines arrive (read with :func:`current_counts`)."""
+    return start_changes(attribute_count_stream(lines, key_index, attr_index), table, checkpoint,
+                         _good_counts, available_now)
 
 
 def start_share_report(lines: DataFrame, table: str, checkpoint: str, key_index: int = 0,
                        attr_index: int = 3, available_now: bool = True) -> StreamingQuery:
-    """Keep the per-app JSON share report current in ``table`` as lines arrive."""
+    """Keep the per-app JSON share report current in ``table`` as lines arrive (full snapshots)."""
     def shape(batch: DataFrame) -> DataFrame:
         return report_from_counts(_good_counts(batch))
 
@@ -116,10 +143,10 @@ def start_share_report(lines: DataFrame, table: str, checkpoint: str, key_index:
 
 def start_event_type_counts(events: DataFrame, table: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Keep running events per (user_id, event_type) current in ``table``."""
+    """Keep running events per (user_id, event_type) current in ``table`` (read with :func:`current_counts`)."""
     kept = events.filter(F.col("user_id").isNotNull() & F.col("event_type").isNotNull())
     counts = kept.groupBy("user_id", "event_type").agg(F.count(F.lit(1)).alias("events"))
-    return start_snapshots(counts, table, checkpoint, available_now=available_now)
+    return start_changes(counts, table, checkpoint, available_now=available_now)
 
 
 def first_delivery_state(clicks: DataFrame, key: str = "click_id", order: str = "received_ts") -> DataFrame:

@@ -40,7 +40,8 @@ def test_counts_and_report_survive_a_restart(spark, small_tables):
     run()  # restart on the same checkpoints: only the new file is read
     text_log = spark.read.text(incoming)
     expected_counts = bag(logshare.attribute_counts(text_log).collect())
-    assert bag(streams.latest_snapshot(spark, f"{work}/counts").collect()) == expected_counts
+    current = streams.current_counts(spark, f"{work}/counts", ["app_id", "attr"], "clicks")
+    assert bag(current.collect()) == expected_counts
     assert bag(logshare.attribute_counts(log).collect()) == expected_counts
     expected_report = bag(logshare.direct_report(log).collect())
     assert bag(streams.latest_snapshot(spark, f"{work}/report").collect()) == expected_report
