@@ -137,11 +137,22 @@ def join_counts_totals(counts: DataFrame, totals: DataFrame, key: str = "app_id"
 
     One row per (key, attr) count, total 0 when the key has none; a key with a
     total but no counts gives one row with attr, clicks and share NULL.
+
+    Written as a left join of the counts (AQE may broadcast the per-key
+    totals or split a hot key's partition, which it cannot do for a full
+    outer join) plus the totals of keys without counts, found with an anti
+    join against the distinct keys of the counts.
     """
-    joined = counts.select(key, attr, clicks).join(totals.select(key, total), on=key, how="full")
     the_total = F.coalesce(F.col(total), F.lit(0).cast("long"))
-    return joined.select(key, attr, clicks, the_total.alias(total),
-                         share_expr(clicks, the_total).alias(share))
+    t = totals.select(key, total)
+    with_totals = (counts.select(key, attr, clicks).join(t, on=key, how="left")
+                   .select(key, attr, clicks, the_total.alias(total),
+                           share_expr(clicks, the_total).alias(share)))
+    lonely = (t.join(counts.select(key).distinct(), on=key, how="left_anti")
+              .select(key, F.lit(None).cast(counts.schema[attr].dataType).alias(attr),
+                      F.lit(None).cast(counts.schema[clicks].dataType).alias(clicks),
+                      the_total.alias(total), F.lit(None).cast("double").alias(share)))
+    return with_totals.unionByName(lonely)
 
 
 def top_attributes(shares: DataFrame, k: int, key: str = "app_id", attr: str = "attr",
