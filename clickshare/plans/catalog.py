@@ -32,7 +32,7 @@ from clickshare.operators.upsert import counts_vs_totals
 from clickshare.plans import jobs, logshare, quality, widelog
 from clickshare.session import new_work_dir
 from clickshare.sources import clicks, narrow, reports, stored, wide
-from clickshare.sources.text import read_lines, read_table, write_lines, write_tsv
+from clickshare.sources.text import read_lines, read_table, spread_if_undersplit, write_lines, write_tsv
 from clickshare.streaming import jobs as streams
 
 KEY_INDEX = 0
@@ -41,7 +41,7 @@ OS_VERSION_INDEX = 4
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "click_log")
+    return spread_if_undersplit(read_table(spark, folder, "click_log"))
 
 
 # --- the log as tokens ------------------------------------------------------
@@ -289,7 +289,7 @@ def sort_totals_by_app(spark: SparkSession, folder: str) -> DataFrame:
 # --- the wide log -------------------------------------------------------------
 
 def _wide(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "wide_log")
+    return spread_if_undersplit(read_table(spark, folder, "wide_log"))
 
 
 def parse_wide_log(spark: SparkSession, folder: str) -> DataFrame:
