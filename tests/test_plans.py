@@ -49,3 +49,13 @@ def test_skewed_log_gives_exact_shares(spark):
               logshare.share_long(hot.unionByName(cold)).collect()}
     assert shares[("4410", "M0")] == (10000, 30000)
     assert sum(c for (a, _), (c, _) in shares.items() if a != "4410") == 60000
+
+
+def test_only_undersplit_inputs_are_spread(spark):
+    from clickshare.sources.text import spread_if_undersplit
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(1000).coalesce(1)
+    assert spread_if_undersplit(one).rdd.getNumPartitions() == cores
+    many = spark.range(1000).repartition(cores * 2)
+    assert spread_if_undersplit(many) is many
