@@ -75,12 +75,13 @@ def line_fields(df: DataFrame, key_index: int = 0, attr_index: int | None = None
 
 
 def select_fields(df: DataFrame, key_index: int = 0, attr_index: int | None = None,
-                  on_error: str = "drop", value: str = "value", key: str = "app_id",
+                  on_error: str = "fail", value: str = "value", key: str = "app_id",
                   attr: str = "attr") -> DataFrame:
     """Project each line to ``(app_id[, attr])`` by position.
 
-    ``on_error='drop'`` leaves out lines lacking a token; ``'fail'`` raises a
-    runtime error when such a line is met, so no partial result is produced.
+    ``on_error='fail'`` (the default) raises a runtime error when a line
+    lacking a token is met, so no partial result is produced; ``'drop'``
+    leaves such lines out (the share jobs quarantine them instead).
     Indexes are checked before any data is read.
     """
     if on_error not in ("drop", "fail"):

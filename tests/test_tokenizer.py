@@ -36,16 +36,16 @@ def test_tokens_match_the_positional_rules(spark):
 
 def test_select_fields_drops_short_lines_and_keeps_repeats(spark):
     df = lines_df(spark, ["101 d01 110 Tab3,4", "101 d01 110 Tab3,4", "9 d07", "", "  "])
-    rows = [tuple(r) for r in select_fields(df, 0, 3).collect()]
+    rows = [tuple(r) for r in select_fields(df, 0, 3, on_error="drop").collect()]
     assert sorted(rows) == [("101", "Tab3,4"), ("101", "Tab3,4")]
-    assert sorted(tuple(r) for r in select_fields(df, 0, 0).collect()) == sorted(
+    assert sorted(tuple(r) for r in select_fields(df, 0, 0, on_error="drop").collect()) == sorted(
         [("101", "101"), ("101", "101"), ("9", "9"), ("", "")])
 
 
 def test_select_fields_fail_mode_raises(spark):
     df = lines_df(spark, ["101 d01 110 Tab3,4", "9 d07"])
     with pytest.raises(Exception):
-        select_fields(df, 0, 3, on_error="fail").collect()
+        select_fields(df, 0, 3).collect()
 
 
 @pytest.mark.parametrize("bad", [-1, "x", "1.5", True, None, "-2"])
