@@ -28,3 +28,13 @@ def with_global_position(ordered: DataFrame, out: str = "pos") -> DataFrame:
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     positioned = tagged.join(F.broadcast(offsets), on="_pid", how="inner")
     return positioned.select(*ordered.columns, (F.col("_offset") + F.col("_local") + 1).alias(out))
+
+
+def sort_by_key(df: DataFrame, *keys: str, position: str | None = None) -> DataFrame:
+    """Rows in byte order of the text ``keys`` (``'100' < '20' < '9'``), optionally with their position.
+
+    ``orderBy`` range-partitions the rows; the position, when asked for, is
+    added without gathering them (see :func:`with_global_position`).
+    """
+    ordered = df.orderBy(*[F.col(k).cast("string") for k in keys])
+    return with_global_position(ordered, position) if position else ordered

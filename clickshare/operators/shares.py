@@ -164,3 +164,31 @@ def top_attributes(shares: DataFrame, k: int, key: str = "app_id", attr: str = "
     w = Window.partitionBy(key).orderBy(F.col(clicks).desc(), F.col(attr).asc())
     return (shares.withColumn(rank, F.row_number().over(w))
             .filter(F.col(rank) <= k))
+
+
+def share_report(df: DataFrame, key: str, attr: str) -> DataFrame:
+    """``(app_id, json)``: the share report of any table, by ``key`` and ``attr`` columns.
+
+    Rows with a NULL key or attribute count nowhere (a missing value is
+    treated like a missing token); keys are written as text.
+    """
+    kept = df.filter(F.col(key).isNotNull() & F.col(attr).isNotNull())
+    counts = kept.groupBy(F.col(key).cast("string").alias("app_id"),
+                          F.col(attr).cast("string").alias("attr")).agg(F.count(F.lit(1)).alias("clicks"))
+    return report_from_counts(counts)
+
+
+def staged_share_report(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """``(app_id, json)`` from ``(app_id, attr, clicks)`` counts and ``(app_id, total)`` totals."""
+    return report_from_counts_and_totals(counts, totals)
+
+
+def join_log(counts: DataFrame, clicks: DataFrame, key: str = "app_id") -> DataFrame:
+    """Counts joined to totals counted from click rows (one row per click, with ``key``)."""
+    totals = clicks.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
+    return join_counts_totals(counts, totals, key=key)
+
+
+def join_totals(counts: DataFrame, totals: DataFrame, key: str = "app_id") -> DataFrame:
+    """Counts joined to stored totals on ``key``, full outer, with shares."""
+    return join_counts_totals(counts, totals, key=key)

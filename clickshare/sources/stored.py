@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import SparkSession
+
 from clickshare.functions.tokens import fits_long, token_at
 from clickshare.operators.logs import rows_where, with_tokens
 
@@ -105,3 +107,13 @@ def staged_inputs(count_lines: DataFrame, total_lines: DataFrame) -> tuple[DataF
     conflicting = total_conflicts(valid_totals).select("app_id")
     counts = consistent_counts(read_stored_counts(count_lines)).join(conflicting, on="app_id", how="left_anti")
     return counts, consistent_totals(valid_totals)
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Stored counts text at ``path`` as validated ``(app_id, attr, clicks)`` rows, repeats included."""
+    return read_stored_counts(spark.read.text(path))
+
+
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Stored totals text at ``path`` as validated ``(app_id, total)`` rows, repeats included."""
+    return read_stored_totals(spark.read.text(path))

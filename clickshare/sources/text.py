@@ -60,6 +60,11 @@ def write_lines(df: DataFrame, path: str, column: str = "value") -> None:
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
 
 
+def write_report(report: DataFrame, path: str) -> None:
+    """Write the ``json`` column of a report, one document per line and nothing else."""
+    write_lines(report, path, "json")
+
+
 def write_tsv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Write columns as TAB-separated lines with no header, quoting or escaping.
 

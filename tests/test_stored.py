@@ -58,3 +58,27 @@ def test_joins_of_counts_and_totals(spark):
     assert long[("30", None)].total == 5 and long[("30", None)].share is None
     assert math.isinf(long[("20", "x")].share) and long[("20", "x")].total == 0
     assert math.isnan(long[("40", "x")].share)
+
+
+def test_planned_entry_points(spark, tmp_path):
+    from clickshare.operators.ordering import sort_by_key
+    from clickshare.operators.shares import join_log, share_report, staged_share_report
+    from clickshare.sources.text import write_report, write_tsv
+
+    # rows made up for the test
+    table = spark.createDataFrame([("101", "Tab3,4"), ("101", "Phone5,2"), ("101", "Tab3,4"), ("9", None),
+                                   (None, "x"), ("20", "Tab2,1")], "app string, model string")
+    report = share_report(table, "app", "model")
+    assert sorted(r.json for r in report.collect()) == [
+        '{"101":{"Phone5,2":"0.3333333333333333","Tab3,4":"0.6666666666666666"}}', '{"20":{"Tab2,1":"1.0"}}']
+    write_report(report, str(tmp_path / "r"))
+    assert len(spark.read.text(str(tmp_path / "r")).collect()) == 2
+    counts = counts_df(spark, [("101", "x", 1)])
+    write_tsv(counts, str(tmp_path / "c"), ["app_id", "attr", "clicks"])
+    write_tsv(totals_df(spark, [("101", 4)]), str(tmp_path / "t"), ["app_id", "total"])
+    again = staged_share_report(stored.read_counts(spark, str(tmp_path / "c")), stored.read_totals(spark, str(tmp_path / "t")))
+    assert [r.json for r in again.collect()] == ['{"101":{"x":"0.25"}}']
+    clicks = spark.createDataFrame([("101",), ("101",)], "app_id string")
+    assert [(r.clicks, r.total, r.share) for r in join_log(counts, clicks).collect()] == [(1, 2, 0.5)]
+    ordered = sort_by_key(totals_df(spark, [("9", 1), ("100", 2), ("20", 3)]), "app_id", position="pos")
+    assert sorted((r.pos, r.app_id) for r in ordered.collect()) == [(1, "100"), (2, "20"), (3, "9")]
