@@ -21,10 +21,9 @@ from clickshare.operators import reports as report_ops
 from clickshare.operators.ordering import with_global_position
 from clickshare.operators.shares import collect_share_map as fold_share_map
 from clickshare.operators.shares import (
-    count_by_attribute,
     join_counts_totals,
-    report_from_counts,
     report_from_counts_and_totals,
+    share_report,
     share_table,
     top_attributes,
 )
@@ -107,11 +106,7 @@ def os_version_share_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_type_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, the share of their events of each type, as JSON."""
-    events = read_table(spark, folder, "events").filter(
-        F.col("user_id").isNotNull() & F.col("event_type").isNotNull())
-    counts = events.groupBy(F.col("user_id").cast("string").alias("app_id"),
-                            F.col("event_type").alias("attr")).agg(F.count(F.lit(1)).alias("clicks"))
-    return report_from_counts(counts)
+    return share_report(read_table(spark, folder, "events"), "user_id", "event_type")
 
 
 # --- stored counts and totals -----------------------------------------------
@@ -328,19 +323,14 @@ def dedup_clicks_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return clicks.first_deliveries(_clicks(spark, folder))
 
 
-def _model_report(rows: DataFrame) -> DataFrame:
-    kept = rows.filter(F.col("app_id").isNotNull() & F.col("device_model").isNotNull())
-    return report_from_counts(count_by_attribute(kept, "app_id", "device_model"), attr="device_model")
-
-
 def table_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, device-model shares over every row of the typed click table, as JSON."""
-    return _model_report(_clicks(spark, folder))
+    return share_report(_clicks(spark, folder), "app_id", "device_model")
 
 
 def deduplicated_table_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, device-model shares over first deliveries only, as JSON."""
-    return _model_report(dedup_clicks_by_id(spark, folder))
+    return share_report(dedup_clicks_by_id(spark, folder), "app_id", "device_model")
 
 
 def hourly_app_clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,9 +364,7 @@ def extract_channel_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, the share of clicks by channel from the extension, as JSON."""
-    fields = clicks.ext_fields(_clicks(spark, folder).select("app_id", "ext"))
-    kept = fields.filter(F.col("app_id").isNotNull() & F.col("ch").isNotNull())
-    return report_from_counts(count_by_attribute(kept, "app_id", "ch"), attr="ch")
+    return share_report(clicks.ext_fields(_clicks(spark, folder).select("app_id", "ext")), "app_id", "ch")
 
 
 def events_props_k_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,11 +434,7 @@ def lineitem_part_share_by_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_priority_share_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, the share of orders in each priority, as JSON."""
-    orders = read_table(spark, folder, "orders").filter(
-        F.col("o_custkey").isNotNull() & F.col("o_orderpriority").isNotNull())
-    counts = count_by_attribute(orders.select(F.col("o_custkey").cast("string").alias("app_id"),
-                                              F.col("o_orderpriority").alias("attr")), "app_id", "attr")
-    return report_from_counts(counts)
+    return share_report(read_table(spark, folder, "orders"), "o_custkey", "o_orderpriority")
 
 
 def conversation_role_share(spark: SparkSession, folder: str) -> DataFrame:
