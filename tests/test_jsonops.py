@@ -46,3 +46,22 @@ def test_flatten_object(spark):
     assert flatten_object(one(spark, '{"a":{"b":5}}'), "doc", "a", strict=False).first().entries == "b\t5,"
     rows = flatten_object(one(spark, '{"a":{"Tab3,4":"0.75","Phone5,2":"0.25"}}'), "doc", "a", as_rows=True)
     assert [(r.key, r.value) for r in rows.collect()] == [("Phone5,2", "0.25"), ("Tab3,4", "0.75")]
+
+
+def test_rendered_reports_read_back(spark, small_tables):
+    from pyspark.sql import functions as F
+
+    from clickshare.plans import logshare
+
+    log = spark.read.parquet(f"{small_tables}/click_log.parquet")
+    texts = {(r.app_id, r.attr): r.share_text for r in logshare.share_text_rows(log).collect()}
+    report = logshare.direct_report(log)
+    # the object key is the app itself, so each report is flattened on its own; five apps suffice here
+    some = sorted(report.collect())[:5]
+    for r in some:
+        one_report = spark.createDataFrame([(r.app_id, r.json)], "app_id string, json string")
+        rows = {e.key: e.value for e in flatten_object(one_report, "json", r.app_id, as_rows=True).collect()}
+        assert rows == {attr: text for (a, attr), text in texts.items() if a == r.app_id}
+    app, attr = sorted(texts)[0]
+    one_report = report.filter(F.col("app_id") == app)
+    assert extract_nested_field(one_report, "json", app, attr).first().value == texts[(app, attr)]
