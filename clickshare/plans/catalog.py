@@ -455,6 +455,8 @@ def streaming_attribute_counts(spark: SparkSession, folder: str) -> DataFrame:
     lines = streams.read_line_stream(spark, folder, glob="click_log.parquet", fmt="parquet")
     _run_to_end(streams.start_attribute_counts(lines, f"{work}/table", f"{work}/checkpoint",
                                                KEY_INDEX, MODEL_INDEX))
+    _run_to_end(streams.start_line_quarantine(lines, f"{work}/quarantine", f"{work}/checkpoint-quarantine",
+                                              MODEL_INDEX + 1))
     return streams.current_counts(spark, f"{work}/table", ["app_id", "attr"], "clicks")
 
 

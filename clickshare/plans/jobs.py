@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickshare.functions.tokens import validate_index
-from clickshare.operators.logs import line_fields, needed_tokens
-from clickshare.operators.shares import report_from_counts, report_from_counts_and_totals
+from clickshare.operators.logs import line_fields, needed_tokens, short_lines
+from clickshare.operators.shares import report_from_counts, report_from_counts_and_totals, share_report
 from clickshare.operators.upsert import add_by_key
 from clickshare.plans import logshare
 from clickshare.session import work_root
 from clickshare.sources import stored
+from clickshare.sources.clicks import first_deliveries
 from clickshare.sources.text import path_complete, read_lines, read_report, write_lines, write_tsv
 
 
@@ -87,14 +88,30 @@ def run_attribute_counts(lines: DataFrame, out_path: str, params: LogParams = Lo
 
 
 def run_app_totals(lines: DataFrame, out_path: str, key_index: int = 0,
-                   min_tokens: int | None = None) -> None:
+                   min_tokens: int | None = None, quarantine_path: str | None = None) -> None:
     """Store clicks per app as ``app TAB total``.
 
     By default every line with a token counts; ``min_tokens`` restricts the
-    totals to the good lines of an attribute job.
+    totals to the good lines of an attribute job.  With ``quarantine_path``
+    the uncounted lines are stored too (``n_tokens TAB line``), from the same
+    scan: they are grouped by their text in the same aggregation.
     """
-    totals = logshare.app_totals(lines, key_index, min_tokens)
+    if quarantine_path is None:
+        write_tsv(logshare.app_totals(lines, key_index, min_tokens), out_path, ["app_id", "total"])
+        return
+    key_index = validate_index(key_index, "key index")
+    need = max(key_index + 1, min_tokens or 0)
+    fields = line_fields(lines, key_index, None, keep=["value"])
+    good = F.col("n_tokens") >= need
+    combined = (fields.select(F.when(good, F.col("app_id")).alias("app_id"),
+                              F.when(~good, F.col("value")).alias("bad_line"),
+                              F.when(~good, F.col("n_tokens")).alias("bad_tokens"))
+                .groupBy("app_id", "bad_line", "bad_tokens").agg(F.count(F.lit(1)).alias("clicks")))
+    work_root(lines.sparkSession)
+    combined = combined.checkpoint(eager=True)
+    totals = combined.filter(F.col("bad_tokens").isNull()).select("app_id", F.col("clicks").alias("total"))
     write_tsv(totals, out_path, ["app_id", "total"])
+    write_lines(_quarantine_part(combined), quarantine_path)
 
 
 def run_direct_report(lines: DataFrame, out_path: str, params: LogParams = LogParams(),
@@ -120,13 +137,37 @@ def log_and_counts_report(lines: DataFrame, count_lines: DataFrame) -> DataFrame
     return report_from_counts_and_totals(counts, logshare.app_totals(lines))
 
 
-def run_staged_report(spark: SparkSession, counts_path: str, totals_path: str, out_path: str) -> None:
-    """Write the report built from stored counts and totals."""
+def write_stored_quarantine(quarantine_dir: str, count_lines: DataFrame | None = None,
+                            total_lines: DataFrame | None = None) -> None:
+    """Store the unparsable and the conflicting lines of stored counts and totals, as they were."""
+    if count_lines is not None:
+        write_lines(stored.count_line_quarantine(count_lines), f"{quarantine_dir}/count_lines")
+        write_lines(stored.conflicting_count_lines(count_lines), f"{quarantine_dir}/count_conflicts")
+    if total_lines is not None:
+        write_lines(stored.total_line_quarantine(total_lines), f"{quarantine_dir}/total_lines")
+        write_lines(stored.conflicting_total_lines(total_lines), f"{quarantine_dir}/total_conflicts")
+
+
+def run_staged_report(spark: SparkSession, counts_path: str, totals_path: str, out_path: str,
+                      quarantine_dir: str | None = None) -> None:
+    """Write the report built from stored counts and totals (and what was quarantined from them)."""
     write_lines(staged_report(spark, counts_path, totals_path), out_path, "json")
+    if quarantine_dir:
+        write_stored_quarantine(quarantine_dir, read_lines(spark, counts_path), read_lines(spark, totals_path))
+
+
+def run_log_and_counts_report(lines: DataFrame, count_lines: DataFrame, out_path: str,
+                              quarantine_dir: str | None = None) -> None:
+    """Write the report from stored counts and log totals; quarantine bad count lines and token-less log lines."""
+    write_lines(log_and_counts_report(lines, count_lines), out_path, "json")
+    if quarantine_dir:
+        write_stored_quarantine(quarantine_dir, count_lines=count_lines)
+        write_lines(short_lines(lines, 1).select(
+            F.concat_ws("\t", F.col("n_tokens").cast("string"), "value").alias("value")), f"{quarantine_dir}/log_lines")
 
 
 def run_staged_report_from_log(spark: SparkSession, lines: DataFrame, work_dir: str, out_path: str,
-                               params: LogParams = LogParams()) -> DataFrame:
+                               params: LogParams = LogParams(), quarantine_path: str | None = None) -> DataFrame:
     """Stage one stores counts and totals of the good lines; stage two builds the report from them.
 
     Stage one scans the log once: the counts are written, and the totals are
@@ -139,7 +180,7 @@ def run_staged_report_from_log(spark: SparkSession, lines: DataFrame, work_dir:
     counts_path, totals_path = f"{work_dir}/counts", f"{work_dir}/totals"
     totals_done = path_complete(spark, totals_path)
     if not path_complete(spark, counts_path):
-        run_attribute_counts(lines, counts_path, params)
+        run_attribute_counts(lines, counts_path, params, quarantine_path)
         totals_done = False
     if not totals_done:
         stored_counts = stored.read_stored_counts(read_lines(spark, counts_path))
@@ -164,13 +205,16 @@ def merge_totals(stored_totals: DataFrame, lines: DataFrame, params: LogParams =
 
 
 def apply_batch(spark: SparkSession, store_dir: str, batch_id: str, stored_counts: DataFrame,
-                stored_totals: DataFrame, lines: DataFrame, params: LogParams = LogParams()) -> str:
+                stored_totals: DataFrame, lines: DataFrame, params: LogParams = LogParams(),
+                report_path: str | None = None) -> str:
     """Merge one log batch into stored counts and totals, at most once.
 
     The merged counts and totals of batch ``batch_id`` go to
     ``<store_dir>/batch=<batch_id>/{counts,totals}``.  When both already
     carry the completion marker the batch was applied before and nothing is
-    written again; an interrupted attempt is overwritten.  Returns the folder
+    written again; an interrupted attempt is overwritten.  The stored lines
+    left out (unparsable or conflicting) go to ``<target>/quarantine``.  With
+    ``report_path`` the refreshed report is written there.  Returns the folder
     of the merged state.
     """
     if not batch_id or "/" in batch_id:
@@ -181,4 +225,22 @@ def apply_batch(spark: SparkSession, store_dir: str, batch_id: str, stored_count
         write_tsv(merge_counts(stored_counts, lines, params), counts_path, ["app_id", "attr", "clicks"])
     if not path_complete(spark, totals_path):
         write_tsv(merge_totals(stored_totals, lines, params), totals_path, ["app_id", "total"])
+    if not path_complete(spark, f"{target}/quarantine/total_conflicts"):
+        write_stored_quarantine(f"{target}/quarantine", stored_counts, stored_totals)
+    if report_path:
+        write_lines(staged_report(spark, counts_path, totals_path), report_path, "json")
     return target
+
+
+def run_table_report(table: DataFrame, out_path: str, key: str = "app_id", attr: str = "device_model",
+                     quarantine_path: str | None = None, dedup_key: str | None = None,
+                     dedup_order: str | None = None) -> None:
+    """Write the share report of a typed table; rows with a NULL key or attribute are quarantined.
+
+    With ``dedup_key`` only the first delivery of each key (earliest
+    ``dedup_order``) counts.
+    """
+    rows = first_deliveries(table, dedup_key, dedup_order) if dedup_key else table
+    write_lines(share_report(rows, key, attr), out_path, "json")
+    if quarantine_path:
+        rows.filter(F.col(key).isNull() | F.col(attr).isNull()).write.mode("overwrite").parquet(quarantine_path)

@@ -117,3 +117,21 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """Stored totals text at ``path`` as validated ``(app_id, total)`` rows, repeats included."""
     return read_stored_totals(spark.read.text(path))
+
+
+def conflicting_count_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """The valid count lines whose (app, attr) pair is stored with different counts, as stored."""
+    fields, valid = _count_fields(value)
+    parsed = rows_where(lines, valid, [F.col(value), F.get(fields, 0).alias("app_id"),
+                                       F.get(fields, 1).alias("attr"), F.get(fields, 2).cast("long").alias("clicks")])
+    bad = count_conflicts(parsed.select("app_id", "attr", "clicks")).select("app_id", "attr")
+    return parsed.join(bad, on=["app_id", "attr"], how="left_semi").select(value)
+
+
+def conflicting_total_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """The valid total lines of apps stored with different totals, as stored."""
+    tok, valid = _total_tokens(lines, value)
+    parsed = rows_where(tok, valid, [F.col(value), token_at("_tokens", 0).alias("app_id"),
+                                     token_at("_tokens", 1).cast("long").alias("total")])
+    bad = total_conflicts(parsed.select("app_id", "total")).select("app_id")
+    return parsed.join(bad, on="app_id", how="left_semi").select(value)

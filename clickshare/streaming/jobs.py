@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickshare.operators.logs import line_fields
+from clickshare.operators.logs import line_fields, short_lines
 from clickshare.operators.shares import report_from_counts
 from clickshare.sources.text import complete_subfolders
 
@@ -131,6 +131,20 @@ def start_attribute_counts(lines: DataFrame, table: str, checkpoint: str, key_in
                          _good_counts, available_now)
 
 
+def start_line_quarantine(lines: DataFrame, table: str, checkpoint: str, min_tokens: int = 4,
+                          available_now: bool = True) -> StreamingQuery:
+    """Append the streamed lines with fewer than ``min_tokens`` tokens, with their count, to ``table``.
+
+    A stateless companion of the counting streams (its own checkpoint), so
+    quarantined lines are kept exactly once as well.
+    """
+    short = short_lines(lines, min_tokens)
+    writer = (short.writeStream.outputMode("append").format("parquet").option("path", table)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def start_share_report(lines: DataFrame, table: str, checkpoint: str, key_index: int = 0,
                        attr_index: int = 3, available_now: bool = True) -> StreamingQuery:
     """Keep the per-app JSON share report current in ``table`` as lines arrive (full snapshots)."""

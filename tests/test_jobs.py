@@ -150,3 +150,52 @@ def test_every_command_line_job(spark, tmp_path):
     row = spark.read.parquet(str(out / "wide")).first()
     assert row.app_id == "101" and row.bid_price == 0.25 and str(row.log_date) == "2026-03-01"
     assert text(out / "wide-q") == ["short line"]
+
+
+def test_command_line_quarantines(spark, tmp_path):
+    from clickshare.plans import cli
+
+    # inputs made up for the test, broken lines included
+    log = tmp_path / "log.txt"
+    log.write_text("101 d01 110 Tab3,4\n   \n9 d07\n", encoding="utf-8")
+    counts = tmp_path / "counts.txt"
+    counts.write_text("101\tTab3,4\t3\n101\tx\t1\n101\tx\t2\nbad line\n", encoding="utf-8")
+    totals = tmp_path / "totals.txt"
+    totals.write_text("101\t4\n7\t1\n7\t2\nno-total\n", encoding="utf-8")
+    q = tmp_path / "q"
+
+    def run(*argv):
+        assert cli.main([str(a) for a in argv], spark) == 0
+
+    def text(path):
+        return sorted(r.value for r in read_lines(spark, str(path)).collect())
+
+    run("totals", "--log", log, "--out", tmp_path / "t", "--quarantine", q / "totals")
+    assert text(tmp_path / "t") == ["101\t1", "9\t1"] and text(q / "totals") == ["0\t   "]
+    run("staged-report", "--counts", counts, "--totals", totals, "--out", tmp_path / "r", "--quarantine", q / "staged")
+    assert text(tmp_path / "r") == ['{"101":{"Tab3,4":"0.75"}}']
+    assert text(q / "staged" / "count_lines") == ["bad line"]
+    assert text(q / "staged" / "count_conflicts") == ["101\tx\t1", "101\tx\t2"]
+    assert text(q / "staged" / "total_lines") == ["no-total"]
+    assert text(q / "staged" / "total_conflicts") == ["7\t1", "7\t2"]
+    run("log-and-counts-report", "--log", log, "--counts", counts, "--out", tmp_path / "lc", "--quarantine", q / "lc")
+    assert text(q / "lc" / "log_lines") == ["0\t   "]
+    run("staged-from-log", "--log", log, "--work", tmp_path / "w", "--out", tmp_path / "sfl",
+        "--quarantine", q / "sfl")
+    assert text(q / "sfl") == ["0\t   ", "2\t9 d07"]
+    run("merge-batch", "--counts", counts, "--totals", totals, "--log", log, "--store", tmp_path / "store",
+        "--batch-id", "b1", "--report", tmp_path / "inc")
+    assert text(tmp_path / "inc") == ['{"101":{"Tab3,4":"0.8"}}']
+    assert text(tmp_path / "store" / "batch=b1" / "quarantine" / "count_lines") == ["bad line"]
+    table = tmp_path / "clicks"
+    spark.createDataFrame([(1, "a", "m"), (1, "a", "m"), (2, "a", None), (3, None, "m")],
+                          "click_id long, app_id string, device_model string").write.parquet(str(table))
+    run("table-report", "--table", table, "--out", tmp_path / "tr", "--quarantine", q / "tr")
+    assert text(tmp_path / "tr") == ['{"a":{"m":"1.0"}}']
+    assert spark.read.parquet(str(q / "tr")).count() == 2
+    wide = tmp_path / "wide.txt"
+    wide.write_text("\t".join(["20260301001914"] + ["x"] * 43 + ["20260301"]) + "\nshort\n", encoding="utf-8")
+    run("wide-daily-os", "--log", wide, "--out", tmp_path / "wd", "--quarantine", q / "wd")
+    assert text(q / "wd") == ["short"] and spark.read.parquet(str(tmp_path / "wd")).count() == 1
+    run("wide-late-rows", "--log", wide, "--out", tmp_path / "wl", "--quarantine", q / "wl")
+    assert text(q / "wl") == ["short"]
