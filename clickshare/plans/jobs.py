@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickshare.functions.tokens import validate_index
-from clickshare.operators.logs import line_fields, needed_tokens, short_lines
+from clickshare.operators.logs import line_fields, needed_tokens
 from clickshare.operators.shares import report_from_counts, report_from_counts_and_totals, share_report
 from clickshare.operators.upsert import add_by_key
 from clickshare.plans import logshare
@@ -87,6 +87,30 @@ def run_attribute_counts(lines: DataFrame, out_path: str, params: LogParams = Lo
     write_lines(_quarantine_part(combined), quarantine_path)
 
 
+def totals_with_quarantine(lines: DataFrame, key_index: int = 0, min_tokens: int | None = None,
+                           value: str = "value") -> DataFrame:
+    """Per-app totals and the uncounted lines from one scan, materialized once.
+
+    Like :func:`counts_with_quarantine`: counted lines are grouped by app,
+    the others by their own text; the aggregate is checkpointed so both
+    outputs read it instead of the log.
+    """
+    key_index = validate_index(key_index, "key index")
+    need = max(key_index + 1, min_tokens or 0)
+    fields = line_fields(lines, key_index, None, value, keep=[value])
+    good = F.col("n_tokens") >= need
+    combined = (fields.select(F.when(good, F.col("app_id")).alias("app_id"),
+                              F.when(~good, F.col(value)).alias("bad_line"),
+                              F.when(~good, F.col("n_tokens")).alias("bad_tokens"))
+                .groupBy("app_id", "bad_line", "bad_tokens").agg(F.count(F.lit(1)).alias("clicks")))
+    work_root(lines.sparkSession)
+    return combined.checkpoint(eager=True)
+
+
+def _totals_part(combined: DataFrame) -> DataFrame:
+    return combined.filter(F.col("bad_tokens").isNull()).select("app_id", F.col("clicks").alias("total"))
+
+
 def run_app_totals(lines: DataFrame, out_path: str, key_index: int = 0,
                    min_tokens: int | None = None, quarantine_path: str | None = None) -> None:
     """Store clicks per app as ``app TAB total``.
@@ -94,23 +118,13 @@ def run_app_totals(lines: DataFrame, out_path: str, key_index: int = 0,
     By default every line with a token counts; ``min_tokens`` restricts the
     totals to the good lines of an attribute job.  With ``quarantine_path``
     the uncounted lines are stored too (``n_tokens TAB line``), from the same
-    scan: they are grouped by their text in the same aggregation.
+    scan of the log.
     """
     if quarantine_path is None:
         write_tsv(logshare.app_totals(lines, key_index, min_tokens), out_path, ["app_id", "total"])
         return
-    key_index = validate_index(key_index, "key index")
-    need = max(key_index + 1, min_tokens or 0)
-    fields = line_fields(lines, key_index, None, keep=["value"])
-    good = F.col("n_tokens") >= need
-    combined = (fields.select(F.when(good, F.col("app_id")).alias("app_id"),
-                              F.when(~good, F.col("value")).alias("bad_line"),
-                              F.when(~good, F.col("n_tokens")).alias("bad_tokens"))
-                .groupBy("app_id", "bad_line", "bad_tokens").agg(F.count(F.lit(1)).alias("clicks")))
-    work_root(lines.sparkSession)
-    combined = combined.checkpoint(eager=True)
-    totals = combined.filter(F.col("bad_tokens").isNull()).select("app_id", F.col("clicks").alias("total"))
-    write_tsv(totals, out_path, ["app_id", "total"])
+    combined = totals_with_quarantine(lines, key_index, min_tokens)
+    write_tsv(_totals_part(combined), out_path, ["app_id", "total"])
     write_lines(_quarantine_part(combined), quarantine_path)
 
 
@@ -158,12 +172,16 @@ def run_staged_report(spark: SparkSession, counts_path: str, totals_path: str, o
 
 def run_log_and_counts_report(lines: DataFrame, count_lines: DataFrame, out_path: str,
                               quarantine_dir: str | None = None) -> None:
-    """Write the report from stored counts and log totals; quarantine bad count lines and token-less log lines."""
-    write_lines(log_and_counts_report(lines, count_lines), out_path, "json")
-    if quarantine_dir:
-        write_stored_quarantine(quarantine_dir, count_lines=count_lines)
-        write_lines(short_lines(lines, 1).select(
-            F.concat_ws("\t", F.col("n_tokens").cast("string"), "value").alias("value")), f"{quarantine_dir}/log_lines")
+    """Write the report from stored counts and log totals; quarantine bad count lines and token-less
+    log lines (the log is scanned once either way)."""
+    if not quarantine_dir:
+        write_lines(log_and_counts_report(lines, count_lines), out_path, "json")
+        return
+    combined = totals_with_quarantine(lines)
+    counts = stored.consistent_counts(stored.read_stored_counts(count_lines))
+    write_lines(report_from_counts_and_totals(counts, _totals_part(combined)), out_path, "json")
+    write_stored_quarantine(quarantine_dir, count_lines=count_lines)
+    write_lines(_quarantine_part(combined), f"{quarantine_dir}/log_lines")
 
 
 def run_staged_report_from_log(spark: SparkSession, lines: DataFrame, work_dir: str, out_path: str,
