@@ -25,7 +25,9 @@ def spread_if_undersplit(df: DataFrame) -> DataFrame:
     A log stored as a few units Spark cannot split (one Parquet row group, a
     gzip text file) would be tokenized by one task per unit; spreading it
     round-robin lets every core tokenize.  A large log already has many
-    splits, so this returns it unchanged and adds no shuffle.
+    splits, so this returns it unchanged and adds no shuffle.  Meant for a
+    DataFrame straight from a reader: counting the splits plans the scan
+    only, without running anything.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
