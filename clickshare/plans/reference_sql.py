@@ -370,7 +370,7 @@ WIDE_MODEL_REPORT_LINES = f"SELECT json FROM ({WIDE_MODEL_REPORT})"
 
 # Each app's device-model shares as a map of share texts.
 DEVICE_MODEL_SHARE_MAP = f"""
-SELECT app_id, map_from_entries(list(struct_pack(k := attr, v := share_text))) AS shares
+SELECT app_id, map_from_entries(list(struct_pack(k := attr, v := share_text) ORDER BY attr)) AS shares
 FROM ({DEVICE_MODEL_SHARE_TEXT}) GROUP BY 1"""
 
 # One JSON document of region-code shares per app.
