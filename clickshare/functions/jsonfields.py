@@ -30,10 +30,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_object(doc: str | Column, keys: Sequence[str]) -> Column:
-    """Struct of the top-level ``keys`` of a JSON object document, each a variant (NULL when absent)."""
-    schema = StructType([StructField(k, VariantType(), True) for k in keys])
-    return F.from_json(_col(doc), schema, STRICT_JSON)
+def parse_object(doc: str | Column, keys: Sequence[str],
+                 nested: dict[str, Sequence[str]] | None = None) -> Column:
+    """Struct of the top-level ``keys`` of a JSON object document, each a variant (NULL when absent).
+
+    ``nested`` maps an object-valued key to the keys read inside it, each a
+    variant; a parent that is not an object leaves them NULL without
+    affecting the other fields, and a key repeated inside keeps one value.
+    """
+    fields = [StructField(k, VariantType(), True) for k in keys]
+    fields += [StructField(outer, StructType([StructField(i, VariantType(), True) for i in inners]), True)
+               for outer, inners in (nested or {}).items()]
+    return F.from_json(_col(doc), StructType(fields), STRICT_JSON)
 
 
 def variant_type(leaf: Column) -> Column:
@@ -67,7 +75,7 @@ def field_text(doc: str | Column, key: str) -> Column:
 
 def nested_field_text(doc: str | Column, outer: str, inner: str) -> Column:
     """Lenient: the scalar two levels down (``outer`` then ``inner``), as text."""
-    return scalar_text(nested_variant(parse_object(doc, [outer]).getField(outer), inner))
+    return scalar_text(parse_object(doc, [], {outer: [inner]}).getField(outer).getField(inner))
 
 
 def top_level_key_count(doc: str | Column, key: str) -> Column:

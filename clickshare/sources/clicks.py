@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickshare.functions.jsonfields import (
-    nested_variant,
     parse_object,
     scalar_text,
     strict_field_text,
 )
 
-EXT_KEYS = ["ch", "ab", "geo", "sdk.ver"]
+EXT_KEYS = ["ch", "ab", "sdk.ver"]
+EXT_NESTED = {"geo": ["city", "prov"]}
 
 
 def first_deliveries(clicks: DataFrame, key: str = "click_id", order: str = "received_ts") -> DataFrame:
@@ -33,13 +33,13 @@ def first_deliveries(clicks: DataFrame, key: str = "click_id", order: str = "rec
 
 def ext_fields(clicks: DataFrame, ext: str = "ext") -> DataFrame:
     """Add ``ch``, ``ab``, ``city``, ``prov`` and ``sdk_ver`` read leniently from the JSON extension."""
-    parsed = clicks.withColumn("_ext", parse_object(ext, EXT_KEYS))
+    parsed = clicks.withColumn("_ext", parse_object(ext, EXT_KEYS, EXT_NESTED))
     geo = F.col("_ext").getField("geo")
     return (parsed
             .withColumn("ch", scalar_text(F.col("_ext").getField("ch")))
             .withColumn("ab", scalar_text(F.col("_ext").getField("ab")))
-            .withColumn("city", scalar_text(nested_variant(geo, "city")))
-            .withColumn("prov", scalar_text(nested_variant(geo, "prov")))
+            .withColumn("city", scalar_text(geo.getField("city")))
+            .withColumn("prov", scalar_text(geo.getField("prov")))
             .withColumn("sdk_ver", scalar_text(F.col("_ext").getField("sdk.ver")))
             .drop("_ext"))
 

@@ -45,6 +45,8 @@ def test_dotted_key_is_literal(spark):
 def test_repeated_key_gives_one_of_its_values(spark):
     df = spark.createDataFrame([('{"ch":"feed","ch":"push"}',)], "ext string")
     assert df.select(field_text("ext", "ch")).first()[0] in ("feed", "push")
+    nested = spark.createDataFrame([('{"geo":{"city":"c1","city":"c2"},"ch":"x"}',)], "ext string")
+    assert nested.select(nested_field_text("ext", "geo", "city")).first()[0] in ("c1", "c2")
 
 
 def test_strict_channel(spark):
