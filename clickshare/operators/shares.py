@@ -98,8 +98,10 @@ def report_from_counts(counts: DataFrame, key: str = "app_id", attr: str = "attr
     """``(app_id, json)``: one JSON share document per key, total = sum of its counts.
 
     ``counts`` holds one row per (key, attr).  The key's rows are grouped once
-    (the partial aggregation runs before the exchange); the total is computed
-    in its own projection and the shares from it.
+    (partial aggregation runs before the exchange) and the same aggregation
+    sums the total, so the shares need no join.  The document of one key
+    holds all its attributes, so use the long table for attributes with
+    unbounded values per key.
     """
     entry = F.struct(F.col(attr).cast("string").alias("attr"), F.col(clicks).alias("clicks"))
     grouped = counts.groupBy(key).agg(F.collect_list(entry).alias("entries"),
