@@ -88,3 +88,55 @@ def test_hourly_watermark_drops_rows_later_than_the_allowance(spark):
         streams.start_hourly_clicks(stream, f"{work}/table", f"{work}/ckpt").awaitTermination()
     got = sorted((str(r.hour), r.clicks) for r in spark.read.parquet(f"{work}/table").collect())
     assert got == [("2026-03-01 10:00:00", 2), ("2026-03-01 12:00:00", 1), ("2026-03-01 13:00:00", 1)]
+
+
+def _drop_last_commit(checkpoint):
+    folder = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(folder) if name.isdigit())
+    # the commit record and its local checksum file, as if the write never happened
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(folder, name)):
+            os.remove(os.path.join(folder, name))
+    return last
+
+
+def test_replayed_batches_are_written_once(spark, small_tables):
+    log = spark.read.parquet(f"{small_tables}/click_log.parquet")
+    lines = [r.value for r in log.collect()]
+    work = tempfile.mkdtemp(prefix="replay-test-")
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    half = len(lines) // 2
+    _write_text(os.path.join(incoming, "part-1.txt"), lines[:half])
+    _write_text(os.path.join(incoming, "part-2.txt"), lines[half:])
+
+    def run():
+        stream = streams.read_line_stream(spark, incoming, max_files_per_trigger=1)
+        streams.start_attribute_counts(stream, f"{work}/counts", f"{work}/ckpt").awaitTermination()
+
+    run()
+    # pretend the process died after writing the last batch but before recording it as done
+    replayed = _drop_last_commit(f"{work}/ckpt")
+    run()
+    assert os.path.exists(os.path.join(work, "ckpt", "commits", str(replayed)))
+    current = streams.current_counts(spark, f"{work}/counts", ["app_id", "attr"], "clicks")
+    assert bag(current.collect()) == bag(logshare.attribute_counts(spark.read.text(incoming)).collect())
+
+
+def test_replayed_dedup_batch_emits_nothing_twice(spark):
+    work = tempfile.mkdtemp(prefix="dedup-replay-")
+    schema = "click_id long, received_ts timestamp_ntz, app_id string"
+    incoming, table, ckpt = f"{work}/incoming", f"{work}/table", f"{work}/ckpt"
+    for rows in ([(1, "2026-03-01 00:00:01", "a"), (2, "2026-03-01 00:00:02", "b")],
+                 [(2, "2026-03-01 02:00:00", "b"), (3, "2026-03-01 02:00:01", "c")]):
+        df = spark.createDataFrame(rows, "click_id long, received_ts string, app_id string").select(
+            "click_id", F.col("received_ts").cast("timestamp_ntz").alias("received_ts"), "app_id")
+        df.coalesce(1).write.mode("append").parquet(incoming)
+    stream = streams.read_table_stream(spark, incoming, schema, max_files_per_trigger=1)
+    streams.start_first_deliveries(stream, table, ckpt).awaitTermination()
+    # the last batch is run again after a simulated crash before its commit was recorded
+    _drop_last_commit(ckpt)
+    stream = streams.read_table_stream(spark, incoming, schema, max_files_per_trigger=1)
+    streams.start_first_deliveries(stream, table, ckpt).awaitTermination()
+    got = sorted((r.click_id, str(r.received_ts)) for r in streams.read_appended(spark, table).collect())
+    assert got == [(1, "2026-03-01 00:00:01"), (2, "2026-03-01 00:00:02"), (3, "2026-03-01 02:00:01")]
