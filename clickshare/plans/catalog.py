@@ -466,6 +466,8 @@ def streaming_share_report(spark: SparkSession, folder: str) -> DataFrame:
     lines = streams.read_line_stream(spark, folder, glob="click_log.parquet", fmt="parquet")
     _run_to_end(streams.start_share_report(lines, f"{work}/table", f"{work}/checkpoint",
                                            KEY_INDEX, MODEL_INDEX))
+    _run_to_end(streams.start_line_quarantine(lines, f"{work}/quarantine", f"{work}/checkpoint-quarantine",
+                                              MODEL_INDEX + 1))
     return streams.latest_snapshot(spark, f"{work}/table")
 
 
