@@ -139,6 +139,11 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame, threshold: floa
     return judge(documents, ngram_log_ratio(documents, trusted_ids(labels)), threshold)
 
 
+def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass the rules; columns stay."""
+    return apply_quality_rules(documents, labels).where("quality_rules.kept").drop("quality_rules")
+
+
 def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document with its counts, its score and whether it is kept."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

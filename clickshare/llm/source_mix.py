@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clickshare.session import work_root
 
 BLOCK_WORDS = 16
-SHARD_DOCUMENTS = 20_000
+SHARD_DOCUMENTS = 2_000
 MAX_REPEATS = 3
 SEED = 1
 WORD = r"[^\x20\x09-\x0D]+"
