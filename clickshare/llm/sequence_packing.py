@@ -32,7 +32,7 @@ RANGE_BYTES = 8 << 20
 DIMENSIONS, BITS = 3, 5
 CELLS = 1 << (DIMENSIONS * BITS)
 FINE_BITS = 10
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 21
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"): ord("Z") + 1] += 32
@@ -61,13 +61,13 @@ class WordTokenizer:
         self.ids = np.zeros(0, dtype=np.uint16)
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Remember the ids of new pieces, given with their ascending hashes."""
         found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(words))
-        hashes = np.concatenate([self.hashes, hashes])
-        starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        order = np.argsort(hashes)
-        self.hashes, self.starts = hashes[order], starts[order]
-        self.lengths = np.concatenate([self.lengths, lengths])[order]
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths = np.insert(self.lengths, at, lengths)
         self.ids = np.concatenate([self.ids, np.array(found.ids, dtype=np.uint16)])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,11 +84,11 @@ class WordTokenizer:
         unique, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.hashes) + len(unique) > KNOWN_WORDS:
             self.forget()
-        new = first[~np.isin(unique, self.hashes)]
-        if len(new):
-            raw = data.tobytes()
+        known = np.append(self.hashes, np.uint64(0))[np.searchsorted(self.hashes, unique)] == unique
+        if not known.all():
+            new, raw = first[~known], data.tobytes()
             words = [raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())]
-            self.learn(hashes[new], words)
+            self.learn(unique[~known], words)
         at = np.searchsorted(self.hashes, unique)
         begin, length = self.starts[at][inverse], self.lengths[at][inverse]
         total = np.concatenate([[0], np.cumsum(length)])
