@@ -8,7 +8,7 @@ occurs twice can repeat; in most texts those are few.  Their text is then dealt
 out by anchor, and the caller compares what meets there.
 
 Anchors that occur very often would gather too much text in one place.  Their
-windows are dealt out by all their items instead, and only aggregates meet.
+windows are dealt out by all their items instead, and only counts and minima meet.
 """
 
 from __future__ import annotations
@@ -70,15 +70,19 @@ def identified(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
 
 
-def repeated_runs(rows: DataFrame, split: Splitter, length: int, context: int) -> DataFrame:
-    """The text of all runs whose anchor occurs twice or more.
+def repeated_runs(rows: DataFrame, split: Splitter, length: int, context: int) -> tuple[DataFrame, DataFrame]:
+    """All windows whose anchor occurs twice or more, with what is needed to compare them.
 
-    ``rows`` comes from :func:`identified`.  Returns ``key``, ``row``, ``doc_id``,
-    ``first`` (the item at which the run's first window starts), ``anchor`` (items
-    from there to the anchor) and ``passage`` (the text of all its windows).  For
-    anchors in more than ``GROUP_RUNS`` runs there is a row per window instead:
-    ``key`` is then the hash of the whole window and ``passage`` is NULL.
+    ``rows`` comes from :func:`identified`.  The first result has a row per run of
+    windows: ``key``, ``row``, ``doc_id``, ``first`` (the item at which the run's
+    first window starts), ``anchor`` (items from there to the anchor) and
+    ``passage`` (the text of all its windows).
+
+    The second has the windows of anchors in more than ``GROUP_RUNS`` runs, one per
+    row: ``key`` is the hash of the whole window.  It leaves out windows of which
+    the greater part occurs only once.
     """
+    stride = max(1, length // 25)
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,53 +91,66 @@ def repeated_runs(rows: DataFrame, split: Splitter, length: int, context: int) -
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(runs.key), batch.column("row").take(pa.array(runs.row + first))], names=["key", "row"])
 
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_blocks(batch.column("text")):
+                items = split(data, offsets)
+                runs = _listed(anchored_runs(items, length, context), batch.column("keys").slice(first, len(offsets) - 1))
+                raw, ends = data.tobytes(), items.ends[runs.last + length - 1]
+                passages = [raw[a:b] for a, b in zip(items.starts[runs.first].tolist(), ends.tolist())]
+                yield _located(batch, runs.row + first, runs.key, runs.first - items.rows[runs.row],
+                               anchor=pa.array(runs.anchor - runs.first, pa.int32()),
+                               passage=pa.array(passages, pa.binary()))
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Groups of up to ``stride`` windows; the key is the hash of what such windows have in common."""
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column("text")):
                 items = split(data, offsets)
-                runs = anchored_runs(items, length, context)
-                n_rows = len(offsets) - 1
-                few, many = (_is_listed(runs, batch.column(c).slice(first, n_rows)) for c in ("few", "many"))
-                local = runs.first - items.rows[runs.row]
-                raw = data.tobytes()
-                ends = items.ends[runs.last[few] + length - 1]
-                passages = [raw[a:b] for a, b in zip(items.starts[runs.first[few]].tolist(), ends.tolist())]
-                yield _run_batch(batch, runs.row[few] + first, runs.key[few], local[few],
-                                 (runs.anchor - runs.first)[few], pa.array(passages, pa.binary()))
-                count = (runs.last - runs.first + 1)[many]
-                run = np.repeat(np.flatnonzero(many), count)
-                step = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-                begin = runs.first[run] + step
-                whole = span_hash(prefix_hash(items.values), begin, begin + length).view(np.int64)
-                yield _run_batch(batch, runs.row[run] + first, whole, local[run] + step, np.zeros(len(run), np.int64),
-                                 pa.nulls(len(run), pa.binary()))
+                runs = _listed(anchored_runs(items, length, context), batch.column("keys").slice(first, len(offsets) - 1))
+                count = runs.last - runs.first + 1
+                run = np.repeat(np.arange(len(count)), count)
+                begin = runs.first[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+                sums = prefix_hash(items.values)
+                whole = span_hash(sums, begin, begin + length).view(np.int64)
+                group = (runs.anchor[run] - begin) // stride
+                head = np.flatnonzero(np.diff(group, prepend=-1) | np.diff(run, prepend=-1))
+                near = runs.anchor[run[head]] - group[head] * stride  # start of the group's last possible window
+                common = span_hash(sums, near, near - stride + 1 + length).view(np.int64)
+                listed = pa.ListArray.from_arrays(pa.array(np.append(head, len(run)), pa.int32()), pa.array(whole))
+                yield _located(batch, runs.row[run[head]] + first, common, begin[head] - items.rows[runs.row[run[head]]],
+                               hashes=listed)
 
     doc_id = rows.schema["doc_id"].dataType.simpleString()
     keys = rows.select("row", "text").mapInArrow(list_keys, "key long, row long")
     common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    wanted = (keys.join(common, "key").groupBy("row").agg(
+    wanted = keys.join(common, "key").groupBy("row").agg(
         F.collect_set(F.when(F.col("n") <= GROUP_RUNS, F.col("key"))).alias("few"),
-        F.collect_set(F.when(F.col("n") > GROUP_RUNS, F.col("key"))).alias("many")))
-    return rows.join(wanted, "row").mapInArrow(
-        cut_out, f"key long, row long, doc_id {doc_id}, first int, anchor int, passage binary")
-
-
-def _is_listed(runs: Runs, lists: pa.Array) -> np.ndarray:
-    """Whether each run's key is in the list of its row."""
+        F.collect_set(F.when(F.col("n") > GROUP_RUNS, F.col("key"))).alias("many"))
+    few, many = (rows.join(wanted.where(F.size(c) > 0).select("row", F.col(c).alias("keys")), "row") for c in ("few", "many"))
+    passages = few.mapInArrow(cut_passages, f"key long, row long, doc_id {doc_id}, first int, anchor int, passage binary")
+    groups = many.mapInArrow(hash_windows, f"key long, row long, doc_id {doc_id}, first int, hashes array<long>")
+    likely = groups.join(groups.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key")
+    windows = likely.select("row", "doc_id", "first", F.posexplode("hashes").alias("step", "key")).select(
+        "key", "row", "doc_id", (F.col("first") + F.col("step")).alias("first"))
+    return passages, windows
+
+
+def _listed(runs: Runs, lists: pa.Array) -> Runs:
+    """The runs whose key is in the list of their row."""
     sizes = np.diff(lists.offsets.to_numpy())
-    listed = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    listed = lists.flatten().to_numpy(zero_copy_only=False)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     both = np.concatenate([listed, runs.key]) * np.int64(31) + np.concatenate([owner, runs.row])
-    return np.isin(both[len(listed):], both[: len(listed)])
+    chosen = np.isin(both[len(listed):], both[: len(listed)])
+    return Runs(*[values[chosen] for values in runs])
 
 
-def _run_batch(batch: pa.RecordBatch, rows: np.ndarray, key: np.ndarray, first: np.ndarray, anchor: np.ndarray,
-               passages: pa.Array) -> pa.RecordBatch:
+def _located(batch: pa.RecordBatch, rows: np.ndarray, key: np.ndarray, first: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
     take = pa.array(rows)
     return pa.RecordBatch.from_arrays(
-        [pa.array(key), batch.column("row").take(take), batch.column("doc_id").take(take),
-         pa.array(first, pa.int32()), pa.array(anchor, pa.int32()), passages],
-        names=["key", "row", "doc_id", "first", "anchor", "passage"])
+        [pa.array(key), batch.column("row").take(take), batch.column("doc_id").take(take), pa.array(first, pa.int32()),
+         *more.values()], names=["key", "row", "doc_id", "first", *more])
 
 
 def compare_by_anchor(runs: DataFrame, compare: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
@@ -167,7 +184,7 @@ def compare_by_anchor(runs: DataFrame, compare: Callable[[pa.Table], tuple[np.nd
         if held:
             yield work(pa.Table.from_batches(held).combine_chunks())
 
-    return (runs.where("passage IS NOT NULL").repartition("key").sortWithinPartitions("key", "doc_id", "first")
+    return (runs.repartition("key").sortWithinPartitions("key", "doc_id", "first")
             .mapInArrow(gather, "row long, start int, end int"))
 
 
@@ -187,11 +204,6 @@ def span_marks(starts: pa.Array, ends: pa.Array, rows: np.ndarray) -> np.ndarray
     return np.cumsum(steps)[: rows[-1]] > 0
 
 
-def windows(runs: DataFrame) -> DataFrame:
-    """The rows of :func:`repeated_runs` that stand for single windows."""
-    return runs.where("passage IS NULL").drop("passage", "anchor")
-
-
 def window_span(length: int) -> list[Column]:
     """Columns of the span of a single window."""
     return [F.col("row"), F.col("first").alias("start"), (F.col("first") + length).alias("end")]
