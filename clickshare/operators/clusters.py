@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import sys
 
 from pyspark.ml.clustering import KMeans
@@ -11,12 +10,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickshare.session import work_root
+
 # Ship this module's code with the UDF so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Profiles live in a fixed space of 2^14 hashed attribute dimensions (the
-# hashing trick), so no vocabulary of attribute values is ever gathered.
-PROFILE_DIMENSIONS = 1 << 14
+# Profiles live in a fixed space of hashed attribute dimensions (the hashing
+# trick), so no vocabulary of attribute values is ever gathered.
+PROFILE_DIMENSIONS = 1 << 18
 
 
 @F.udf(VectorUDT())
@@ -25,16 +26,16 @@ def _profile_vector(indices, values):
     return SparseVector(PROFILE_DIMENSIONS, [int(i) for i, _ in pairs], [float(v) for _, v in pairs])
 
 
-def share_profile_clusters(shares: DataFrame, k: int | None = None, seed: int = 7,
+def share_profile_clusters(shares: DataFrame, k: int = 8, seed: int = 7,
                            key: str = "app_id", attr: str = "attr", share: str = "share") -> DataFrame:
     """``(app_id, cluster, n_attrs, top_attr, top_share)``: k-means over share profiles.
 
     Each key becomes a sparse vector of its attribute shares, the attribute
-    hashed to one of 2^14 dimensions (colliding attributes add up), so keys
-    with alike audiences land near each other whatever their size.  ``k``
-    defaults to about sqrt(keys / 2), between 2 and 20.  Training is Spark
-    ML's distributed k-means; the vector of one key holds only that key's
-    attributes.
+    hashed to a dimension, and vectors are compared by the cosine of their
+    angle, so keys with alike audiences land near each other whatever their
+    size.  There are at most ``k`` clusters.  Training is Spark ML's distributed
+    k-means over profiles that are computed once; the vector of one key holds
+    only that key's attributes.
     """
     hashed = (shares.select(key, attr, share,
                             F.pmod(F.xxhash64(attr), F.lit(PROFILE_DIMENSIONS)).cast("int").alias("_dim")))
@@ -44,9 +45,8 @@ def share_profile_clusters(shares: DataFrame, k: int | None = None, seed: int =
     per_key = dims.groupBy(key).agg(F.collect_list("_dim").alias("_i"), F.collect_list("_w").alias("_v"))
     vectors = (per_key.withColumn("features", _profile_vector("_i", "_v")).drop("_i", "_v")
                .join(summary, on=key, how="inner"))
-    if k is None:
-        n_keys = vectors.count()
-        k = max(2, min(20, round(math.sqrt(max(n_keys, 1) / 2))))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    work_root(shares.sparkSession)
+    vectors = vectors.checkpoint()
+    model = KMeans(k=k, seed=seed, distanceMeasure="cosine", featuresCol="features", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select(key, F.col("cluster").cast("int").alias("cluster"), "n_attrs",
                                            "top_attr", "top_share")

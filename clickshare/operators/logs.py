@@ -98,7 +98,9 @@ def select_fields(df: DataFrame, key_index: int = 0, attr_index: int | None = No
     if on_error == "drop":
         return rows_where(tok, long_enough, cols)
     failure = F.raise_error(F.concat(F.lit(f"log line has fewer than {need} tokens: "), F.col(value)))
-    return tok.select(F.when(long_enough, cols[0]).otherwise(failure).alias(key), *cols[1:])
+    # the number of rows depends on the check, so it runs even if no column is used
+    checked = F.when(long_enough, F.array(F.struct(*cols))).otherwise(failure)
+    return tok.select(F.inline(checked))
 
 
 def short_lines(df: DataFrame, min_tokens: int, value: str = "value") -> DataFrame:

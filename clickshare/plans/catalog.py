@@ -9,6 +9,8 @@ fresh folder below ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from clickshare.operators.upsert import counts_vs_totals
 from clickshare.plans import jobs, logshare, quality, widelog
 from clickshare.session import new_work_dir
 from clickshare.sources import clicks, narrow, reports, stored, wide
-from clickshare.sources.text import read_lines, read_table, spread_if_undersplit, write_lines, write_tsv
+from clickshare.sources.text import read_lines, read_report, read_table, write_lines, write_tsv
 from clickshare.streaming import jobs as streams
 
 KEY_INDEX = 0
@@ -40,7 +42,14 @@ OS_VERSION_INDEX = 4
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_if_undersplit(read_table(spark, folder, "click_log"))
+    return read_table(spark, folder, "click_log")
+
+
+def _stored_report(spark: SparkSession, purpose: str, run: Callable[[str, str], None]) -> DataFrame:
+    """Let ``run(report path, quarantine path)`` write a report, and return it as stored."""
+    out = new_work_dir(spark, purpose)
+    run(f"{out}/report", f"{out}/quarantine")
+    return read_report(spark, f"{out}/report")
 
 
 # --- the log as tokens ------------------------------------------------------
@@ -94,12 +103,14 @@ def collect_share_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def direct_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON share document per app, by device model, from the log alone."""
-    return logshare.direct_report(_log(spark, folder), KEY_INDEX, MODEL_INDEX)
+    return _stored_report(spark, "direct-report", lambda report, bad: jobs.run_direct_report(
+        _log(spark, folder), report, jobs.LogParams(KEY_INDEX, MODEL_INDEX), bad))
 
 
 def os_version_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON share document per app, by OS version (dotted keys stay literal)."""
-    return logshare.direct_report(_log(spark, folder), KEY_INDEX, OS_VERSION_INDEX)
+    return _stored_report(spark, "os-report", lambda report, bad: jobs.run_direct_report(
+        _log(spark, folder), report, jobs.LogParams(KEY_INDEX, OS_VERSION_INDEX), bad))
 
 
 # --- other tables as share reports -------------------------------------------
@@ -149,7 +160,11 @@ def counts_totals_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def staged_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON report from stored counts and stored totals alone."""
-    return report_from_counts_and_totals(*_staged_inputs(spark, folder))
+    def run(report: str, bad: str) -> None:
+        jobs.write_stored_quarantine(bad, _count_lines(spark, folder), _total_lines(spark, folder))
+        write_lines(report_from_counts_and_totals(*_staged_inputs(spark, folder)), report, "json")
+
+    return _stored_report(spark, "staged-report", run)
 
 
 def staged_share_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +179,8 @@ def log_counts_join_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_and_counts_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON report from stored counts and totals counted from the log."""
-    return jobs.log_and_counts_report(_log(spark, folder), _count_lines(spark, folder))
+    return _stored_report(spark, "log-and-counts", lambda report, bad: jobs.run_log_and_counts_report(
+        _log(spark, folder), _count_lines(spark, folder), report, bad))
 
 
 def union_log_and_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +206,7 @@ def attribute_click_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def app_click_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the totals job into a fresh folder and return the stored totals read back."""
     out = new_work_dir(spark, "app-totals")
-    jobs.run_app_totals(_log(spark, folder), f"{out}/totals")
+    jobs.run_app_totals(_log(spark, folder), f"{out}/totals", quarantine_path=f"{out}/quarantine")
     return stored.read_stored_totals(read_lines(spark, f"{out}/totals"))
 
 
@@ -205,15 +221,15 @@ def counts_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The direct report written as JSON lines and read back."""
     out = new_work_dir(spark, "report-roundtrip")
-    write_lines(direct_share_report(spark, folder), out, "json")
+    write_lines(logshare.direct_report(_log(spark, folder), KEY_INDEX, MODEL_INDEX), out, "json")
     return read_lines(spark, out).select(F.col("value").alias("json"))
 
 
 def overwrite_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """A report folder written twice; only the second report remains."""
     out = new_work_dir(spark, "overwrite")
-    write_lines(direct_share_report(spark, folder), out, "json")
-    write_lines(wide_log_share_report(spark, folder), out, "json")
+    write_lines(logshare.direct_report(_log(spark, folder), KEY_INDEX, MODEL_INDEX), out, "json")
+    write_lines(logshare.direct_report(_wide(spark, folder), 1, 11), out, "json")
     return read_lines(spark, out).select(F.col("value").alias("json"))
 
 
@@ -221,7 +237,7 @@ def staged_share_report_from_log(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and totals stored from the log, then the report from the stored files."""
     work = new_work_dir(spark, "staged")
     return jobs.run_staged_report_from_log(spark, _log(spark, folder), work, f"{work}/report",
-                                           jobs.LogParams(KEY_INDEX, MODEL_INDEX))
+                                           jobs.LogParams(KEY_INDEX, MODEL_INDEX), f"{work}/quarantine")
 
 
 def _merged_state(spark: SparkSession, folder: str) -> str:
@@ -248,7 +264,8 @@ def merge_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report refreshed from the merged counts and totals."""
     state = _merged_state(spark, folder)
-    return jobs.staged_report(spark, f"{state}/counts", f"{state}/totals")
+    write_lines(jobs.staged_report(spark, f"{state}/counts", f"{state}/totals"), f"{state}/report", "json")
+    return read_report(spark, f"{state}/report")
 
 
 # --- more share tables over the log ------------------------------------------------
@@ -284,7 +301,7 @@ def sort_totals_by_app(spark: SparkSession, folder: str) -> DataFrame:
 # --- the wide log -------------------------------------------------------------
 
 def _wide(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_if_undersplit(read_table(spark, folder, "wide_log"))
+    return read_table(spark, folder, "wide_log")
 
 
 def parse_wide_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,7 +311,8 @@ def parse_wide_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_log_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per app (token 1), the share of lines by device model (token 11), as JSON."""
-    return logshare.direct_report(_wide(spark, folder), 1, 11)
+    return _stored_report(spark, "wide-report", lambda report, bad: jobs.run_direct_report(
+        _wide(spark, folder), report, jobs.LogParams(1, 11), bad))
 
 
 def daily_os_share_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,12 +343,14 @@ def dedup_clicks_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, device-model shares over every row of the typed click table, as JSON."""
-    return share_report(_clicks(spark, folder), "app_id", "device_model")
+    return _stored_report(spark, "table-report", lambda report, bad: jobs.run_table_report(
+        _clicks(spark, folder), report, quarantine_path=bad))
 
 
 def deduplicated_table_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, device-model shares over first deliveries only, as JSON."""
-    return share_report(dedup_clicks_by_id(spark, folder), "app_id", "device_model")
+    return _stored_report(spark, "deduplicated-report", lambda report, bad: jobs.run_table_report(
+        _clicks(spark, folder), report, quarantine_path=bad, dedup_key="click_id", dedup_order="received_ts"))
 
 
 def hourly_app_clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,6 +465,11 @@ def conversation_role_share(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streaming -------------------------------------------------------------------------
 
+def _arriving(folder: str, table: str) -> str:
+    """A pattern for exactly one table, which may be a file or a folder of part files."""
+    return f"{folder}/{table}.parque[t]"
+
+
 def _run_to_end(query) -> None:
     query.awaitTermination()
 
@@ -452,7 +477,7 @@ def _run_to_end(query) -> None:
 def streaming_attribute_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Device-model counts kept current by a stream over the log, read from its newest snapshot."""
     work = new_work_dir(spark, "stream-counts")
-    lines = streams.read_line_stream(spark, folder, glob="click_log.parquet", fmt="parquet")
+    lines = streams.read_line_stream(spark, _arriving(folder, "click_log"), fmt="parquet")
     _run_to_end(streams.start_attribute_counts(lines, f"{work}/table", f"{work}/checkpoint",
                                                KEY_INDEX, MODEL_INDEX))
     _run_to_end(streams.start_line_quarantine(lines, f"{work}/quarantine", f"{work}/checkpoint-quarantine",
@@ -463,7 +488,7 @@ def streaming_attribute_counts(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON share report kept current by a stream over the log, from its newest snapshot."""
     work = new_work_dir(spark, "stream-report")
-    lines = streams.read_line_stream(spark, folder, glob="click_log.parquet", fmt="parquet")
+    lines = streams.read_line_stream(spark, _arriving(folder, "click_log"), fmt="parquet")
     _run_to_end(streams.start_share_report(lines, f"{work}/table", f"{work}/checkpoint",
                                            KEY_INDEX, MODEL_INDEX))
     _run_to_end(streams.start_line_quarantine(lines, f"{work}/quarantine", f"{work}/checkpoint-quarantine",
@@ -475,7 +500,7 @@ def streaming_dedup_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """First deliveries appended by a stream over the typed click table."""
     work = new_work_dir(spark, "stream-dedup")
     schema = _clicks(spark, folder).schema
-    rows = streams.read_table_stream(spark, folder, schema, glob="app_clicks.parquet")
+    rows = streams.read_table_stream(spark, _arriving(folder, "app_clicks"), schema)
     _run_to_end(streams.start_first_deliveries(rows, f"{work}/table", f"{work}/checkpoint"))
     return streams.read_appended(spark, f"{work}/table")
 
@@ -484,7 +509,7 @@ def streaming_hourly_clicks_watermark(spark: SparkSession, folder: str) -> DataF
     """Closed event-time hours per app from a stream over the typed click table."""
     work = new_work_dir(spark, "stream-hourly")
     schema = _clicks(spark, folder).schema
-    rows = streams.read_table_stream(spark, folder, schema, glob="app_clicks.parquet")
+    rows = streams.read_table_stream(spark, _arriving(folder, "app_clicks"), schema)
     _run_to_end(streams.start_hourly_clicks(rows, f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table")
 
@@ -493,7 +518,7 @@ def streaming_events_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running events per user and type from a stream over the events table."""
     work = new_work_dir(spark, "stream-events")
     schema = read_table(spark, folder, "events").schema
-    rows = streams.read_table_stream(spark, folder, schema, glob="events.parquet")
+    rows = streams.read_table_stream(spark, _arriving(folder, "events"), schema)
     _run_to_end(streams.start_event_type_counts(rows, f"{work}/table", f"{work}/checkpoint"))
     return streams.current_counts(spark, f"{work}/table", ["user_id", "event_type"], "events")
 

@@ -25,6 +25,10 @@ from clickshare.sources.clicks import first_deliveries
 from clickshare.sources.text import path_complete, read_lines, read_report, write_lines, write_tsv
 
 
+#: Copies of one quarantined line that are held at a time.
+COPIES = 10_000
+
+
 @dataclass(frozen=True)
 class LogParams:
     """Positional parameters of a log job, checked on construction."""
@@ -65,10 +69,12 @@ def _good_part(combined: DataFrame) -> DataFrame:
 
 
 def _quarantine_part(combined: DataFrame) -> DataFrame:
-    repeated = combined.filter(F.col("bad_tokens").isNotNull()).select(
-        F.explode(F.array_repeat(F.concat_ws("\t", F.col("bad_tokens").cast("string"), F.col("bad_line")),
-                                 F.col("clicks").cast("int"))).alias("value"))
-    return repeated
+    """Every copy of every short line; copies are made a bounded number at a time."""
+    line = F.concat_ws("\t", F.col("bad_tokens").cast("string"), F.col("bad_line"))
+    parts = combined.filter(F.col("bad_tokens").isNotNull()).select(
+        line.alias("value"), "clicks", F.explode(F.sequence(F.lit(0), F.col("clicks") - 1, F.lit(COPIES))).alias("done"))
+    copies = F.least(F.col("clicks") - F.col("done"), F.lit(COPIES)).cast("int")
+    return parts.select(F.explode(F.array_repeat("value", copies)).alias("value"))
 
 
 def run_attribute_counts(lines: DataFrame, out_path: str, params: LogParams = LogParams(),
@@ -83,8 +89,9 @@ def run_attribute_counts(lines: DataFrame, out_path: str, params: LogParams = Lo
         write_tsv(counts, out_path, ["app_id", "attr", "clicks"])
         return
     combined = counts_with_quarantine(lines, params)
-    write_tsv(_good_part(combined), out_path, ["app_id", "attr", "clicks"])
+    # counts come last: once they are marked complete, a rerun does not come back to the quarantine
     write_lines(_quarantine_part(combined), quarantine_path)
+    write_tsv(_good_part(combined), out_path, ["app_id", "attr", "clicks"])
 
 
 def totals_with_quarantine(lines: DataFrame, key_index: int = 0, min_tokens: int | None = None,
@@ -192,10 +199,12 @@ def run_staged_report_from_log(spark: SparkSession, lines: DataFrame, work_dir:
     summed from the stored counts (the good lines of an app are exactly the
     lines its counts add up).  A stage whose output carries the completion
     marker is not run again, so a rerun after a stop resumes with stage two;
-    an unfinished stage-one output is never read, it is rewritten.  Returns
-    the report as written.
+    an unfinished stage-one output is never read, it is rewritten.  Other
+    indexes have stage-one outputs of their own; another log needs another
+    ``work_dir``.  Returns the report as written.
     """
-    counts_path, totals_path = f"{work_dir}/counts", f"{work_dir}/totals"
+    stage = f"{work_dir}/key={params.key_index},attr={params.attr_index}"
+    counts_path, totals_path = f"{stage}/counts", f"{stage}/totals"
     totals_done = path_complete(spark, totals_path)
     if not path_complete(spark, counts_path):
         run_attribute_counts(lines, counts_path, params, quarantine_path)

@@ -19,22 +19,6 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths)
 
 
-def spread_if_undersplit(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the session has cores.
-
-    A log stored as a few units Spark cannot split (one Parquet row group, a
-    gzip text file) would be tokenized by one task per unit; spreading it
-    round-robin lets every core tokenize.  A large log already has many
-    splits, so this returns it unchanged and adds no shuffle.  Meant for a
-    DataFrame straight from a reader: counting the splits plans the scan
-    only, without running anything.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

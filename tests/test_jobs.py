@@ -38,11 +38,14 @@ def test_staged_report_from_log_resumes_and_equals_the_direct_report(spark):
     # a rerun finds stage one complete and builds the same report from the stored files
     other_log = lines_df(spark, ["1 2 3 4"])
     assert bag(jobs.run_staged_report_from_log(spark, other_log, work, f"{work}/report").collect()) == first
+    # other parameters do not find the outputs of these
+    by_os = jobs.run_staged_report_from_log(spark, log, work, f"{work}/os", jobs.LogParams(0, 2))
+    assert bag(by_os.collect()) == bag(logshare.direct_report(log, 0, 2).collect())
     # unfinished totals are summed again from the finished counts
-    os.remove(f"{work}/totals/_SUCCESS")
+    os.remove(f"{work}/key=0,attr=3/totals/_SUCCESS")
     assert bag(jobs.run_staged_report_from_log(spark, other_log, work, f"{work}/report").collect()) == first
     # unfinished counts are never read: stage one runs again, totals included
-    os.remove(f"{work}/counts/_SUCCESS")
+    os.remove(f"{work}/key=0,attr=3/counts/_SUCCESS")
     rebuilt = bag(jobs.run_staged_report_from_log(spark, other_log, work, f"{work}/report").collect())
     assert rebuilt == bag(logshare.direct_report(other_log).collect())
 

@@ -1,6 +1,8 @@
 """Plan shape: one scan of the log, no Python in the log pipelines, pushdown on typed tables."""
 
+from clickshare.operators.shares import share_report
 from clickshare.plans import catalog, logshare
+from clickshare.sources.text import read_table
 
 
 def _plan(df):
@@ -8,8 +10,9 @@ def _plan(df):
 
 
 def test_direct_report_scans_the_log_once_without_python(spark, small_tables):
-    plan = _plan(catalog.direct_share_report(spark, small_tables))
+    plan = _plan(logshare.direct_report(read_table(spark, small_tables, "click_log")))
     assert plan.count("FileScan") == 1
+    assert "RoundRobin" not in plan  # raw lines are never shuffled, however few splits they come in
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
@@ -21,7 +24,7 @@ def test_share_table_scans_once(spark, small_tables):
 
 
 def test_typed_table_filters_reach_the_scan(spark, small_tables):
-    plan = _plan(catalog.table_share_report(spark, small_tables))
+    plan = _plan(share_report(read_table(spark, small_tables, "app_clicks"), "app_id", "device_model"))
     assert "PushedFilters: [IsNotNull(app_id), IsNotNull(device_model)]" in plan
     assert "ReadSchema: struct<app_id:string,device_model:string>" in plan
 
@@ -49,13 +52,3 @@ def test_skewed_log_gives_exact_shares(spark):
               logshare.share_long(hot.unionByName(cold)).collect()}
     assert shares[("4410", "M0")] == (10000, 30000)
     assert sum(c for (a, _), (c, _) in shares.items() if a != "4410") == 60000
-
-
-def test_only_undersplit_inputs_are_spread(spark):
-    from clickshare.sources.text import spread_if_undersplit
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    assert spread_if_undersplit(one).rdd.getNumPartitions() == cores
-    many = spark.range(1000).repartition(cores * 2)
-    assert spread_if_undersplit(many) is many

@@ -68,3 +68,13 @@ def test_marker_filter_splits_input_exactly(spark):
     no = [r.value for r in lines_containing(df, ";", negate=True).collect()]
     assert sorted(yes + no) == sorted(lines)
     assert sorted(yes) == ["A;", "a;b", "x;"]
+
+
+def test_failing_selection_fails_whatever_is_used_of_it(spark):
+    df = lines_df(spark, ["1 2 3 4", "1 2"])
+    chosen = select_fields(df, 0, 3)
+    for use in (lambda: chosen.select("attr").collect(), chosen.count,
+                lambda: chosen.groupBy("attr").count().collect()):
+        with pytest.raises(Exception, match="fewer than 4 tokens"):
+            use()
+    assert select_fields(lines_df(spark, ["1 2 3 4"]), 0, 3).count() == 1
