@@ -66,13 +66,14 @@ def blind_trie_order(texts: list[bytes], group: list[int]) -> list[int]:
             node = node.children.get(_byte(text, node.depth)) or next(iter(node.children.values()))
         other = texts[node[0]]
         depth = common_prefix(text, other)
+        if depth == len(text) == len(other):
+            node.append(new)
+            continue
         above, node = None, root
         while isinstance(node, _Node) and node.depth < depth:
             above, node = node, node.children[_byte(text, node.depth)]
         if isinstance(node, _Node) and node.depth == depth:
             node.children[_byte(text, depth)] = [new]
-        elif depth == len(text) == len(other):
-            node.append(new)
         else:
             branch = _Node(depth, {_byte(other, depth): node, _byte(text, depth): [new]})
             if above is None:
