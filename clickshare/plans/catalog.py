@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickshare.functions.jsonfields import field_text, nested_field_text
 from clickshare.functions.times import calendar_date, hour_of
-from clickshare.operators import approx
+from clickshare.operators import approx, changes
 from clickshare.operators import logs as log_ops
 from clickshare.operators.clusters import share_profile_clusters
 from clickshare.operators import reports as report_ops
@@ -561,3 +561,18 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 def region_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, the share of clicks by region code (token 2), as JSON."""
     return logshare.direct_report(_log(spark, folder), KEY_INDEX, 2)
+
+
+def share_change_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app and device model, the change in its share of clicks from the day before."""
+    first = dedup_clicks_by_id(spark, folder).where("app_id IS NOT NULL AND device_model IS NOT NULL")
+    dated = first.withColumn("day", calendar_date(first, "click_ts")).where("day IS NOT NULL")
+    return changes.share_change_by_day(dated, "app_id", "device_model", "day")
+
+
+def wide_log_dedup_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, device-model shares of the wide log with each request counted once."""
+    short = log_ops.short_lines(_wide(spark, folder), 12)
+    write_lines(short.select(F.concat_ws("\t", "n_tokens", "value").alias("value")),
+                new_work_dir(spark, "wide-requests-quarantine"))
+    return share_table(widelog.distinct_request_lines(_wide(spark, folder), 1, 11), "app_id", "attr")
