@@ -5,7 +5,10 @@ Documents are parsed with ``from_json`` into a struct whose fields are typed
 names or NaN tokens; a truncated document gives no fields at all), keys are
 literal (``sdk.ver`` is one name, never a path), and a repeated top-level key
 keeps one of its values.  The variant leaf keeps its JSON type, so scalars and
-objects can be told apart.
+objects can be told apart.  Text after the document makes it invalid.
+
+A variant rewrites numbers (``1.50`` becomes ``1.5``).  Where a number is asked
+for as text it is read from the same document with its numbers put in quotes.
 """
 
 from __future__ import annotations
@@ -26,10 +29,32 @@ STRICT_JSON = {
 }
 
 
+#: A number outside strings, after everything since the last one (whole strings are passed over).
+NUMBER = r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_one_document(doc: str | Column) -> Column:
+    """False when text follows the first JSON value.
+
+    Spark's readers stop at the end of a value.  Inside an array, though,
+    whatever follows the value changes the number of elements or breaks the
+    array; only a single value gives one element alone and two with a zero.
+    """
+    doc = _col(doc)
+    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]")))
+    with_zero = F.json_array_length(F.concat(F.lit("["), doc, F.lit(",0]")))
+    return (alone == 1) & (with_zero == 2)
+
+
+def numbers_quoted(doc: str | Column) -> Column:
+    """The document with every number turned into a string of the same characters."""
+    return F.regexp_replace(_col(doc), F.lit(NUMBER), F.lit('$1"$2"'))
+
+
 def parse_object(doc: str | Column, keys: Sequence[str],
                  nested: dict[str, Sequence[str]] | None = None) -> Column:
     """Struct of the top-level ``keys`` of a JSON object document, each a variant (NULL when absent).
@@ -41,7 +66,7 @@ def parse_object(doc: str | Column, keys: Sequence[str],
     fields = [StructField(k, VariantType(), True) for k in keys]
     fields += [StructField(outer, StructType([StructField(i, VariantType(), True) for i in inners]), True)
                for outer, inners in (nested or {}).items()]
-    return F.from_json(_col(doc), StructType(fields), STRICT_JSON)
+    return F.when(is_one_document(doc), F.from_json(_col(doc), StructType(fields), STRICT_JSON))
 
 
 def variant_type(leaf: Column) -> Column:
@@ -49,12 +74,15 @@ def variant_type(leaf: Column) -> Column:
     return F.schema_of_variant(leaf)
 
 
-def scalar_text(leaf: Column) -> Column:
-    """A variant leaf as text: strings decoded, numbers and booleans as JSON text;
-    NULL for JSON null, objects, arrays and missing values."""
+def scalar_text(leaf: Column, quoted: Column) -> Column:
+    """A variant leaf as text: strings decoded, numbers and booleans as written;
+    NULL for JSON null, objects, arrays and missing values.
+
+    ``quoted`` is the same leaf of the document with :func:`numbers_quoted`.
+    """
     t = variant_type(leaf)
-    scalar = ~(t.startswith("OBJECT") | t.startswith("ARRAY") | (t == F.lit("VOID")))
-    return F.when(scalar, leaf.cast("string"))
+    return (F.when(t.isin("STRING", "BOOLEAN"), leaf.cast("string"))
+            .when(~(t.startswith("OBJECT") | t.startswith("ARRAY") | (t == F.lit("VOID"))), quoted.cast("string")))
 
 
 def string_value(leaf: Column) -> Column:
@@ -70,12 +98,15 @@ def nested_variant(leaf: Column, key: str) -> Column:
 
 def field_text(doc: str | Column, key: str) -> Column:
     """Lenient: the scalar at a literal top-level key of a JSON document, as text."""
-    return scalar_text(parse_object(doc, [key]).getField(key))
+    leaf, quoted = (parse_object(d, [key]).getField(key) for d in (doc, numbers_quoted(doc)))
+    return scalar_text(leaf, quoted)
 
 
 def nested_field_text(doc: str | Column, outer: str, inner: str) -> Column:
     """Lenient: the scalar two levels down (``outer`` then ``inner``), as text."""
-    return scalar_text(parse_object(doc, [], {outer: [inner]}).getField(outer).getField(inner))
+    leaf, quoted = (parse_object(d, [], {outer: [inner]}).getField(outer).getField(inner)
+                    for d in (doc, numbers_quoted(doc)))
+    return scalar_text(leaf, quoted)
 
 
 def top_level_key_count(doc: str | Column, key: str) -> Column:

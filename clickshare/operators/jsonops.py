@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickshare.functions.jsonfields import (
     field_text,
     nested_field_text,
+    numbers_quoted,
     parse_object,
     require,
     scalar_text,
@@ -45,7 +46,10 @@ def _object_items(column: str, outer: str) -> Column:
     """Sorted ``(key, value text, is_string)`` items of the object under ``outer`` (NULL if none)."""
     obj = parse_object(column, [outer]).getField(outer)
     entries = F.map_entries(F.try_variant_get(obj, "$", "map<string,variant>"))
-    items = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), scalar_text(e["value"]).alias("value"),
+    quoted = F.try_variant_get(parse_object(numbers_quoted(column), [outer]).getField(outer), "$",
+                               "map<string,variant>")
+    items = F.transform(entries, lambda e: F.struct(e["key"].alias("key"),
+                                                    scalar_text(e["value"], quoted[e["key"]]).alias("value"),
                                                     (variant_type(e["value"]) == F.lit("STRING")).alias("is_string")))
     once = top_level_key_count(column, outer) == 1
     return F.when(once & variant_type(obj).startswith("OBJECT"), F.array_sort(items))

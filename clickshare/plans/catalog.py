@@ -33,7 +33,7 @@ from clickshare.operators.upsert import counts_vs_totals
 from clickshare.plans import jobs, logshare, quality, widelog
 from clickshare.session import new_work_dir
 from clickshare.sources import clicks, narrow, reports, stored, wide
-from clickshare.sources.text import read_lines, read_report, read_table, write_lines, write_tsv
+from clickshare.sources.text import read_lines, read_report, read_table, write_lines, write_table, write_tsv
 from clickshare.streaming import jobs as streams
 
 KEY_INDEX = 0
@@ -52,6 +52,18 @@ def _stored_report(spark: SparkSession, purpose: str, run: Callable[[str, str],
     return read_report(spark, f"{out}/report")
 
 
+def _keep_quarantine(rows: DataFrame, purpose: str) -> None:
+    """Store the rows a query leaves out as a table of their own."""
+    write_table(rows, f"{new_work_dir(rows.sparkSession, purpose)}/quarantine")
+
+
+def _stored_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write a query's rows as a table and return them as stored."""
+    path = f"{new_work_dir(rows.sparkSession, purpose)}/table"
+    write_table(rows, path)
+    return rows.sparkSession.read.parquet(path)
+
+
 # --- the log as tokens ------------------------------------------------------
 
 def tokenize_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,13 +77,14 @@ def select_log_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_click_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The well-formed 7-token log lines as typed named columns."""
-    return narrow.parse_click_log(_log(spark, folder))
+    """The well-formed 7-token log lines as a typed table; the other lines go to quarantine."""
+    _keep_quarantine(narrow.click_log_quarantine(_log(spark, folder)), "narrow-typed")
+    return _stored_table(narrow.parse_click_log(_log(spark, folder)), "narrow-typed")
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines lacking token 3, with their token counts."""
-    return logshare.quarantined_lines(_log(spark, folder), KEY_INDEX, MODEL_INDEX)
+    """Lines lacking token 3, with their token counts, from the table they are kept in."""
+    return _stored_table(logshare.quarantined_lines(_log(spark, folder), KEY_INDEX, MODEL_INDEX), "short-lines")
 
 
 def filter_digit_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,17 +144,19 @@ def _total_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid stored count lines as typed rows."""
+    """Valid stored count lines as typed rows; the other lines go to quarantine."""
+    _keep_quarantine(stored.count_line_quarantine(_count_lines(spark, folder)), "stored-counts")
     return stored.read_stored_counts(_count_lines(spark, folder))
 
 
 def read_stored_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid stored total lines as typed rows."""
+    """Valid stored total lines as typed rows; the other lines go to quarantine."""
+    _keep_quarantine(stored.total_line_quarantine(_total_lines(spark, folder)), "stored-totals")
     return stored.read_stored_totals(_total_lines(spark, folder))
 
 
 def _valid_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return stored.consistent_counts(read_stored_counts(spark, folder))
+    return stored.consistent_counts(stored.read_stored_counts(_count_lines(spark, folder)))
 
 
 def _staged_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -150,7 +165,7 @@ def _staged_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
 
 def stored_counts_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored (app, attribute) pairs with two or more different counts."""
-    return stored.count_conflicts(read_stored_counts(spark, folder))
+    return stored.count_conflicts(stored.read_stored_counts(_count_lines(spark, folder)))
 
 
 def counts_totals_consistency(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,8 +320,9 @@ def _wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_wide_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of the well-formed wide log lines."""
-    return wide.parse_wide_log(_wide(spark, folder))
+    """The well-formed wide log lines as a typed table; the other lines go to quarantine."""
+    _keep_quarantine(wide.wide_quarantine(_wide(spark, folder)), "wide-typed")
+    return _stored_table(wide.parse_wide_log(_wide(spark, folder)), "wide-typed")
 
 
 def wide_log_share_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,12 +332,14 @@ def wide_log_share_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_os_share_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """Per log date and app, the share of lines by OS name."""
+    """Per log date and app, the share of lines by OS name; lines without a date go to quarantine."""
+    _keep_quarantine(widelog.daily_os_quarantine(_wide(spark, folder)), "daily-os")
     return widelog.daily_os_share(_wide(spark, folder))
 
 
 def late_rows_by_log_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Per log date, lines whose event time falls on an earlier day."""
+    """Per log date, lines whose event time falls on an earlier day; undated lines go to quarantine."""
+    _keep_quarantine(widelog.late_rows_quarantine(_wide(spark, folder)), "late-rows")
     return widelog.late_rows_by_date(_wide(spark, folder))
 
 
@@ -377,14 +395,18 @@ def click_ext_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_channel_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Clicks whose extension gives exactly one string channel."""
+    """Clicks whose extension gives exactly one string channel; the others go to quarantine."""
+    _keep_quarantine(clicks.channel_quarantine(_clicks(spark, folder)), "strict-channel")
     return (clicks.strict_channel(_clicks(spark, folder).select("click_id", "ext"))
             .filter(F.col("ch").isNotNull()).select("click_id", "ch"))
 
 
 def channel_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, the share of clicks by channel from the extension, as JSON."""
-    return share_report(clicks.ext_fields(_clicks(spark, folder).select("app_id", "ext")), "app_id", "ch")
+    channels = clicks.ext_fields(_clicks(spark, folder).select("click_id", "app_id", "ext"))
+    _keep_quarantine(channels.where("app_id IS NULL OR ch IS NULL").select("click_id", "app_id", "ext"),
+                     "channel-report")
+    return share_report(channels, "app_id", "ch")
 
 
 def events_props_k_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,13 +421,17 @@ def _parsed_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_report_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Entries of the valid stored reports as (app_id, attr, share_text) rows."""
-    return report_ops.report_entries(reports.valid_reports(_parsed_reports(spark, folder)))
+    """Entries of the valid stored reports as (app_id, attr, share_text) rows; other lines go to quarantine."""
+    parsed = _parsed_reports(spark, folder)
+    _keep_quarantine(reports.report_quarantine(parsed), "report-entries")
+    return report_ops.report_entries(reports.valid_reports(parsed))
 
 
 def flatten_report_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Each valid stored report's entries as one sorted text."""
-    return report_ops.report_entry_text(reports.valid_reports(_parsed_reports(spark, folder)))
+    """Each valid stored report's entries as one sorted text; other lines go to quarantine."""
+    parsed = _parsed_reports(spark, folder)
+    _keep_quarantine(reports.report_quarantine(parsed), "report-text")
+    return report_ops.report_entry_text(reports.valid_reports(parsed))
 
 
 def report_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -217,46 +217,51 @@ def run_staged_report_from_log(spark: SparkSession, lines: DataFrame, work_dir:
     return read_report(spark, out_path)
 
 
-def merge_counts(stored_counts: DataFrame, lines: DataFrame, params: LogParams = LogParams()) -> DataFrame:
-    """Stored (validated) counts plus the counts of a new log batch."""
+def _merge_into(target: str, stored_counts: DataFrame, stored_totals: DataFrame, lines: DataFrame,
+                params: LogParams) -> None:
+    """Write the stored counts and totals plus one log batch, from one scan of the batch."""
+    work_root(lines.sparkSession)
+    batch = logshare.attribute_counts(lines, params.key_index, params.attr_index).checkpoint(eager=True)
     base = stored.consistent_counts(stored.read_stored_counts(stored_counts))
-    batch = logshare.attribute_counts(lines, params.key_index, params.attr_index)
-    return add_by_key(base, batch, ["app_id", "attr"], "clicks")
-
-
-def merge_totals(stored_totals: DataFrame, lines: DataFrame, params: LogParams = LogParams()) -> DataFrame:
-    """Stored (validated) totals plus the good lines per app of a new log batch."""
+    write_tsv(add_by_key(base, batch, ["app_id", "attr"], "clicks"), f"{target}/counts", ["app_id", "attr", "clicks"])
     base = stored.consistent_totals(stored.read_stored_totals(stored_totals))
-    batch = logshare.app_totals(lines, params.key_index, params.min_tokens)
-    return add_by_key(base, batch, ["app_id"], "total")
+    totals = batch.groupBy("app_id").agg(F.sum("clicks").alias("total"))
+    write_tsv(add_by_key(base, totals, ["app_id"], "total"), f"{target}/totals", ["app_id", "total"])
+    write_stored_quarantine(f"{target}/quarantine", stored_counts, stored_totals)
 
 
 def apply_batch(spark: SparkSession, store_dir: str, batch_id: str, stored_counts: DataFrame,
                 stored_totals: DataFrame, lines: DataFrame, params: LogParams = LogParams(),
                 report_path: str | None = None) -> str:
-    """Merge one log batch into stored counts and totals, at most once.
-
-    The merged counts and totals of batch ``batch_id`` go to
-    ``<store_dir>/batch=<batch_id>/{counts,totals}``.  When both already
-    carry the completion marker the batch was applied before and nothing is
-    written again; an interrupted attempt is overwritten.  The stored lines
-    left out (unparsable or conflicting) go to ``<target>/quarantine``.  With
+    """Merge one log batch into the counts and totals of a store, at most once.
+
+    The first batch is added to ``stored_counts`` and ``stored_totals``, every
+    later one to the state the store is in.  State ``n`` lies in
+    ``<store_dir>/state=<n>``: ``counts``, ``totals``, the ``quarantine`` of
+    stored lines left out (unparsable or conflicting) and, written last,
+    ``batches``, the ids applied so far.  A state without a complete ``batches``
+    is an interrupted attempt and is overwritten.  A batch applied before
+    changes nothing.  One batch may be applied to a store at a time.  With
     ``report_path`` the refreshed report is written there.  Returns the folder
-    of the merged state.
+    of the current state.
     """
     if not batch_id or "/" in batch_id:
         raise ValueError("batch id must be a non-empty name without '/'")
-    target = f"{store_dir.rstrip('/')}/batch={batch_id}"
-    counts_path, totals_path = f"{target}/counts", f"{target}/totals"
-    if not path_complete(spark, counts_path):
-        write_tsv(merge_counts(stored_counts, lines, params), counts_path, ["app_id", "attr", "clicks"])
-    if not path_complete(spark, totals_path):
-        write_tsv(merge_totals(stored_totals, lines, params), totals_path, ["app_id", "total"])
-    if not path_complete(spark, f"{target}/quarantine/total_conflicts"):
-        write_stored_quarantine(f"{target}/quarantine", stored_counts, stored_totals)
+    store_dir = store_dir.rstrip("/")
+    n = 0
+    while path_complete(spark, f"{store_dir}/state={n + 1}/batches"):
+        n += 1
+    current = f"{store_dir}/state={n}"
+    applied = read_lines(spark, f"{current}/batches") if n else spark.createDataFrame([], "value string")
+    if applied.where(F.col("value") == batch_id).isEmpty():
+        if n:
+            stored_counts, stored_totals = (read_lines(spark, f"{current}/{part}") for part in ("counts", "totals"))
+        current = f"{store_dir}/state={n + 1}"
+        _merge_into(current, stored_counts, stored_totals, lines, params)
+        write_lines(applied.union(spark.createDataFrame([(batch_id,)], "value string")), f"{current}/batches")
     if report_path:
-        write_lines(staged_report(spark, counts_path, totals_path), report_path, "json")
-    return target
+        write_lines(staged_report(spark, f"{current}/counts", f"{current}/totals"), report_path, "json")
+    return current
 
 
 def run_table_report(table: DataFrame, out_path: str, key: str = "app_id", attr: str = "device_model",

@@ -9,11 +9,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for.  AQE re-plans joins at run time (broadcast
 # when a side proves small, split skewed partitions otherwise) and coalesces
-# the small shuffle partitions that aggregated share tables produce.
+# the small shuffle partitions that aggregated share tables produce.  Streams
+# keep their state in RocksDB, on disk, since a row per click id outgrows memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

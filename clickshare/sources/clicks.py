@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickshare.functions.jsonfields import (
+    numbers_quoted,
     parse_object,
     scalar_text,
     strict_field_text,
@@ -33,15 +34,19 @@ def first_deliveries(clicks: DataFrame, key: str = "click_id", order: str = "rec
 
 def ext_fields(clicks: DataFrame, ext: str = "ext") -> DataFrame:
     """Add ``ch``, ``ab``, ``city``, ``prov`` and ``sdk_ver`` read leniently from the JSON extension."""
-    parsed = clicks.withColumn("_ext", parse_object(ext, EXT_KEYS, EXT_NESTED))
-    geo = F.col("_ext").getField("geo")
-    return (parsed
-            .withColumn("ch", scalar_text(F.col("_ext").getField("ch")))
-            .withColumn("ab", scalar_text(F.col("_ext").getField("ab")))
-            .withColumn("city", scalar_text(geo.getField("city")))
-            .withColumn("prov", scalar_text(geo.getField("prov")))
-            .withColumn("sdk_ver", scalar_text(F.col("_ext").getField("sdk.ver")))
-            .drop("_ext"))
+    parsed = (clicks.withColumn("_ext", parse_object(ext, EXT_KEYS, EXT_NESTED))
+              .withColumn("_quoted", parse_object(numbers_quoted(ext), EXT_KEYS, EXT_NESTED)))
+
+    def text(*path: str) -> Column:
+        leaf, quoted = F.col("_ext"), F.col("_quoted")
+        for name in path:
+            leaf, quoted = leaf.getField(name), quoted.getField(name)
+        return scalar_text(leaf, quoted)
+
+    return parsed.withColumns({
+        "ch": text("ch"), "ab": text("ab"), "city": text("geo", "city"), "prov": text("geo", "prov"),
+        "sdk_ver": text("sdk.ver"),
+    }).drop("_ext", "_quoted")
 
 
 def strict_channel(clicks: DataFrame, ext: str = "ext") -> DataFrame:

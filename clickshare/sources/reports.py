@@ -48,6 +48,8 @@ def classify_report(text):
         return "malformed", None, None
     try:
         doc = json.loads(text, object_pairs_hook=_Members, parse_constant=_reject_constant)
+        if "\\u" in text:  # half of a surrogate pair is no character, and no text column can hold it
+            json.dumps(doc, ensure_ascii=False).encode()
     except (ValueError, RecursionError):
         return "malformed", None, None
     if not isinstance(doc, _Members) or len({name for name, _ in doc}) != 1:

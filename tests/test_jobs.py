@@ -68,6 +68,18 @@ def test_a_batch_is_applied_at_most_once(spark):
         jobs.apply_batch(spark, store, "a/b", counts, totals, log)
 
 
+def test_batches_add_up_and_each_counts_once(spark):
+    store = tempfile.mkdtemp(prefix="batches-")
+    counts, totals = lines_df(spark, ["101\tx\t10"]), lines_df(spark, ["101\t10"])
+    batches = {"b1": ["101 d r x"] * 2, "b2": ["101 d r x", "101 d r y", "7 d r z", "short"]}
+    for name in ["b1", "b2", "b1"]:
+        state = jobs.apply_batch(spark, store, name, counts, totals, lines_df(spark, batches[name]))
+    assert bag(stored.read_stored_counts(read_lines(spark, f"{state}/counts")).collect()) == bag(
+        [("101", "x", 13), ("101", "y", 1), ("7", "z", 1)])
+    assert bag(stored.read_stored_totals(read_lines(spark, f"{state}/totals")).collect()) == bag(
+        [("101", 14), ("7", 1)])
+
+
 def test_second_write_replaces_the_first(spark):
     out = tempfile.mkdtemp(prefix="overwrite-")
     write_lines(spark.createDataFrame([(str(i),) for i in range(50)], "value string").repartition(5), out)
@@ -146,7 +158,7 @@ def test_every_command_line_job(spark, tmp_path):
     assert text(out / "from-log") == ['{"101":{"Phone5,2":"0.5","Tab3,4":"0.5"}}', '{"20":{"Phone5,2":"1.0"}}']
     run("merge-batch", "--counts", counts, "--totals", totals, "--log", log, "--store", tmp_path / "store",
         "--batch-id", "b1")
-    assert text(tmp_path / "store" / "batch=b1" / "totals") == ["101\t4", "20\t2", "9\t1"]
+    assert text(tmp_path / "store" / "state=1" / "totals") == ["101\t4", "20\t2", "9\t1"]
     run("parse-log", "--log", log, "--out", out / "typed", "--quarantine", out / "typed-q")
     assert spark.read.parquet(str(out / "typed")).count() == 3 and text(out / "typed-q") == ["9 d07"]
     run("parse-wide-log", "--log", wide_log, "--out", out / "wide", "--quarantine", out / "wide-q")
@@ -189,7 +201,7 @@ def test_command_line_quarantines(spark, tmp_path):
     run("merge-batch", "--counts", counts, "--totals", totals, "--log", log, "--store", tmp_path / "store",
         "--batch-id", "b1", "--report", tmp_path / "inc")
     assert text(tmp_path / "inc") == ['{"101":{"Tab3,4":"0.8"}}']
-    assert text(tmp_path / "store" / "batch=b1" / "quarantine" / "count_lines") == ["bad line"]
+    assert text(tmp_path / "store" / "state=1" / "quarantine" / "count_lines") == ["bad line"]
     table = tmp_path / "clicks"
     spark.createDataFrame([(1, "a", "m"), (1, "a", "m"), (2, "a", None), (3, None, "m")],
                           "click_id long, app_id string, device_model string").write.parquet(str(table))

@@ -25,6 +25,20 @@ DOCS = {
     '{"a":[1]}': (None, None),
     '{"a":"\\u00e9\\/"}': ("é/", None),
     '{"6.0.1":"v","a":"w"}': ("w", None),
+    # numbers keep their characters, also beside strings that hold digits and quotes
+    '{"a":1.50}': ("1.50", None),
+    '{"a": 1e3 }': ("1e3", None),
+    '{"x":"1.0\\"2","a":-0.0,"y":[3,4]}': ("-0.0", None),
+    '{"x":7,"a":{"b":1.0}}': (None, "1.0"),
+    '{"a":12345678901234567890123}': ("12345678901234567890123", None),
+    # nothing may follow the document but white space
+    '{"a":"x"} \n': ("x", None),
+    '{"a":"x"} junk': (None, None),
+    '{"a":"x"}]': (None, None),
+    '{"a":"x"}{"a":"y"}': (None, None),
+    '{"a":"x"},{"a":"y"}': (None, None),
+    '{"a":"x"},0]': (None, None),
+    '{"a":{"b":"y"}} 1': (None, None),
 }
 
 
@@ -51,10 +65,11 @@ def test_repeated_key_gives_one_of_its_values(spark):
 
 def test_strict_channel(spark):
     rows = [(1, '{"ch":"feed"}'), (2, '{"ch":"feed","ch":"push"}'), (3, '{"ch":6}'), (4, None),
-            (5, "{'ch':'push'}"), (6, '{"ch":"x"'), (7, '{"ab":"A","ab":"B","ch":" Feed "}'), (8, '{"ch":null}')]
+            (5, "{'ch':'push'}"), (6, '{"ch":"x"'), (7, '{"ab":"A","ab":"B","ch":" Feed "}'), (8, '{"ch":null}'),
+            (9, '{"ch":"feed"}{"ch":"push"}')]
     df = spark.createDataFrame(rows, "click_id long, ext string")
     got = {r.click_id: r.ch for r in clicks.strict_channel(df).collect()}
-    assert got == {1: "feed", 2: None, 3: None, 4: None, 5: None, 6: None, 7: " Feed ", 8: None}
+    assert got == {1: "feed", 2: None, 3: None, 4: None, 5: None, 6: None, 7: " Feed ", 8: None, 9: None}
 
 
 def test_report_classification():
@@ -74,7 +89,7 @@ def test_report_classification():
 def test_report_operators(spark):
     # stored report lines made up for the test
     lines = ['{"A":{"y":"0.75","x":"0.25"}}', '{"B":{}}', '{"C":{"x":"NaN"}}', '{"D":{"x":"abc"}}',
-             '{"E":{"k\\/1":"1.0"}}', "", '{"F":{"x":1}}']
+             '{"E":{"k\\/1":"1.0"}}', "", '{"F":{"x":1}}', '{"G":{"\\ud800":"1.0"}}']
     parsed = reports.parse_reports(lines_df(spark, lines))
     valid = reports.valid_reports(parsed)
     text = {r.app_id: r.entries for r in report_ops.report_entry_text(valid).collect()}
@@ -83,7 +98,8 @@ def test_report_operators(spark):
     assert checks["A"] == (2, 1.0, True) and checks["B"] == (0, 0.0, False)
     assert checks["D"] == (1, None, False) and checks["C"][2] is False
     quarantine = sorted((r.value, r.reason) for r in reports.report_quarantine(parsed).collect())
-    assert quarantine == [("", "malformed"), ('{"F":{"x":1}}', "non_string_share")]
+    assert quarantine == [("", "malformed"), ('{"F":{"x":1}}', "non_string_share"),
+                          ('{"G":{"\\ud800":"1.0"}}', "malformed")]
 
 
 def test_app_diff_statuses(spark):
