@@ -74,9 +74,11 @@ def _later_windows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     by_node = np.lexsort((place[1], place[0], node))
     head = np.append(True, node[by_node][1:] != node[by_node][:-1])
     earliest = place[:, by_node[head]]
-    later = (place != earliest[:, node]).any(axis=0)
-    start = (begin - rows[line])[later]
-    return line[later], start, start + WINDOW
+    later = np.flatnonzero((place != earliest[:, node]).any(axis=0))
+    # windows that follow each other give one span
+    breaks = (np.diff(later) > 1) | (np.diff(line[later]) > 0)
+    head, tail = later[np.append(True, breaks)[: len(later)]], later[np.append(breaks, True)[: len(later)]]
+    return line[head], begin[head] - rows[line[head]], begin[tail] - rows[line[tail]] + WINDOW
 
 
 def _ranks(column: pa.ChunkedArray) -> np.ndarray:
