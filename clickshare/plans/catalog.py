@@ -501,7 +501,7 @@ def _run_to_end(query) -> None:
 
 
 def streaming_attribute_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Device-model counts kept current by a stream over the log, read from its newest snapshot."""
+    """Device-model counts kept current by a stream over the log."""
     work = new_work_dir(spark, "stream-counts")
     lines = streams.read_line_stream(spark, _arriving(folder, "click_log"), fmt="parquet")
     _run_to_end(streams.start_attribute_counts(lines, f"{work}/table", f"{work}/checkpoint",
@@ -512,14 +512,14 @@ def streaming_attribute_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_share_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON share report kept current by a stream over the log, from its newest snapshot."""
+    """The JSON share report kept current by a stream over the log."""
     work = new_work_dir(spark, "stream-report")
     lines = streams.read_line_stream(spark, _arriving(folder, "click_log"), fmt="parquet")
     _run_to_end(streams.start_share_report(lines, f"{work}/table", f"{work}/checkpoint",
                                            KEY_INDEX, MODEL_INDEX))
     _run_to_end(streams.start_line_quarantine(lines, f"{work}/quarantine", f"{work}/checkpoint-quarantine",
                                               MODEL_INDEX + 1))
-    return streams.latest_snapshot(spark, f"{work}/table")
+    return streams.current_reports(spark, f"{work}/table")
 
 
 def streaming_dedup_clicks(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,10 @@
 
 Every sink writes micro-batch ``N`` to its own folder ``<table>/epoch=<N>``;
 a replayed batch rewrites the same folder with the same rows, so output is
-exactly once.  Counting streams run in update mode and write only the keys
-whose count changed; since counts only grow, the current count of a key is
-the largest value written for it.  The share report needs every pair of an
-app, so it runs in complete mode and each folder is a full snapshot; readers
-take the newest finished one.  Old folders are left for the table's
-retention policy.
+exactly once.  Each batch writes only what it changed.  Counts only grow, so
+the current count of a key is the largest value written for it.  The current
+share report of an app is the one of its newest batch.  Old folders are left
+for the table's retention policy.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +21,7 @@ from clickshare.operators.logs import line_fields, short_lines
 from clickshare.operators.shares import report_from_counts
 from clickshare.sources.text import complete_subfolders
 
-SNAPSHOT_PREFIX = "epoch="
+BATCH_PREFIX = "epoch="
 
 
 def read_line_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -67,47 +66,17 @@ def _good_counts(batch: DataFrame) -> DataFrame:
     return batch.filter(F.col("_good")).drop("_good")
 
 
-def start_snapshots(result: DataFrame, table: str, checkpoint: str,
-                    shape: Callable[[DataFrame], DataFrame] = lambda df: df,
-                    available_now: bool = True, fmt: str = "parquet") -> StreamingQuery:
-    """Run a streaming aggregation in complete mode, publishing each batch as a snapshot.
-
-    ``shape`` turns the complete aggregation of a batch into the published
-    rows; ``fmt='text'`` writes a single ``json`` column as lines.
-    """
-    def publish(batch: DataFrame, epoch: int) -> None:
-        out = shape(batch)
-        target = f"{table.rstrip('/')}/{SNAPSHOT_PREFIX}{epoch:012d}"
-        if fmt == "text":
-            out.select("json").write.mode("overwrite").text(target)
-        else:
-            out.write.mode("overwrite").parquet(target)
-
-    writer = (result.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def latest_snapshot(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame | None:
-    """The newest finished snapshot of ``table``, or None when there is none yet."""
-    names = complete_subfolders(spark, table, SNAPSHOT_PREFIX)
-    if not names:
-        return None
-    path = f"{table.rstrip('/')}/{names[-1]}"
-    if fmt == "text":
-        return spark.read.text(path).select(F.col("value").alias("json"))
-    return spark.read.parquet(path)
-
-
 def start_changes(result: DataFrame, table: str, checkpoint: str,
                   shape: Callable[[DataFrame], DataFrame] = lambda df: df,
-                  available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, writing each batch's changed rows to ``epoch=N``."""
+                  available_now: bool = True, mode: str = "update") -> StreamingQuery:
+    """Run a streaming aggregation, writing what ``shape`` makes of each batch to ``epoch=N``.
+
+    A batch holds the changed rows, or with ``mode='complete'`` all of them.
+    """
     def publish(batch: DataFrame, epoch: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(f"{table.rstrip('/')}/{SNAPSHOT_PREFIX}{epoch:012d}")
+        shape(batch).write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_PREFIX}{epoch:012d}")
 
-    writer = (result.writeStream.outputMode("update").foreachBatch(publish)
+    writer = (result.writeStream.outputMode(mode).foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -147,12 +116,30 @@ def start_line_quarantine(lines: DataFrame, table: str, checkpoint: str, min_tok
 
 def start_share_report(lines: DataFrame, table: str, checkpoint: str, key_index: int = 0,
                        attr_index: int = 3, available_now: bool = True) -> StreamingQuery:
-    """Keep the per-app JSON share report current in ``table`` as lines arrive (full snapshots)."""
+    """Keep the per-app JSON share report current in ``table`` as lines arrive (read with :func:`current_reports`).
+
+    A report needs every pair of its app, so each batch sees all counts.  It
+    writes the reports of the apps that had clicks in it and no others.
+    """
+    stamped = line_fields(lines, key_index, attr_index).withColumn("_seen", F.current_timestamp())
+    good = F.col("app_id").isNotNull() & F.col("attr").isNotNull()
+    counts = (stamped.groupBy("app_id", "attr")
+              .agg(F.count(F.lit(1)).alias("clicks"), F.max(good).alias("_good"), F.max("_seen").alias("_seen"))
+              .withColumn("_batch", F.current_timestamp()))
+
     def shape(batch: DataFrame) -> DataFrame:
-        return report_from_counts(_good_counts(batch))
+        newest = F.max("_seen").over(W.partitionBy("app_id"))
+        changed = _good_counts(batch).withColumn("_newest", newest).where("_newest = _batch")
+        return report_from_counts(changed)
+
+    return start_changes(counts, table, checkpoint, shape, available_now, mode="complete")
+
 
-    return start_snapshots(attribute_count_stream(lines, key_index, attr_index), table, checkpoint,
-                           shape, available_now)
+def current_reports(spark: SparkSession, table: str) -> DataFrame:
+    """The newest report of every app, ``(app_id, json)``; no rows if no batch has finished yet."""
+    if not complete_subfolders(spark, table, BATCH_PREFIX):
+        return spark.createDataFrame([], "app_id string, json string")
+    return spark.read.parquet(table).groupBy("app_id").agg(F.max_by("json", "epoch").alias("json"))
 
 
 def start_event_type_counts(events: DataFrame, table: str, checkpoint: str,
@@ -193,7 +180,7 @@ def start_first_deliveries(clicks: DataFrame, table: str, checkpoint: str, key:
     def publish(batch: DataFrame, epoch: int) -> None:
         new = batch.filter(F.col("_first_seen") == F.col("_batch"))
         rows = new.select(*[F.col(key) if c == key else F.col("_row").getField(c).alias(c) for c in columns])
-        rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{SNAPSHOT_PREFIX}{epoch:012d}")
+        rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_PREFIX}{epoch:012d}")
 
     state = first_delivery_state(clicks, key, order)
     writer = (state.writeStream.outputMode("update").foreachBatch(publish)

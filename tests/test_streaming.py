@@ -44,7 +44,22 @@ def test_counts_and_report_survive_a_restart(spark, small_tables):
     assert bag(current.collect()) == expected_counts
     assert bag(logshare.attribute_counts(log).collect()) == expected_counts
     expected_report = bag(logshare.direct_report(log).collect())
-    assert bag(streams.latest_snapshot(spark, f"{work}/report").collect()) == expected_report
+    assert bag(streams.current_reports(spark, f"{work}/report").collect()) == expected_report
+
+
+def test_report_stream_rewrites_only_apps_with_new_clicks(spark):
+    work = tempfile.mkdtemp(prefix="report-test-")
+    incoming, table = f"{work}/incoming", f"{work}/report"
+    os.makedirs(incoming)
+    assert streams.current_reports(spark, table).count() == 0
+    batches = [["a x y m1", "b x y m1", "short"], ["a x y m2"]]  # made-up log lines
+    for number, lines in enumerate(batches):
+        _write_text(os.path.join(incoming, f"part-{number}.txt"), lines)
+        streams.start_share_report(streams.read_line_stream(spark, incoming), table, f"{work}/ckpt").awaitTermination()
+    written = {(r.epoch, r.app_id) for r in spark.read.parquet(table).select("epoch", "app_id").collect()}
+    assert written == {(0, "a"), (0, "b"), (1, "a")}
+    assert {tuple(r) for r in streams.current_reports(spark, table).collect()} == {
+        ("a", '{"a":{"m1":"0.5","m2":"0.5"}}'), ("b", '{"b":{"m1":"1.0"}}')}
 
 
 def test_dedup_stream_emits_each_click_once(spark):
