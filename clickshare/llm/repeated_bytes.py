@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from clickshare.llm.fingerprints import text_blocks
 from clickshare.llm.repeats import (
-    Items, compare_by_anchor, identified, repeated_runs, span_marks, window_span, with_spans)
+    Items, compare_by_anchor, identified, join_summary, repeated_runs, span_marks, window_span, with_spans)
 
 LENGTH = 400
 CONTEXT = 32
@@ -180,9 +180,8 @@ def _repeated_in_groups(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.nda
 def repeated_byte_spans(rows: DataFrame) -> DataFrame:
     """Spans of bytes (``row``, ``start``, ``end``) covered by strings that also start elsewhere."""
     runs, single = repeated_runs(rows, split_bytes, LENGTH, CONTEXT)
-    common = single.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return compare_by_anchor(runs, _repeated_in_groups).union(
-        single.join(common, "key").select(*window_span(LENGTH)))
+    again = join_summary(single, F.count(F.lit(1)).alias("n")).select(*window_span(LENGTH))
+    return compare_by_anchor(runs, _repeated_in_groups).union(again)
 
 
 def remove_repeated_bytes(documents: DataFrame) -> DataFrame:

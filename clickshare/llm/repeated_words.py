@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from clickshare.llm.fingerprints import prefix_hash, span_hash, text_blocks, window_starts, word_spans
 from clickshare.llm.repeats import (
-    Items, compare_by_anchor, identified, repeated_runs, span_marks, window_span, with_spans)
+    Items, compare_by_anchor, identified, join_summary, repeated_runs, span_marks, window_span, with_spans)
 
 WINDOW = 20
 CONTEXT = 6
@@ -93,8 +93,8 @@ def repeated_word_spans(rows: DataFrame) -> DataFrame:
     """Spans of words (``row``, ``start``, ``end``) that repeat an earlier window."""
     runs, single = repeated_runs(rows, split_words, WINDOW, CONTEXT)
     place = F.struct("doc_id", "first")
-    earliest = single.groupBy("key").agg(F.min(place).alias("earliest"))
-    later = single.join(earliest, "key").where(~place.eqNullSafe(F.col("earliest"))).select(*window_span(WINDOW))
+    repeated = join_summary(single, F.min(place).alias("earliest"))
+    later = repeated.where(~place.eqNullSafe(F.col("earliest"))).select(*window_span(WINDOW))
     return compare_by_anchor(runs, _later_windows).union(later)
 
 

@@ -123,19 +123,28 @@ def repeated_runs(rows: DataFrame, split: Splitter, length: int, context: int) -
 
     doc_id = rows.schema["doc_id"].dataType.simpleString()
     keys = rows.select("row", "text").mapInArrow(list_keys, "key long, row long")
-    common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    wanted = keys.join(common, "key").groupBy("row").agg(
+    wanted = join_summary(keys, F.count(F.lit(1)).alias("n")).groupBy("row").agg(
         F.collect_set(F.when(F.col("n") <= GROUP_RUNS, F.col("key"))).alias("few"),
         F.collect_set(F.when(F.col("n") > GROUP_RUNS, F.col("key"))).alias("many"))
     few, many = (rows.join(wanted.where(F.size(c) > 0).select("row", F.col(c).alias("keys")), "row") for c in ("few", "many"))
     passages = few.mapInArrow(cut_passages, f"key long, row long, doc_id {doc_id}, first int, anchor int, passage binary")
     groups = many.mapInArrow(hash_windows, f"key long, row long, doc_id {doc_id}, first int, hashes array<long>")
-    likely = groups.join(groups.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key")
+    likely = join_summary(groups, F.count(F.lit(1)).alias("n")).drop("n")
     windows = likely.select("row", "doc_id", "first", F.posexplode("hashes").alias("step", "key")).select(
         "key", "row", "doc_id", (F.col("first") + F.col("step")).alias("first"))
     return passages, windows
 
 
+def join_summary(windows: DataFrame, summary: Column) -> DataFrame:
+    """The windows whose ``key`` occurs twice or more, with an aggregate over all that share it.
+
+    The aggregated side is dealt out once more, so that both sides come to the join
+    by exchange: adaptive execution can then split a frequent key over several tasks.
+    """
+    return windows.join(windows.groupBy("key").agg(summary, F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                        .repartition("key", "_n").drop("_n"), "key")
+
+
 def _listed(runs: Runs, lists: pa.Array) -> Runs:
     """The runs whose key is in the list of their row."""
     sizes = np.diff(lists.offsets.to_numpy())
