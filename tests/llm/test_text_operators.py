@@ -126,6 +126,16 @@ def test_near_duplicates_match_brute_force(spark, documents):
     assert [r.doc_id for r in kept.collect() if r.doc_id in (0, 1, 2)] == [0]
 
 
+def test_similar_pairs_in_a_large_family_are_found(spark):
+    # made up: all texts share 150 of 170 word pairs (78.9% similar), two and two share 152 (80.9%)
+    template = " ".join(f"t{i}" for i in range(151))
+    assert near_duplicates.GROUP_NODES < 2400
+    rows = [(i, " ".join([template, *(f"u{i}x{n}" for n in range(17)), *(f"p{i // 2}x{n}" for n in range(3))]))
+            for i in range(2400)]
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), words=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(2400)}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
