@@ -25,8 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from clickshare.llm.fingerprints import (
     IS_WORD, per_row, prefix_hash, repeated_words, repeats, span_hash, text_blocks, word_spans)
 
-BUCKETS = 1 << 16
-TRUSTED_DOCUMENTS = 20_000
+BUCKETS, SLICES = 1 << 16, 64
 THRESHOLD = -0.5
 SMOOTHING = 20.0
 MIN_WORDS = 20
@@ -50,37 +49,45 @@ def _trigram_rows(offsets: np.ndarray) -> np.ndarray:
     return np.minimum(offsets, max(int(offsets[-1]) - 2, 0))
 
 
-def trusted_ids(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> list[int]:
-    """Ids of documents labelled good: at most ``limit``, those with the least hash."""
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return [r[0] for r in good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).collect()]
-
-
-def ngram_log_ratio(documents: DataFrame, trusted: list[int]) -> np.ndarray:
-    """``log p_target - log p_corpus`` of each hash bucket, counted over all documents."""
-    wanted = np.array(sorted(trusted), dtype=np.int64)
+def trigram_counts(texts: DataFrame) -> np.ndarray:
+    """How many trigrams of all ``text`` fall into each hash bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus, target = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
+        counts = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
-            is_target = np.isin(batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False), wanted)
-            for first, data, offsets in text_blocks(batch.column("text")):
+            for _, data, offsets in text_blocks(batch.column("text")):
                 if len(data) < 3:
                     continue
-                grams = trigram_buckets(data)
-                corpus += np.bincount(grams, minlength=BUCKETS)
-                picked = np.repeat(is_target[first: first + len(offsets) - 1], np.diff(offsets))[:-2]
-                target += np.bincount(grams[picked], minlength=BUCKETS)
-        seen = np.flatnonzero(corpus)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(corpus[seen]), pa.array(target[seen])],
-                                         names=["bucket", "corpus", "target"])
-
-    counts = (documents.select(F.col("doc_id").cast("long"), "text")
-              .mapInArrow(count, "bucket long, corpus long, target long")
-              .groupBy("bucket").agg(F.sum("corpus"), F.sum("target")).collect())  # at most BUCKETS rows
-    corpus, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for bucket, n, m in counts:
-        corpus[bucket], target[bucket] = n, m
+                within = np.ones(len(data), dtype=bool)  # trigrams that do not run into the next row
+                ends = offsets[offsets > 0]
+                within[ends - 1] = within[np.maximum(ends - 2, 0)] = False
+                counts += np.bincount(trigram_buckets(data)[within[:-2]], minlength=BUCKETS)
+        yield _slices(dict(enumerate(counts.reshape(SLICES, -1))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, counts in zip(*[batch.column(c).to_pylist() for c in ("slice", "counts")]):
+                sums[number] = sums.get(number, 0) + np.frombuffer(counts, np.int64)
+        yield _slices(sums)
+
+    kind = "slice int, counts binary"
+    counts = np.zeros((SLICES, BUCKETS // SLICES))
+    for number, part in texts.select("text").mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind).collect():
+        counts[number] += np.frombuffer(part, np.int64)
+    return counts.ravel()
+
+
+def _slices(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Slices of the table of counts by their numbers."""
+    return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int32()), pa.array([x.tobytes() for x in counts.values()], pa.binary())],
+                                      names=["slice", "counts"])
+
+
+def ngram_log_ratio(documents: DataFrame, labels: DataFrame) -> np.ndarray:
+    """``log p_target - log p_corpus`` of each hash bucket, counted over all trusted and over all documents."""
+    good = labels.where("quality = 1").select("doc_id").hint("merge")  # labels grow with the corpus
+    corpus, target = trigram_counts(documents), trigram_counts(documents.join(good, "doc_id", "left_semi"))
     if not target.sum():
         return np.zeros(BUCKETS)
     base = (corpus + 1) / (corpus.sum() + BUCKETS)
@@ -136,7 +143,7 @@ def judge(documents: DataFrame, log_ratio: np.ndarray, threshold: float = THRESH
 
 def apply_quality_rules(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Judge every document; trusted text is that of documents which ``labels`` marks as good."""
-    return judge(documents, ngram_log_ratio(documents, trusted_ids(labels)), threshold)
+    return judge(documents, ngram_log_ratio(documents, labels), threshold)
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:

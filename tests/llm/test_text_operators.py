@@ -255,3 +255,10 @@ def test_quality_models_tell_junk_from_prose(spark):
     rules = {r.doc_id: r.quality_rules for r in apply_quality_rules(table, labels).collect()}
     assert rules[402].n_repeat_words == rules[402].n_words == 200 and rules[401].base_failed and rules[400].n_words == 0
     assert rules[300].n_symbols == 240 and apply_quality_rules(table.limit(0), labels).count() == 0
+
+
+def test_all_trusted_documents_count(spark):
+    rows = [(i, chr(0x4E00 + i) * 30) for i in range(21_000)]  # made up: each text has a script of its own
+    labels = spark.createDataFrame([(i, 1) for i, _ in rows], "doc_id long, quality int")
+    judged = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert judged.selectExpr("min(quality_rules.score)").first()[0] > -0.1
