@@ -6,6 +6,8 @@ an element's points are discounted by the share of its text inside links.  The
 best container is the article.  Sibling elements that score well or read like
 prose join it.  Parts that are never article text (menus, forms, adverts,
 comments and so on, known by their tag, role or class) are left out beforehand.
+Forms and class names can also wrap a whole page, so a part marked by them stays
+if it holds the page's heading or article, or more prose than all unmarked parts.
 
 Odd input: NULL and empty pages give an empty text, and so do pages without any
 text outside those parts.  Unclosed and stray tags are mended as browsers do.
@@ -38,7 +40,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "body", "html", "td", "th", "blockquote"}
 #: Elements and roles that never hold article text.
-ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "head", "svg", "object", "canvas", "template",
+ASIDE_TAGS = {"nav", "footer", "aside", "button", "select", "head", "svg", "object", "canvas", "template",
               "menu", "dialog", "audio", "video"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog",
                "menu", "menubar", "form"}
@@ -50,16 +52,23 @@ ASIDE_NAMES = set("ad ads adv advert adverts advertisement advertising adsense b
                   "subscribe taboola toolbar widget".split())
 
 
+#: Of these, the ones that mark discussions, which can be longer than the article and consist of article elements.
+DISCUSSION_NAMES = {"comment", "comments", "commentlist", "disqus", "replies", "reply", "respond"}
+
+
 class Element:
     """An element of the page with its own text blocks and scores."""
 
-    __slots__ = ("tag", "parent", "children", "aside", "main", "chars", "linked", "points")
+    __slots__ = ("tag", "parent", "children", "aside", "main", "chars", "linked", "points", "marked", "number", "prose", "holds")
 
     def __init__(self, tag: str, parent: Element | None, aside: bool, main: bool):
         self.tag, self.parent, self.aside, self.main = tag, parent, aside, main
         self.children: list[Element | str] = []
         self.chars = self.linked = 0
         self.points = 0.0
+        self.marked: Element | None = None  # the outermost part around it that is left out only by its name or as a form
+        self.number = self.prose = 0
+        self.holds: set[str] = set()
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -73,12 +82,33 @@ def _is_aside(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
         return True
     if attributes.get("role", "").lower() in ASIDE_ROLES or attributes.get("aria-hidden") == "true":
         return True
+    return False
+
+
+def _aside_names(tag: str, attributes: dict[str, str]) -> set[str]:
+    """Words that mark the element as a part beside the article, though it may wrap the article."""
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()
-    return tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(_NAME_PART.findall(names))
+    found = set() if tag in ("html", "body", "article", "main") else ASIDE_NAMES.intersection(_NAME_PART.findall(names))
+    return found | {"form"} if tag == "form" else found
 
 
 def parse_page(source: str) -> Element:
     """The page as a tree whose strings are finished text blocks; parts beside the article are left out."""
+    wrappers: set[int] = set()
+    while True:
+        root, marked = _parse(source, wrappers)
+        prose = root.chars - root.linked
+        found = {part.number for part, names in marked if part.holds & {"main", "h1"} or names.isdisjoint(DISCUSSION_NAMES)
+                 and ("article" in part.holds or part.prose > prose)}
+        if not found:
+            return root
+        wrappers |= found
+
+
+def _parse(source: str, wrappers: set[int]) -> tuple[Element, list[tuple[Element, set[str]]]]:
+    """The tree, and the outermost parts left out by name; elements numbered in ``wrappers`` are not."""
+    marked: list[tuple[Element, set[str]]] = []
+    number = 0
     root = node = Element("html", None, False, False)
     inline: list[str] = []
     links = linked = 0
@@ -97,6 +127,8 @@ def parse_page(source: str) -> Element:
         if text and not node.aside:
             inline.append(text)
             linked += len(text) if links else 0
+        elif text and node.marked and not links:
+            node.marked.prose += len(" ".join(text.split()))
 
     at = 0
     while match := _TOKEN.search(source, at):
@@ -131,12 +163,22 @@ def parse_page(source: str) -> Element:
                 node = found = found.parent
             attributes = _attributes(match[3]) if match[3] else {}
             in_article = node.main or tag in ("article", "main") or attributes.get("role") == "main"
-            child = Element(tag, node, node.aside or _is_aside(tag, attributes, in_article), in_article)
+            aside = _is_aside(tag, attributes, in_article)
+            child = Element(tag, node, node.aside or aside, in_article)
+            number += 1
+            child.number = number
+            if not aside:
+                child.marked = node.marked
+                if not child.aside and number not in wrappers and (names := _aside_names(tag, attributes)):
+                    child.aside, child.marked = True, child
+                    marked.append((child, names))
+                if child.marked:
+                    child.marked.holds.add("main" if attributes.get("role") == "main" else tag)
             node.children.append(child)
             node = child
     say(source[at:])
     flush()
-    return root
+    return root, marked
 
 
 def _score(node: Element, text: str, linked: int) -> None:

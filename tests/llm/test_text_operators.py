@@ -180,6 +180,15 @@ def test_main_text_of_a_page(spark):
     assert {(r.page_id, r.text) for r in extract_main_text(table).collect()} == {(1, want), (None, "")}
 
 
+def test_articles_in_marked_wrappers_stay():
+    prose = "A long, plain sentence of the article, made up for this test."
+    side = "<div class=sidebar>Beside</div><div id=comments><article>Nice, good, great, fine.</article></div>"
+    for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<form id=page>", "</form>"),
+                       ("<form><div class='ad-free'>", "</div></form>")):
+        assert main_text(f"<body>{start}<div><p>{prose}</p><p>{prose}</p></div>{side}{end}</body>") == f"{prose}\n\n{prose}"
+    assert main_text(f"<body><div><p>{prose}</p></div><div class=comments><p>{prose * 9}</p></div></body>") == prose
+
+
 def test_mix_reaches_targets(spark, documents):
     sized = documents.withColumn("size", word_count(documents.text))
     rows = mix_sources(sized, source_table(sized.select("source", "size"))).collect()
