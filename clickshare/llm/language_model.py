@@ -10,7 +10,7 @@ same size however many words a corpus has, while the counts cover every word.
 2. Write every text as class numbers.  Frequent words are looked up in a bounded
    table; the others find their counts by a join.
 3. Baum-Welch: each round adds up the expected uses of states, steps and classes over
-   all partitions.  The first rounds read one sixteenth of the training texts each,
+   all partitions.  The first rounds read a quarter of the training texts each,
    enough to tell the states apart; the last ones read all of them.
 4. The forward recursion, scaled at every word, gives the exact likelihood.  Texts
    longer than ``SEGMENT`` words are cut; each later segment is read from every state
@@ -43,8 +43,9 @@ OWN, ENDINGS = 1 << 14, 1 << 14  # class 0 is the end of a text, classes from OW
 CLASSES = OWN + ENDINGS
 LOOKED_UP = 1 << 20              # words in the table that every task holds
 SEGMENT, PIECE, GROUP_WORDS = 2048, 512, 1 << 18
-FIRST_ROUNDS, PARTS, LAST_ROUNDS = 10, 16, 2
+FIRST_ROUNDS, PARTS, LAST_ROUNDS = 8, 4, 2
 SMOOTHING = 50.0                 # uses of a state that follow the corpus instead of the state's own
+UNSEEN = 0.001                   # least uses granted to an ending
 STAY = 0.95                      # chance of staying in a state before anything is learnt
 END_KEY = 0
 
@@ -123,7 +124,9 @@ def summarise_counts(counts: DataFrame) -> Vocabulary:
 
     ends = tokens - int(used.sum()) - int(n[own].sum())
     shared = used + 0.5 * (different + 1)
-    weight = np.concatenate([[ends + 0.5], n[own], np.zeros(OWN - 1 - len(own)), shared])
+    once = next((s[1] for s in sizes if s[0] == 0), 0)  # as many uses as new texts will have of unseen words
+    unseen = UNSEEN + once * (different + 1) / (different.sum() + ENDINGS)
+    weight = np.concatenate([[ends + 0.5], n[own], np.zeros(OWN - 1 - len(own)), used + unseen])
     return Vocabulary(tokens, words, least, keys, np.log10(n + 0.5), classes, weight / weight.sum(), np.log10(shared))
 
 
