@@ -159,8 +159,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 part = batch.slice(first, size)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("held_out"), packed, pa.array(words + 1),
-                     pa.array(np.bincount(owner[hit], minlength=size)), pa.array(np.bincount(owner, logs, size)),
-                     pa.array(np.bincount(owner, within, size)),
+                     pa.array(np.bincount(owner[hit], minlength=size)), pa.array(np.bincount(owner, logs, size), pa.float64()),
+                     pa.array(np.bincount(owner, within, size), pa.float64()),
                      pa.ListArray.from_arrays(pa.array(rare), pa.array(keys[~hit]))],
                     names=["doc_id", "held_out", "classes", "n_tokens", "n_known", "count_logs", "class_logs", "rare"])
 
