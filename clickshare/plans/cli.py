@@ -2,7 +2,7 @@
 
     python -m clickshare.plans.cli counts --log PATH --out PATH [--key-index 0] [--attr-index 3]
     python -m clickshare.plans.cli totals --log PATH --out PATH
-    python -m clickshare.plans.cli direct-report --log PATH --out PATH [--key-index 0] [--attr-index 3]
+    python -m clickshare.plans.cli direct-report --log PATH --out PATH [--key-index 0] [--attr-index 3] [--strict]
     python -m clickshare.plans.cli staged-report --counts PATH --totals PATH --out PATH
     python -m clickshare.plans.cli staged-from-log --log PATH --work PATH --out PATH
     python -m clickshare.plans.cli log-and-counts-report --log PATH --counts PATH --out PATH
@@ -56,6 +56,7 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--key-index", type=_index, default=0)
         s.add_argument("--attr-index", type=_index, default=3)
         s.add_argument("--quarantine")
+    s.add_argument("--strict", action="store_true", help="fail, and write nothing, if a line lacks a token")
     s = log_job("totals", "clicks per app")
     s.add_argument("--quarantine")
     s = sub.add_parser("staged-report", help="JSON report from stored counts and totals")
@@ -104,7 +105,7 @@ def run(args: argparse.Namespace, spark: SparkSession | None = None) -> None:
                                       args.quarantine)
         elif args.job == "direct-report":
             jobs.run_direct_report(lines, args.out, jobs.LogParams(args.key_index, args.attr_index),
-                                   args.quarantine)
+                                   args.quarantine, args.strict)
         elif args.job == "totals":
             jobs.run_app_totals(lines, args.out, quarantine_path=args.quarantine)
         elif args.job == "staged-report":

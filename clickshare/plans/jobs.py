@@ -135,9 +135,35 @@ def run_app_totals(lines: DataFrame, out_path: str, key_index: int = 0,
     write_lines(_quarantine_part(combined), quarantine_path)
 
 
+class ShortLineError(ValueError):
+    """A strict run met log lines that lack a token it needs."""
+
+
+def _strict_counts(lines: DataFrame, params: LogParams) -> DataFrame:
+    """Counts of all lines, materialized; :class:`ShortLineError` if one lacks the key or attribute token."""
+    fields = line_fields(lines, params.key_index, params.attr_index)
+    work_root(lines.sparkSession)
+    both = F.col("app_id").isNotNull() & F.col("attr").isNotNull()
+    counts = (fields.groupBy(F.when(both, F.col("app_id")).alias("app_id"), F.when(both, F.col("attr")).alias("attr"))
+              .agg(F.count(F.lit(1)).alias("clicks")).checkpoint(eager=True))
+    short = counts.where("app_id IS NULL").first()
+    if short:
+        raise ShortLineError(f"{short.clicks} log lines have fewer than {params.min_tokens} tokens; nothing was written")
+    return counts
+
+
 def run_direct_report(lines: DataFrame, out_path: str, params: LogParams = LogParams(),
-                      quarantine_path: str | None = None) -> None:
-    """Write one JSON share document per app, from the log alone (and its quarantine, same scan)."""
+                      quarantine_path: str | None = None, strict: bool = False) -> None:
+    """Write one JSON share document per app, from the log alone (and its quarantine, same scan).
+
+    A ``strict`` run needs its tokens on every line.  One short line fails it with
+    :class:`ShortLineError` before anything at ``out_path`` is touched.
+    """
+    if strict:
+        if quarantine_path:
+            raise ValueError("a strict run has no quarantine")
+        write_lines(report_from_counts(_strict_counts(lines, params)), out_path, "json")
+        return
     if quarantine_path is None:
         write_lines(logshare.direct_report(lines, params.key_index, params.attr_index), out_path, "json")
         return

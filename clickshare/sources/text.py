@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -66,12 +67,27 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def split_rows(rows: DataFrame, good: Column, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``rows`` once, parted by a condition; returns the rows that meet it and the others, as stored.
+
+    So a job reads its input once for its result and for what it sets aside.  A
+    condition that is NULL is not met.
+    """
+    rows.withColumn("good", F.coalesce(good, F.lit(False))).write.mode("overwrite").partitionBy("good").parquet(path)
+    schema = StructType([*rows.schema.fields, StructField("good", BooleanType())])
+    stored = rows.sparkSession.read.schema(schema).parquet(path)
+    return stored.where("good").drop("good"), stored.where("NOT good").drop("good")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``, on whatever file system it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def path_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds the ``_SUCCESS`` marker of a finished write."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def complete_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
