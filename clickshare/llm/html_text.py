@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A comment, a declaration or a tag.  A quote opens a quoted value only directly after an equals sign.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _NAME_PART = re.compile(r"[a-z]+")
 
@@ -56,6 +57,10 @@ ASIDE_NAMES = set("ad ads adv advert adverts advertisement advertising adsense b
 DISCUSSION_NAMES = {"comment", "comments", "commentlist", "disqus", "replies", "reply", "respond"}
 
 
+#: How far up the tree a text block gives points; further up they would be less than a hundredth.
+LEVELS = 40
+
+
 class Element:
     """An element of the page with its own text blocks and scores."""
 
@@ -108,6 +113,7 @@ def parse_page(source: str) -> Element:
 def _parse(source: str, wrappers: set[int]) -> tuple[Element, list[tuple[Element, set[str]]]]:
     """The tree, and the outermost parts left out by name; elements numbered in ``wrappers`` are not."""
     marked: list[tuple[Element, set[str]]] = []
+    elements: list[Element] = []
     number = 0
     root = node = Element("html", None, False, False)
     inline: list[str] = []
@@ -130,10 +136,12 @@ def _parse(source: str, wrappers: set[int]) -> tuple[Element, list[tuple[Element
         elif text and node.marked and not links:
             node.marked.prose += len(" ".join(text.split()))
 
-    at = 0
-    while match := _TOKEN.search(source, at):
+    at, end_of_tags = 0, source.rfind(">") + 1
+    while at < end_of_tags and (match := _TOKEN.search(source, at, end_of_tags)):
         say(source[at: match.start()])
         at = match.end()
+        if match[0].startswith("<!--") and not match[0].endswith("-->"):
+            at = len(source)
         closing, tag = match[1], (match[2] or "").lower()
         if not tag:
             continue
@@ -175,9 +183,13 @@ def _parse(source: str, wrappers: set[int]) -> tuple[Element, list[tuple[Element
                 if child.marked:
                     child.marked.holds.add("main" if attributes.get("role") == "main" else tag)
             node.children.append(child)
+            elements.append(child)
             node = child
     say(source[at:])
     flush()
+    for child in reversed(elements):  # inner elements first
+        child.parent.chars += child.chars
+        child.parent.linked += child.linked
     return root, marked
 
 
@@ -187,13 +199,8 @@ def _score(node: Element, text: str, linked: int) -> None:
     holder = node.parent if node.tag in ("p", "pre", "h1", "h2", "h3", "h4", "h5", "h6") and node.parent else node
     node.chars += len(text)
     node.linked += linked
-    above = node.parent
-    while above is not None:
-        above.chars += len(text)
-        above.linked += linked
-        above = above.parent
     level = 0
-    while holder is not None:
+    while holder is not None and level < LEVELS:
         holder.points += points * share
         level += 1
         share = 1 / 2 if level == 1 else 1 / (3 * level)
