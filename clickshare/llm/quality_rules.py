@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
+from clickshare.llm.columns import keeps_columns
 from clickshare.llm.fingerprints import (
     IS_WORD, per_row, prefix_hash, repeated_words, repeats, span_hash, text_blocks, word_spans)
 
@@ -146,6 +147,7 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame, threshold: floa
     return judge(documents, ngram_log_ratio(documents, labels), threshold)
 
 
+@keeps_columns
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the rules; columns stay."""
     return apply_quality_rules(documents, labels).where("quality_rules.kept").drop("quality_rules")

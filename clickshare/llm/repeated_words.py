@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickshare.llm.columns import keeps_columns
 from clickshare.llm.fingerprints import prefix_hash, span_hash, text_blocks, window_starts, word_spans
 from clickshare.llm.repeats import (
     Items, compare_by_anchor, identified, join_summary, repeated_runs, span_marks, window_span, with_spans)
@@ -98,6 +99,7 @@ def repeated_word_spans(rows: DataFrame) -> DataFrame:
     return compare_by_anchor(runs, _later_windows).union(later)
 
 
+@keeps_columns
 def remove_repeated_words(documents: DataFrame) -> DataFrame:
     """The documents without passages that occurred earlier; columns stay, ``n_chars`` follows the text.
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from clickshare.llm.columns import keeps_columns
 from clickshare.session import work_root
 
 BLOCK_WORDS = 16
@@ -113,6 +114,7 @@ def source_table(sized: DataFrame) -> DataFrame:
     return capped_targets(sources.withColumn("weight", ((rank - 1) % 3 + 1).cast("double")))
 
 
+@keeps_columns
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as it is taken, the last time perhaps only its first words.
 

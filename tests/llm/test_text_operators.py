@@ -180,6 +180,24 @@ def test_main_text_of_a_page(spark):
     assert {(r.page_id, r.text) for r in extract_main_text(table).collect()} == {(1, want), (None, "")}
 
 
+def test_quotes_in_attributes_swallow_nothing():
+    page = "<p data-x=don't>First.</p><p>It isn't lost.</p><p title='a > b' id=\"c>d\">Third.</p><p class=\"open>Last one.</p>"
+    assert main_text(page) == "First.\n\nIt isn't lost.\n\nThird.\n\nLast one."
+    assert main_text('<a "x' * 20_000) and main_text("<div>text, " * 8_000).count("text") == 8_000
+
+
+def test_columns_of_any_name_pass_through(spark):
+    """Columns named like those that the operators use inside."""
+    names = ["quality_rules", "row", "spans", "starts", "size", "taken", "target", "_order", "a.b"]
+    rows = [(i, made_up_text(i, 60), "s", *[f"{n}{i}" for n in names]) for i in range(6)]
+    documents = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    for kept in (keep_good_documents(documents, labels), near_duplicates.drop_near_duplicates(documents),
+                 repeated_words.remove_repeated_words(documents), mix_documents(documents)):
+        assert kept.columns == documents.columns
+        assert {tuple(r)[3:] for r in kept.collect()} == {r[3:] for r in rows}  # the mix may cut a text
+
+
 def test_articles_in_marked_wrappers_stay():
     prose = "A long, plain sentence of the article, made up for this test."
     side = "<div class=sidebar>Beside</div><div id=comments><article>Nice, good, great, fine.</article></div>"
