@@ -24,7 +24,6 @@ from clickshare.operators.ordering import with_global_position
 from clickshare.operators.shares import collect_share_map as fold_share_map
 from clickshare.operators.shares import (
     join_counts_totals,
-    report_from_counts_and_totals,
     share_report,
     share_table,
     top_attributes,
@@ -33,7 +32,7 @@ from clickshare.operators.upsert import counts_vs_totals
 from clickshare.plans import jobs, logshare, quality, widelog
 from clickshare.session import new_work_dir
 from clickshare.sources import clicks, narrow, reports, stored, wide
-from clickshare.sources.text import read_lines, read_report, read_table, write_lines, write_table, write_tsv
+from clickshare.sources.text import read_lines, read_report, read_table, split_rows, write_lines, write_table, write_tsv
 from clickshare.streaming import jobs as streams
 
 KEY_INDEX = 0
@@ -144,15 +143,15 @@ def _total_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid stored count lines as typed rows; the other lines go to quarantine."""
-    _keep_quarantine(stored.count_line_quarantine(_count_lines(spark, folder)), "stored-counts")
-    return stored.read_stored_counts(_count_lines(spark, folder))
+    """Valid stored count lines as typed rows; the other lines go to quarantine, in the same pass."""
+    lines = stored.parsed_count_lines(_count_lines(spark, folder))
+    return split_rows(lines, F.col("valid"), new_work_dir(spark, "stored-counts"))[0].select("app_id", "attr", "clicks")
 
 
 def read_stored_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid stored total lines as typed rows; the other lines go to quarantine."""
-    _keep_quarantine(stored.total_line_quarantine(_total_lines(spark, folder)), "stored-totals")
-    return stored.read_stored_totals(_total_lines(spark, folder))
+    """Valid stored total lines as typed rows; the other lines go to quarantine, in the same pass."""
+    lines = stored.parsed_total_lines(_total_lines(spark, folder))
+    return split_rows(lines, F.col("valid"), new_work_dir(spark, "stored-totals"))[0].select("app_id", "total")
 
 
 def _valid_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,11 +174,8 @@ def counts_totals_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def staged_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON report from stored counts and stored totals alone."""
-    def run(report: str, bad: str) -> None:
-        jobs.write_stored_quarantine(bad, _count_lines(spark, folder), _total_lines(spark, folder))
-        write_lines(report_from_counts_and_totals(*_staged_inputs(spark, folder)), report, "json")
-
-    return _stored_report(spark, "staged-report", run)
+    return _stored_report(spark, "staged-report", lambda report, bad: jobs.write_staged_report(
+        _count_lines(spark, folder), _total_lines(spark, folder), report, bad))
 
 
 def staged_share_long(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ jobs use that marker to tell finished stages from interrupted ones.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from clickshare.operators.logs import line_fields, needed_tokens
 from clickshare.operators.shares import report_from_counts, report_from_counts_and_totals, share_report
 from clickshare.operators.upsert import add_by_key
 from clickshare.plans import logshare
-from clickshare.session import work_root
+from clickshare.session import new_work_dir, work_root
 from clickshare.sources import stored
 from clickshare.sources.clicks import first_deliveries
-from clickshare.sources.text import path_complete, read_lines, read_report, write_lines, write_tsv
+from clickshare.sources.text import path_complete, read_lines, read_report, split_rows, write_lines, write_tsv
 
 
 #: Copies of one quarantined line that are held at a time.
@@ -184,23 +185,38 @@ def log_and_counts_report(lines: DataFrame, count_lines: DataFrame) -> DataFrame
     return report_from_counts_and_totals(counts, logshare.app_totals(lines))
 
 
-def write_stored_quarantine(quarantine_dir: str, count_lines: DataFrame | None = None,
-                            total_lines: DataFrame | None = None) -> None:
-    """Store the unparsable and the conflicting lines of stored counts and totals, as they were."""
-    if count_lines is not None:
-        write_lines(stored.count_line_quarantine(count_lines), f"{quarantine_dir}/count_lines")
-        write_lines(stored.conflicting_count_lines(count_lines), f"{quarantine_dir}/count_conflicts")
+def checked_stored_lines(quarantine_dir: str, count_lines: DataFrame,
+                         total_lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Read stored counts and totals once; returns the rows of the valid lines, repeats included.
+
+    The other lines are stored as they were in text folders of ``quarantine_dir``: ``reason=count_lines`` and
+    ``reason=total_lines`` hold those that do not parse, ``reason=count_conflicts`` and ``reason=total_conflicts``
+    valid ones that contradict each other.
+    """
+    work = new_work_dir(count_lines.sparkSession, "stored-lines")
+    counts, bad = split_rows(stored.parsed_count_lines(count_lines), F.col("valid"), f"{work}/counts")
+    left_out, totals = {"count_lines": bad, "count_conflicts": stored.conflicting_count_lines(counts)}, None
     if total_lines is not None:
-        write_lines(stored.total_line_quarantine(total_lines), f"{quarantine_dir}/total_lines")
-        write_lines(stored.conflicting_total_lines(total_lines), f"{quarantine_dir}/total_conflicts")
+        totals, bad = split_rows(stored.parsed_total_lines(total_lines), F.col("valid"), f"{work}/totals")
+        left_out |= {"total_lines": bad, "total_conflicts": stored.conflicting_total_lines(totals)}
+    tagged = [rows.select("value", F.lit(reason).alias("reason")) for reason, rows in left_out.items()]
+    reduce(DataFrame.union, tagged).write.mode("overwrite").partitionBy("reason").text(quarantine_dir)
+    return counts, totals
+
+
+def write_staged_report(count_lines: DataFrame, total_lines: DataFrame, out_path: str, quarantine_dir: str) -> None:
+    """Write the report from stored lines, and the lines it leaves out, from one read of each."""
+    counts, totals = stored.without_conflicts(*checked_stored_lines(quarantine_dir, count_lines, total_lines))
+    write_lines(report_from_counts_and_totals(counts, totals), out_path, "json")
 
 
 def run_staged_report(spark: SparkSession, counts_path: str, totals_path: str, out_path: str,
                       quarantine_dir: str | None = None) -> None:
     """Write the report built from stored counts and totals (and what was quarantined from them)."""
-    write_lines(staged_report(spark, counts_path, totals_path), out_path, "json")
     if quarantine_dir:
-        write_stored_quarantine(quarantine_dir, read_lines(spark, counts_path), read_lines(spark, totals_path))
+        write_staged_report(read_lines(spark, counts_path), read_lines(spark, totals_path), out_path, quarantine_dir)
+    else:
+        write_lines(staged_report(spark, counts_path, totals_path), out_path, "json")
 
 
 def run_log_and_counts_report(lines: DataFrame, count_lines: DataFrame, out_path: str,
@@ -211,9 +227,8 @@ def run_log_and_counts_report(lines: DataFrame, count_lines: DataFrame, out_path
         write_lines(log_and_counts_report(lines, count_lines), out_path, "json")
         return
     combined = totals_with_quarantine(lines)
-    counts = stored.consistent_counts(stored.read_stored_counts(count_lines))
+    counts = stored.consistent_counts(checked_stored_lines(quarantine_dir, count_lines)[0])
     write_lines(report_from_counts_and_totals(counts, _totals_part(combined)), out_path, "json")
-    write_stored_quarantine(quarantine_dir, count_lines=count_lines)
     write_lines(_quarantine_part(combined), f"{quarantine_dir}/log_lines")
 
 
@@ -248,12 +263,12 @@ def _merge_into(target: str, stored_counts: DataFrame, stored_totals: DataFrame,
     """Write the stored counts and totals plus one log batch, from one scan of the batch."""
     work_root(lines.sparkSession)
     batch = logshare.attribute_counts(lines, params.key_index, params.attr_index).checkpoint(eager=True)
-    base = stored.consistent_counts(stored.read_stored_counts(stored_counts))
+    counts, totals = checked_stored_lines(f"{target}/quarantine", stored_counts, stored_totals)
+    base = stored.consistent_counts(counts)
     write_tsv(add_by_key(base, batch, ["app_id", "attr"], "clicks"), f"{target}/counts", ["app_id", "attr", "clicks"])
-    base = stored.consistent_totals(stored.read_stored_totals(stored_totals))
+    base = stored.consistent_totals(totals)
     totals = batch.groupBy("app_id").agg(F.sum("clicks").alias("total"))
     write_tsv(add_by_key(base, totals, ["app_id"], "total"), f"{target}/totals", ["app_id", "total"])
-    write_stored_quarantine(f"{target}/quarantine", stored_counts, stored_totals)
 
 
 def apply_batch(spark: SparkSession, store_dir: str, batch_id: str, stored_counts: DataFrame,

@@ -37,12 +37,6 @@ def read_stored_counts(lines: DataFrame, value: str = "value") -> DataFrame:
                                      F.get(fields, 2).cast("long").alias("clicks")])
 
 
-def count_line_quarantine(lines: DataFrame, value: str = "value") -> DataFrame:
-    """The count lines that do not parse, as stored."""
-    _, valid = _count_fields(value)
-    return lines.filter(~F.coalesce(valid, F.lit(False))).select(value)
-
-
 def _total_tokens(lines: DataFrame, value: str):
     tok = with_tokens(lines.select(value), value, "_tokens")
     valid = (F.size("_tokens") >= 2) & fits_long(token_at("_tokens", 1))
@@ -56,10 +50,18 @@ def read_stored_totals(lines: DataFrame, value: str = "value") -> DataFrame:
                                    token_at("_tokens", 1).cast("long").alias("total")])
 
 
-def total_line_quarantine(lines: DataFrame, value: str = "value") -> DataFrame:
-    """The total lines that do not parse, as stored."""
+def parsed_count_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Every count line with its ``app_id``, ``attr`` and ``clicks``, and whether it is ``valid``."""
+    fields, valid = _count_fields(value)
+    return lines.select(value, F.get(fields, 0).alias("app_id"), F.get(fields, 1).alias("attr"),
+                        F.get(fields, 2).try_cast("long").alias("clicks"), F.coalesce(valid, F.lit(False)).alias("valid"))
+
+
+def parsed_total_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Every total line with its ``app_id`` and ``total``, and whether it is ``valid``."""
     tok, valid = _total_tokens(lines, value)
-    return rows_where(tok, ~F.coalesce(valid, F.lit(False)), [F.col(value)])
+    return tok.select(value, token_at("_tokens", 0).alias("app_id"), token_at("_tokens", 1).try_cast("long").alias("total"),
+                      F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
 def consistent_counts(counts: DataFrame) -> DataFrame:
@@ -103,10 +105,13 @@ def staged_inputs(count_lines: DataFrame, total_lines: DataFrame) -> tuple[DataF
     stored totals conflict is left out of both sides, so it gets no report
     row rather than one divided by a missing total.
     """
-    valid_totals = read_stored_totals(total_lines)
-    conflicting = total_conflicts(valid_totals).select("app_id")
-    counts = consistent_counts(read_stored_counts(count_lines)).join(conflicting, on="app_id", how="left_anti")
-    return counts, consistent_totals(valid_totals)
+    return without_conflicts(read_stored_counts(count_lines), read_stored_totals(total_lines))
+
+
+def without_conflicts(counts: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What :func:`staged_inputs` returns, from the rows of valid lines."""
+    conflicting = total_conflicts(totals).select("app_id")
+    return consistent_counts(counts).join(conflicting, on="app_id", how="left_anti"), consistent_totals(totals)
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -119,19 +124,11 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
     return read_stored_totals(spark.read.text(path))
 
 
-def conflicting_count_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """The valid count lines whose (app, attr) pair is stored with different counts, as stored."""
-    fields, valid = _count_fields(value)
-    parsed = rows_where(lines, valid, [F.col(value), F.get(fields, 0).alias("app_id"),
-                                       F.get(fields, 1).alias("attr"), F.get(fields, 2).cast("long").alias("clicks")])
-    bad = count_conflicts(parsed.select("app_id", "attr", "clicks")).select("app_id", "attr")
-    return parsed.join(bad, on=["app_id", "attr"], how="left_semi").select(value)
+def conflicting_count_lines(counts: DataFrame, value: str = "value") -> DataFrame:
+    """Of valid count lines with their fields, those whose (app, attr) pair has different counts, as stored."""
+    return counts.join(count_conflicts(counts).select("app_id", "attr"), ["app_id", "attr"], "left_semi").select(value)
 
 
-def conflicting_total_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """The valid total lines of apps stored with different totals, as stored."""
-    tok, valid = _total_tokens(lines, value)
-    parsed = rows_where(tok, valid, [F.col(value), token_at("_tokens", 0).alias("app_id"),
-                                     token_at("_tokens", 1).cast("long").alias("total")])
-    bad = total_conflicts(parsed.select("app_id", "total")).select("app_id")
-    return parsed.join(bad, on="app_id", how="left_semi").select(value)
+def conflicting_total_lines(totals: DataFrame, value: str = "value") -> DataFrame:
+    """Of valid total lines with their fields, those of apps with different totals, as stored."""
+    return totals.join(total_conflicts(totals).select("app_id"), "app_id", "left_semi").select(value)

@@ -189,10 +189,10 @@ def test_command_line_quarantines(spark, tmp_path):
     assert text(tmp_path / "t") == ["101\t1", "9\t1"] and text(q / "totals") == ["0\t   "]
     run("staged-report", "--counts", counts, "--totals", totals, "--out", tmp_path / "r", "--quarantine", q / "staged")
     assert text(tmp_path / "r") == ['{"101":{"Tab3,4":"0.75"}}']
-    assert text(q / "staged" / "count_lines") == ["bad line"]
-    assert text(q / "staged" / "count_conflicts") == ["101\tx\t1", "101\tx\t2"]
-    assert text(q / "staged" / "total_lines") == ["no-total"]
-    assert text(q / "staged" / "total_conflicts") == ["7\t1", "7\t2"]
+    assert text(q / "staged" / "reason=count_lines") == ["bad line"]
+    assert text(q / "staged" / "reason=count_conflicts") == ["101\tx\t1", "101\tx\t2"]
+    assert text(q / "staged" / "reason=total_lines") == ["no-total"]
+    assert text(q / "staged" / "reason=total_conflicts") == ["7\t1", "7\t2"]
     run("log-and-counts-report", "--log", log, "--counts", counts, "--out", tmp_path / "lc", "--quarantine", q / "lc")
     assert text(q / "lc" / "log_lines") == ["0\t   "]
     run("staged-from-log", "--log", log, "--work", tmp_path / "w", "--out", tmp_path / "sfl",
@@ -201,7 +201,7 @@ def test_command_line_quarantines(spark, tmp_path):
     run("merge-batch", "--counts", counts, "--totals", totals, "--log", log, "--store", tmp_path / "store",
         "--batch-id", "b1", "--report", tmp_path / "inc")
     assert text(tmp_path / "inc") == ['{"101":{"Tab3,4":"0.8"}}']
-    assert text(tmp_path / "store" / "state=1" / "quarantine" / "count_lines") == ["bad line"]
+    assert text(tmp_path / "store" / "state=1" / "quarantine" / "reason=count_lines") == ["bad line"]
     table = tmp_path / "clicks"
     spark.createDataFrame([(1, "a", "m"), (1, "a", "m"), (2, "a", None), (3, None, "m")],
                           "click_id long, app_id string, device_model string").write.parquet(str(table))
