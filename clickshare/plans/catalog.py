@@ -77,8 +77,8 @@ def select_log_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_click_log(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed 7-token log lines as a typed table; the other lines go to quarantine."""
-    _keep_quarantine(narrow.click_log_quarantine(_log(spark, folder)), "narrow-typed")
-    return _stored_table(narrow.parse_click_log(_log(spark, folder)), "narrow-typed")
+    lines = narrow.typed_click_log(_log(spark, folder))
+    return split_rows(lines, F.col("line").isNull(), new_work_dir(spark, "narrow-typed"))[0].drop("line")
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,8 +317,8 @@ def _wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_wide_log(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed wide log lines as a typed table; the other lines go to quarantine."""
-    _keep_quarantine(wide.wide_quarantine(_wide(spark, folder)), "wide-typed")
-    return _stored_table(wide.parse_wide_log(_wide(spark, folder)), "wide-typed")
+    lines = wide.typed_wide_log(_wide(spark, folder))
+    return split_rows(lines, F.col("line").isNull(), new_work_dir(spark, "wide-typed"))[0].drop("line")
 
 
 def wide_log_share_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,14 @@ def parse_click_log(lines: DataFrame, value: str = "value") -> DataFrame:
     return rows_where(tok, _well_formed(), cols)
 
 
+def typed_click_log(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Every line once: the typed columns of well-formed lines, and in ``line`` the text of all others."""
+    tok = with_tokens(lines.select(value), value, "_tokens")
+    cols = [token_at("_tokens", i).alias(name) for i, name in enumerate(TEXT_FIELDS)]
+    cols += [token_at("_tokens", 5 + i).try_cast("int").alias(name) for i, name in enumerate(FLAG_FIELDS)]
+    return tok.select(F.when(~F.coalesce(_well_formed(), F.lit(False)), F.col(value)).alias("line"), *cols)
+
+
 def click_log_quarantine(lines: DataFrame, value: str = "value") -> DataFrame:
     """The lines without the 7-token layout, as stored."""
     tok = with_tokens(lines.select(value), value, "_tokens")

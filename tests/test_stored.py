@@ -21,7 +21,7 @@ def test_count_lines_parse_and_quarantine(spark):
     df = lines_df(spark, lines)
     got = sorted(tuple(r) for r in stored.read_stored_counts(df).collect())
     assert got == [("a", "", 2), ("a", "v", 5), ("a", "x", 3), ("d", "space x", 7), ("e", "x", 7)]
-    bad = sorted(r.value for r in stored.count_line_quarantine(df).collect())
+    bad = sorted(r.value for r in stored.parsed_count_lines(df).where("NOT valid").collect())
     assert bad == sorted(["a\ty\t12.0", "a\tz\t", "a\tw\t-3", "b\tq", "c\tu\t99999999999999999999"])
 
 
