@@ -392,17 +392,16 @@ def click_ext_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_channel_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks whose extension gives exactly one string channel; the others go to quarantine."""
-    _keep_quarantine(clicks.channel_quarantine(_clicks(spark, folder)), "strict-channel")
-    return (clicks.strict_channel(_clicks(spark, folder).select("click_id", "ext"))
-            .filter(F.col("ch").isNotNull()).select("click_id", "ch"))
+    read = clicks.strict_channel(_clicks(spark, folder).select("click_id", "ext"))
+    return split_rows(read, F.col("ch").isNotNull(), new_work_dir(spark, "strict-channel"))[0].select("click_id", "ch")
 
 
 def channel_share_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, the share of clicks by channel from the extension, as JSON."""
-    channels = clicks.ext_fields(_clicks(spark, folder).select("click_id", "app_id", "ext"))
-    _keep_quarantine(channels.where("app_id IS NULL OR ch IS NULL").select("click_id", "app_id", "ext"),
-                     "channel-report")
-    return share_report(channels, "app_id", "ch")
+    channels = clicks.ext_fields(_clicks(spark, folder).select("click_id", "app_id", "ext")).select(
+        "click_id", "app_id", "ext", "ch")
+    usable = F.col("app_id").isNotNull() & F.col("ch").isNotNull()
+    return share_report(split_rows(channels, usable, new_work_dir(spark, "channel-report"))[0], "app_id", "ch")
 
 
 def events_props_k_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,16 +417,14 @@ def _parsed_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_report_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Entries of the valid stored reports as (app_id, attr, share_text) rows; other lines go to quarantine."""
-    parsed = _parsed_reports(spark, folder)
-    _keep_quarantine(reports.report_quarantine(parsed), "report-entries")
-    return report_ops.report_entries(reports.valid_reports(parsed))
+    good, _ = split_rows(_parsed_reports(spark, folder), F.col("reason").isNull(), new_work_dir(spark, "report-entries"))
+    return report_ops.report_entries(good.select("app_id", "entries"))
 
 
 def flatten_report_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid stored report's entries as one sorted text; other lines go to quarantine."""
-    parsed = _parsed_reports(spark, folder)
-    _keep_quarantine(reports.report_quarantine(parsed), "report-text")
-    return report_ops.report_entry_text(reports.valid_reports(parsed))
+    good, _ = split_rows(_parsed_reports(spark, folder), F.col("reason").isNull(), new_work_dir(spark, "report-text"))
+    return report_ops.report_entry_text(good.select("app_id", "entries"))
 
 
 def report_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
