@@ -4,8 +4,9 @@ The template is any function from a list of ``(role, text)`` turns to a string.
 To find where each turn ends up, the turns are rendered one more at a time: what
 an output adds to the one before is the new turn's span.  If an output does not
 start with the one before, the template rewrites history; no loss mask can be
-trusted then, so the conversation is flagged and gets none.  Rendering a turn
-with a probe text shows where its text starts within its span.
+trusted then, so the conversation is flagged and gets none.  Rendering the same
+turns once more with a probe in place of the newest text shows where that text
+starts and ends: everything around it stays the same.
 
 Odd input: NULL roles and texts read as empty.  Rows that repeat a turn number
 are turns of their own, ordered by role and text.  NULL is a conversation id like
@@ -72,6 +73,12 @@ def read_marked_turns(formatted: str) -> list[Turn]:
     return turns
 
 
+def probe_for(text: str) -> str:
+    """A digit with which ``text`` neither starts nor ends, with or without the white space around it."""
+    edges = {part[at] for part in (text, text.strip()) if part for at in (0, -1)}
+    return next(digit for digit in "01234" if digit not in edges)
+
+
 def locate_turns(turns: list[Turn], template: Template) -> tuple[str, list[int], list[tuple[int, int]] | None]:
     """Render turn by turn: the output, the end of each turn in it, and the span of each text.
 
@@ -81,16 +88,16 @@ def locate_turns(turns: list[Turn], template: Template) -> tuple[str, list[int],
     for n, (role, text) in enumerate(turns):
         before, output = output, template(turns[: n + 1])
         ends.append(len(output))
-        if texts is None or not output.startswith(before):
+        if texts is None:
+            continue
+        probed = template([*turns[:n], (role, probe_for(text))])
+        if not (output.startswith(before) and probed.startswith(before)):
             texts = None
             continue
-        if n + 1 < len(turns) or text:
-            empty, probe = (template([(role, x)]) for x in ("", "\0"))
-            head = len(os.path.commonprefix([empty, probe]))
-            tail = len(empty) - head
-            texts.append((len(before) + head, len(output) - tail))
-        else:
-            texts.append((len(output), len(output)))
+        added, other = output[len(before):], probed[len(before):]
+        head = len(os.path.commonprefix([added, other]))
+        tail = len(os.path.commonprefix([added[head:][::-1], other[head:][::-1]]))
+        texts.append((len(before) + head, len(output) - tail))
     return output, ends, texts
 
 

@@ -1,6 +1,7 @@
 """Operators on text against brute force or exact round trips, with small made-up rows."""
 
 import hashlib
+import json
 import os
 import re
 
@@ -167,6 +168,17 @@ def test_templates_that_rewrite_history_are_noticed(spark):
     assert row.rewrites_history and row.loss_spans == []
 
 
+def test_texts_are_found_within_the_conversation():
+    def headed(turns):  # a header once, at the start, and texts without the white space around them
+        return "Made-up assistant rules\n" + "".join(f"[{role}] {text.strip()} [0]\n" for role, text in turns)
+
+    told = ["general answer text", " 0 in front", "behind 1 \n", "", "0", "[assistant]"]
+    for template in (headed, marked_turns, lambda turns: json.dumps(turns)[:-1]):
+        text, ends, spans = locate_turns([("assistant", t) for t in told], template)
+        assert ends[-1] == len(text)
+        assert [text[a:b].strip() for a, b in spans] == [json.dumps(t)[1:-1].strip() if text[0] == "[" else t.strip() for t in told]
+
+
 def test_main_text_of_a_page(spark):
     article = "<h1>Title &amp; more</h1><p>First,  long\n paragraph with <b>bold</b> words.<p>Second<br>one, a <a href=x>link</a>."
     page = f"""<html><head><title>no</title><style>p{{}}</style></head><body><header>Site</header><nav><a>Menu</a></nav>
