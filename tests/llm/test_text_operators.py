@@ -296,6 +296,21 @@ def test_quality_models_tell_junk_from_prose(spark):
     assert rules[300].n_symbols == 240 and apply_quality_rules(table.limit(0), labels).count() == 0
 
 
+def test_exchanged_letters_lower_the_quality(spark):
+    syllables = ["ba", "con", "de", "el", "fir", "gan", "mo", "ne", "ri", "sta", "tu", "ver"]  # made up, as are the texts
+    words = [a + b for a in syllables for b in syllables]
+    rng = np.random.default_rng(2)
+    prose = [(i, " ".join(rng.choice(words, 90)).capitalize() + ".") for i in range(300)]
+    junk = [(i, " ".join("".join(rng.choice(list("bcdfghjklmnpqrstvwxz0123$"), 7)) for _ in range(60))) for i in range(300, 340)]
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    gibberish = [(i + 1000, text.lower().translate(str.maketrans(letters, letters[7:] + letters[:7])).capitalize()) for i, text in prose]
+    table = spark.createDataFrame(prose + junk, "doc_id long, text string")
+    model = fit_quality_model(table, spark.createDataFrame([(i,) for i in range(0, 300, 2)], "doc_id long"))
+    scored = score_quality(spark.createDataFrame(prose[1::2] + gibberish[1::2], "doc_id long, text string"), model)
+    scores = {r.doc_id: r.score for r in scored.collect()}
+    assert min(s for i, s in scores.items() if i < 1000) > max(s for i, s in scores.items() if i >= 1000)
+
+
 def test_all_trusted_documents_count(spark):
     rows = [(i, chr(0x4E00 + i) * 30) for i in range(21_000)]  # made up: each text has a script of its own
     labels = spark.createDataFrame([(i, 1) for i, _ in rows], "doc_id long, quality int")
