@@ -26,6 +26,7 @@ from clickshare.llm.fingerprints import prefix_hash, sliding_min, span_hash, tex
 GROUP_RUNS = 20_000
 BATCH_BYTES = 4 << 20
 _PLACE_BITS = np.uint64(26)
+STRETCH = 1 << 25  # places that are ranked together, with room for a window
 
 
 class Items(NamedTuple):
@@ -50,6 +51,17 @@ class Runs(NamedTuple):
 Splitter = Callable[[np.ndarray, np.ndarray], Items]
 
 
+def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of each ``width`` consecutive hashes stands; the first of those with equal upper bits."""
+    found = []
+    for at in range(0, len(hashes) - width + 1, STRETCH):
+        part = hashes[at: at + STRETCH + width - 1]
+        ranked = part >> _PLACE_BITS << _PLACE_BITS | np.arange(len(part), dtype=np.uint64)
+        place = sliding_min(ranked, width) & np.uint64((1 << int(_PLACE_BITS)) - 1)
+        found.append(place.astype(np.int64) + at)
+    return np.concatenate(found)
+
+
 def anchored_runs(items: Items, length: int, context: int) -> Runs:
     """All windows of a block as runs that share an anchor."""
     starts, owner = window_starts(items.rows, length)
@@ -57,9 +69,7 @@ def anchored_runs(items: Items, length: int, context: int) -> Runs:
         return Runs(*[np.zeros(0, dtype=np.int64)] * 5)
     places = np.arange(len(items.values) - context + 1)
     grams = span_hash(prefix_hash(items.values), places, places + context)
-    ranked = grams >> _PLACE_BITS << _PLACE_BITS | places.astype(np.uint64)
-    least = sliding_min(ranked, length - context + 1)
-    anchor = (least[starts] & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64)
+    anchor = least_places(grams, length - context + 1)[starts]
     change = np.flatnonzero((anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])) + 1
     head, tail = np.append(0, change), np.append(change, len(starts)) - 1
     return Runs(owner[head], starts[head], starts[tail], anchor[head], grams[anchor[head]].view(np.int64))

@@ -97,6 +97,14 @@ def test_repeated_bytes_go_everywhere(spark, documents, monkeypatch, limit):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_anchors_do_not_depend_on_the_length_of_a_text(monkeypatch):
+    hashes = np.random.default_rng(4).integers(0, 50, 3000).astype(np.uint64) << np.uint64(40)  # many ties
+    want = [at + int(np.argmin(hashes[at: at + 15])) for at in range(len(hashes) - 14)]
+    for stretch in (1 << 25, 1000, 7):
+        monkeypatch.setattr(repeats, "STRETCH", stretch)
+        assert repeats.least_places(hashes, 15).tolist() == want
+
+
 def test_deep_shallow_order_sorts():
     random = np.random.default_rng(5)
     for _ in range(200):
