@@ -8,10 +8,10 @@ is sparse.  Neighbours whose sketches agree well enough are candidates.
 Candidates that hang together are compared on their full sets, all with all in
 groups of bounded size; candidates across groups are compared one by one until
 none is left between different components.  Links that the orders miss, as they
-can where many texts are almost similar enough, come from a prefix filter: two
-similar sets share one of their rarest shingles.  So all sets of different
-components that share one are compared as well, and no link is lost.  Before
-that, parity bits rule out pairs that differ in too many shingles.
+can where many texts are almost similar enough, come from groups of shingles: two
+similar sets differ in so few shingles that some groups are the same in both.  So
+all sets of different components that share one are compared as well, and no link
+is lost.  Before that, parity bits rule out pairs that differ in too many shingles.
 
 Odd input: documents without words link with nothing and are their own
 component.  Repeated rows and repeated ids share a node if their sets are equal.
@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -41,9 +42,7 @@ SKETCH_VALUES = 64
 NEIGHBOURS = 4
 MIN_AGREEMENT = 38
 GROUP_NODES = 1024
-COUNTED_DOCUMENTS, COUNT_BITS = 1 << 13, 20
 PAIRS_AT_ONCE = 1 << 20
-PARITY_WORDS = 8
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"): ord("Z") + 1] += 32
@@ -87,14 +86,18 @@ def _nodes(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack(sums, axis=1).view(np.uint8).reshape(-1, 16)
 
 
-def parity_bits(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A line of bytes for each set, whose bits tell if an even or odd number of its shingles fall on them.
+def parity_bits(sets: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A bit string for each set, whose bits tell if an even or odd number of its shingles fall on them.
 
-    Two sets differ in at least as many shingles as their lines differ in bits.
+    Two sets differ in at least as many shingles as their strings differ in bits.  A string has more bits than its
+    set has shingles, a power of two; the exclusive or of its halves is the string of half the length.
     """
-    word, bit = sets >> np.uint64(8) & np.uint64(PARITY_WORDS - 1), np.uint64(1) << (sets & np.uint64(63))
-    lines = [_row_reduce(np.bitwise_xor, np.where(word == i, bit, np.uint64(0)), bounds) for i in range(PARITY_WORDS)]
-    return np.stack(lines, axis=1).view(np.uint8).reshape(-1, 8 * PARITY_WORDS)
+    sizes = np.diff(bounds)
+    width = np.maximum(np.int64(1) << np.frexp(sizes)[1].astype(np.int64), 64)
+    ends = np.cumsum(width)
+    places = (sets & np.repeat(width - 1, sizes).astype(np.uint64)).astype(np.int64) + np.repeat(ends - width, sizes)
+    bits = np.packbits(np.bincount(places, minlength=width.sum()).astype(np.uint8) & 1)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.append(0, ends // 8).astype(np.int32)), pa.py_buffer(bits)])
 
 
 def sketch_documents(documents: DataFrame, words: int) -> DataFrame:
@@ -117,7 +120,7 @@ def sketch_documents(documents: DataFrame, words: int) -> DataFrame:
                 slot = pa.array(np.where(sizes > 0, np.cumsum(sizes > 0) - 1, 0), mask=sizes == 0)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).slice(first, len(sizes)) for c in ("doc_id", "row")), pa.array(sizes, pa.int64()),
-                     *[_binary(x).take(slot) for x in (_nodes(sets, packed), signature, parity_bits(sets, packed))]],
+                     *[x.take(slot) for x in (_binary(_nodes(sets, packed)), _binary(signature), parity_bits(sets, packed))]],
                     names=["doc_id", "row", "n_shingles", "node", "signature", "parity"])
 
     return documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row")).mapInArrow(sketch, T.StructType([
@@ -286,34 +289,57 @@ def _joined_parts(parts: DataFrame, links: DataFrame, texts: DataFrame, words: i
         tries *= 16
 
 
-def shingle_counts(documents: DataFrame, words: int, n_documents: int) -> np.ndarray:
-    """How often the shingles of each hash bucket occur in a sample of the documents.
+def _most_apart(size: np.ndarray, partner: np.ndarray) -> np.ndarray:
+    """The most shingles in which two linked sets of these sizes can differ."""
+    return (size + partner) * (100 - SIMILARITY_PERCENT) // (100 + SIMILARITY_PERCENT)
 
-    The counts only put shingles in order.  Every order leads to the same links; a good one compares fewer pairs.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, offsets in text_blocks(batch.column("text")):
-                buckets = shingle_sets(data, offsets, words)[0] >> np.uint64(64 - COUNT_BITS)
-                found, times = np.unique(buckets.astype(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], names=["bucket", "times"])
-
-    every = max(n_documents // COUNTED_DOCUMENTS, 1)
-    sample = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
-    found = (sample.mapInArrow(count, "bucket long, times long").groupBy("bucket")
-             .agg(F.sum("times").alias("times")).toArrow())  # at most 2 ** COUNT_BITS rows
-    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-    counts[found["bucket"].to_numpy()] = found["times"].to_numpy()
-    return counts
 
+def _group_keys(sets: np.ndarray, sizes: np.ndarray, bits: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set the keys of ``apart + 1`` of its ``2 ** bits`` groups of shingles, and the set each belongs to.
 
-def rare_shingles(documents: DataFrame, words: int, counts: np.ndarray) -> DataFrame:
-    """The rarest shingles of each set, one of which it shares with any set that is similar enough.
-
-    ``set_key`` is a hash of the set's node, ``size`` its number of shingles.  If ``shingle`` is the rarest that it
-    shares with another set, that one can only be similar with up to ``reach`` shingles.
+    A group holds the shingles whose hashes begin with the same bits.  The largest come first, since they are the
+    least likely to be equal by chance; empty ones are taken only where there are too few others.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    group = (sets >> (64 - bits[owner]).astype(np.uint64)).astype(np.int64)
+    head = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(group, prepend=-1))
+    key, of = mix(_row_reduce(np.add, sets, np.append(head, len(sets)))), owner[head]
+    order = np.lexsort((key, -np.diff(head, append=len(sets)), of))
+    filled = np.bincount(of, minlength=len(sizes))
+    rank = np.arange(len(of)) - np.repeat(np.cumsum(filled) - filled, filled)
+    chosen = order[rank <= apart[of]]
+    keys, owners = [key[chosen]], [of[chosen]]
+    for i in np.flatnonzero(filled <= apart):
+        empty = np.setdiff1d(np.arange(1 << bits[i]), group[head[of == i]])[: apart[i] + 1 - filled[i]]
+        keys.append(mix(mix(empty.astype(np.uint64) + np.uint64(1 << int(bits[i])))))
+        owners.append(np.full(len(empty), i))
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def group_keys(sets: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of groups of shingles, one of which each two linked but different sets share, and the set of each key.
+
+    If two sets differ in at most d shingles, at most d of their groups differ.  So in an order that is the same for
+    all sets, the first group that both have is among the first d + 1 of either.  How many groups there are depends
+    on the size of the larger set, up to the next power of two.  Sets that may link with larger ones beyond that
+    power are also split as those are.
     """
+    level = np.frexp(sizes)[1].astype(np.int64)  # sizes are below 2 ** level
+    largest = 100 * sizes // SIMILARITY_PERCENT
+    found = []
+    for up in (0, 1):
+        apart = _most_apart(sizes, largest if up else np.minimum(largest, (1 << level) - 1))
+        # sets that differ in nothing are one node; these also are all sets with few shingles
+        here = np.flatnonzero((_most_apart(sizes, largest) > 0) & (largest >> level * up > 0))
+        # about four shingles a group; fewer in small sets, which would often have too few groups
+        bits = (level + up - np.searchsorted([5, 8], level + up, side="right"))[here]
+        keys, of = _group_keys(sets[np.repeat(np.isin(np.arange(len(sizes)), here), sizes)], sizes[here], bits, apart[here])
+        found.append((keys, here[of]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def shingle_groups(documents: DataFrame, words: int) -> DataFrame:
+    """The :func:`group_keys` of all documents: ``key`` and ``set_key``, a hash of the set's node."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -321,83 +347,106 @@ def rare_shingles(documents: DataFrame, words: int, counts: np.ndarray) -> DataF
                 sets, bounds = shingle_sets(data, offsets, words)
                 sizes = np.diff(bounds)
                 sizes = sizes[sizes > 0]
-                packed = np.append(0, np.cumsum(sizes))
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                times = counts[sets >> np.uint64(64 - COUNT_BITS)]
-                order = np.argsort(owner << 40 | times, kind="stable")  # equally frequent ones stay in order of their hashes
-                size = sizes[owner]
-                rest = size - (np.arange(len(sets)) - packed[owner])
-                rare = np.flatnonzero(100 * rest >= SIMILARITY_PERCENT * size)
-                size, rest = size[rare], rest[rare]
-                reach = (100 + SIMILARITY_PERCENT) * rest // SIMILARITY_PERCENT - size
+                keys, owner = group_keys(sets, sizes)
+                ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(sizes))))
+                keys = keys[np.argsort(owner, kind="stable")].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(sets[order[rare]].view(np.int64)), _binary(_nodes(sets, packed)).take(pa.array(owner[rare])),
-                     pa.array(size, pa.int32()), pa.array(reach, pa.int32())], names=["shingle", "node", "size", "reach"])
+                    [_binary(_nodes(sets, np.append(0, np.cumsum(sizes)))),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))], names=["node", "keys"])
+
+    return (documents.select("text").mapInArrow(pick, "node binary, keys array<long>")
+            .select(F.xxhash64("node").alias("set_key"), F.explode("keys").alias("key")))
+
 
-    return (documents.select("text").mapInArrow(pick, "shingle long, node binary, size int, reach int")
-            .select("shingle", F.xxhash64("node").alias("set_key"), "size", "reach"))
+def _may_link(parity: pa.ChunkedArray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the pairs of lines ``a``, ``b`` may be linked by their sizes and parity bits."""
+    bits = np.frombuffer(b"".join(parity.to_pylist()), np.uint64)
+    width = pc.binary_length(parity).to_numpy().astype(np.int64) // 8
+    start = np.cumsum(width) - width
 
+    def lines(rows: np.ndarray, words: int) -> np.ndarray:
+        places = start[rows][:, None] + np.arange(words)
+        found, wide = bits[places], width[rows] > words
+        found[wide] ^= bits[places[wide] + words]
+        return found
 
-def _pairs_of_lists(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Pairs of different parts in rows sorted by shingle and size that may be similar by their sizes and reaches."""
-    shingle, size, reach, key, part = (table[c].to_numpy() for c in ("shingle", "size", "reach", "set_key", "part_key"))
-    group = np.cumsum(np.append(0, shingle[1:] != shingle[:-1])) << 32
-    ends = np.searchsorted(group + size, group + reach, side="right")
-    many = np.maximum(ends - np.arange(len(size)) - 1, 0)
+    good = are_linked(np.minimum(size[a], size[b]), size[a], size[b])
+    narrow = np.minimum(width[a], width[b])
+    for words in np.unique(narrow[good]).tolist():
+        same = np.flatnonzero(good & (narrow == words))
+        step = max(PAIRS_AT_ONCE // words, 1)
+        for some in (same[i: i + step] for i in range(0, len(same), step)):
+            differ = np.bitwise_count(lines(a[some], words) ^ lines(b[some], words)).sum(axis=1, dtype=np.int64)
+            good[some] = are_linked((size[a[some]] + size[b[some]] - differ) // 2, size[a[some]], size[b[some]])
+    return good
+
+
+def _pairs_of_lists(table: pa.Table, every: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets of different parts that may be linked, in rows sorted by key and part.
+
+    Unless ``every`` pair is asked for, a set gets one partner before it and one after it.
+    """
+    key, part, set_key, size = (table[c].to_numpy() for c in ("key", "part_key", "set_key", "size"))
+    ends = np.searchsorted(key, key, side="right")
+    turns = np.append(np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1, len(key))
+    others = np.repeat(turns, np.diff(turns, prepend=0))  # where the next part begins
+    many = ends - others
     total = np.cumsum(many)
     at = 0
     while at < len(many):
         to = max(int(np.searchsorted(total, total[at] - many[at] + PAIRS_AT_ONCE, side="right")), at + 1)
         less = np.repeat(np.arange(at, to), many[at:to])
-        more = less + 1 + np.arange(len(less)) - np.repeat(total[at:to] - many[at:to] - (total[at] - many[at]), many[at:to])
-        good = (part[less] != part[more]) & (size[less] <= reach[more])
-        yield pa.RecordBatch.from_arrays([pa.array(key[x[good]]) for x in (less, more)], names=["a", "b"])
+        more = others[less] + np.arange(len(less)) - np.repeat(total[at:to] - many[at:to] - (total[at] - many[at]), many[at:to])
+        good = _may_link(table["parity"], size, less, more)
+        pairs = [set_key[x[good]] for x in (less, more)]
+        if not every:
+            first = np.union1d(*[np.unique(x, return_index=True)[1] for x in pairs])
+            pairs = [x[first] for x in pairs]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b"])
         at = to
 
 
-def rare_links(rare: DataFrame, nodes: DataFrame, parts: DataFrame) -> DataFrame:
-    """All pairs of nodes in different ``parts`` that may be similar by their rare shingles, sizes and parity bits.
+def shared_groups(groups: DataFrame) -> DataFrame:
+    """The groups of shingles (``key``, ``set_key``) that different sets have in common."""
+    same = W.partitionBy("key")
+    return (groups.withColumn("least", F.min("set_key").over(same)).withColumn("greatest", F.max("set_key").over(same))
+            .where("least <> greatest").select("key", "set_key").distinct())
+
 
-    ``agreement`` is the number of rare shingles that led to the pair.
+def group_links(shared: DataFrame, nodes: DataFrame, parts: DataFrame, every: bool) -> DataFrame:
+    """Pairs of nodes in different ``parts`` that may be linked by their groups of shingles, sizes and parity bits.
+
+    These are all such pairs or, unless ``every`` one is asked for, a few for each node, which suffice to join most
+    parts.  ``agreement`` is the number of groups that led to the pair.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # rows whose shingle may go on in the next batch
+        held: list[pa.RecordBatch] = []  # rows whose key may go on in the next batch
         for batch in batches:
             if not batch.num_rows:
                 continue
-            shingle = batch.column("shingle").to_numpy()
-            cut = int(np.searchsorted(shingle, shingle[-1]))
-            if held and (cut or held[-1].column("shingle")[0].as_py() != shingle[0]):
-                yield from _pairs_of_lists(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            key = batch.column("key").to_numpy()
+            cut = int(np.searchsorted(key, key[-1]))
+            if held and (cut or held[-1].column("key")[0].as_py() != key[0]):
+                yield from _pairs_of_lists(pa.Table.from_batches([*held, batch.slice(0, cut)]), every)
                 held = []
             elif cut:
-                yield from _pairs_of_lists(pa.Table.from_batches([batch.slice(0, cut)]))
+                yield from _pairs_of_lists(pa.Table.from_batches([batch.slice(0, cut)]), every)
             held.append(batch.slice(cut))
         if held:
-            yield from _pairs_of_lists(pa.Table.from_batches(held))
+            yield from _pairs_of_lists(pa.Table.from_batches(held), every)
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits_a, bits_b = (np.frombuffer(b"".join(batch.column(f"parity_{c}").to_pylist()), np.uint64) for c in "ab")
-            differ = np.bitwise_count(bits_a ^ bits_b).reshape(-1, PARITY_WORDS).sum(axis=1, dtype=np.int64)
-            size_a, size_b = (batch.column(f"size_{c}").to_numpy() for c in "ab")
-            good = are_linked((size_a + size_b - differ) // 2, size_a, size_b)
-            yield batch.select(["a", "b", "agreement"]).filter(pa.array(good, pa.bool_()))
-
-    same = W.partitionBy("shingle")
-    shared = (rare.withColumn("least", F.min("set_key").over(same)).withColumn("greatest", F.max("set_key").over(same))
-              .where("least <> greatest").select(*rare.columns).dropDuplicates(["shingle", "set_key"]))
+    same = W.partitionBy("key")
     lists = shared.join(parts.select(F.xxhash64("node").alias("set_key"), F.xxhash64("part").alias("part_key")), "set_key")
     mixed = (lists.withColumn("least", F.min("part_key").over(same)).withColumn("greatest", F.max("part_key").over(same))
-             .where("least <> greatest").select("shingle", "size", "reach", "set_key", "part_key"))
-    pairs = (mixed.sortWithinPartitions("shingle", "size").mapInArrow(pair, "a long, b long")
+             .where("least <> greatest").select("key", "set_key", "part_key"))
+    sized = mixed.join(nodes.select(F.xxhash64("node").alias("set_key"), F.col("n_shingles").alias("size"), "parity"), "set_key")
+    pairs = (sized.repartition("key").sortWithinPartitions("key", "part_key").mapInArrow(pair, "a long, b long")
              .groupBy(F.least("a", "b").alias("key_a"), F.greatest("a", "b").alias("key_b"))
              .agg(F.count(F.lit(1)).alias("agreement")))
     for c in "ab":
-        pairs = pairs.join(nodes.select(F.xxhash64("node").alias(f"key_{c}"), F.col("node").alias(c), F.col("n_shingles").alias(
-            f"size_{c}"), F.col("parity").alias(f"parity_{c}")), f"key_{c}")
-    return pairs.mapInArrow(check, "a binary, b binary, agreement long")
+        pairs = pairs.join(nodes.select(F.xxhash64("node").alias(f"key_{c}"), F.col("node").alias(c)), f"key_{c}")
+    return pairs.select("a", "b", "agreement")
 
 
 def _release(spark: SparkSession) -> None:
@@ -431,14 +480,16 @@ def near_duplicate_components(documents: DataFrame, words: int) -> DataFrame:
     parts = nodes.select("node").join(parts, "node", "left").select("node", F.coalesce("part", "node").alias("part")).checkpoint()
     del links, clusters, sizes, members, texts
     _release(documents.sparkSession)
-    rare = rare_shingles(documents, words, shingle_counts(documents, words, sketches.count()))
-    links = rare_links(rare, nodes, parts).checkpoint()
-    del rare
+    shared = shared_groups(shingle_groups(documents, words)).checkpoint()
     _release(documents.sparkSession)
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = _full_texts(documents, nodes.select("node", "first_id").join(ends, "node"), words).checkpoint()
-    _release(documents.sparkSession)
-    parts = _joined_parts(parts, links, texts, words)
+    for every in (False, True):  # once most parts are joined, few pairs are left
+        links = group_links(shared, nodes, parts, every).checkpoint()
+        if links.isEmpty():
+            break
+        ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        texts = _full_texts(documents, nodes.select("node", "first_id").join(ends, "node"), words).checkpoint()
+        _release(documents.sparkSession)
+        parts = _joined_parts(parts, links, texts, words)
     least = (parts.join(nodes.select("node", "first_id"), "node")
              .withColumn("component_id", F.min("first_id").over(W.partitionBy("part"))).select("node", "component_id"))
     own = nodes.select("node", "first_id").join(least, "node", "left").select(

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickshare.llm import near_duplicates, repeated_bytes, repeated_words, repeats
@@ -145,6 +146,18 @@ def test_similar_pairs_in_a_large_family_are_found(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(2400)}
 
 
+def test_groups_of_a_shared_passage_give_no_pairs(spark):
+    # made up: 300 long texts that have nothing in common but a passage of 300 words
+    passage = " ".join(f"s{i}" for i in range(300))
+    rows = [(i, " ".join([passage, *(f"w{i}x{n}" for n in range(1500))])) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    nodes = near_duplicates.sketch_documents(documents, 2)
+    parts = nodes.select("node", F.col("node").alias("part"))
+    shared = near_duplicates.shared_groups(near_duplicates.shingle_groups(documents, 2))
+    assert shared.count() > 0
+    assert near_duplicates.group_links(shared, nodes, parts, every=True).count() == 0
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
