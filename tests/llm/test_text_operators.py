@@ -146,6 +146,19 @@ def test_similar_pairs_in_a_large_family_are_found(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(2400)}
 
 
+def test_linked_sets_share_a_group_whatever_the_other_texts_are():
+    random = np.random.default_rng(6)
+    for size in [*range(4, 80), 127, 128, 255, 256, 600, 1023, 1024] * 5:
+        other = int(random.integers(size, 5 * size // 4 + 1))
+        common = -(-80 * (size + other) // 180)  # just similar enough
+        if common > size or common == other:
+            continue
+        hashes = random.integers(0, 1 << 64, size + other - common, dtype=np.uint64)
+        sets = [np.sort(hashes[:size]), np.sort(hashes[size - common:])]
+        keys, of = near_duplicates.group_keys(np.concatenate(sets), np.array([size, other]))
+        assert np.isin(keys[of == 0], keys[of == 1]).any(), (size, other)
+
+
 def test_groups_of_a_shared_passage_give_no_pairs(spark):
     # made up: 300 long texts that have nothing in common but a passage of 300 words
     passage = " ".join(f"s{i}" for i in range(300))
