@@ -12,8 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickshare.session import work_root
+
 CLICK, INSTALL = "1", "2"
 APPS_AT_ONCE = 256
+PAIRS_PER_TASK = 1 << 20
 SKETCH_BITS = 14  # 0.8 % standard error
 
 
@@ -47,9 +50,15 @@ def audience_overlap(visits: DataFrame, k: int = 10) -> DataFrame:
 
     ``visits`` holds ``app_id`` and ``device_id``, repeated or not.  A device in many apps has its list of apps
     cut into parts of ``APPS_AT_ONCE``; each pair of parts is a row of its own, dealt to any task, whose
-    pairs of apps are counted before they leave it.
+    pairs of apps are counted before they leave it.  The number of tasks follows that of the pairs, which can be
+    far greater than the lists they come from, so that a task's memory does not grow with the log.
     """
-    members = visits.distinct()
+    spark = visits.sparkSession
+    work_root(spark)
+    members = visits.distinct().checkpoint()
+    apps = members.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"))
+    n_pairs = apps.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+    tasks = max(n_pairs // PAIRS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
     sizes = members.groupBy("app_id").agg(F.count(F.lit(1)).alias("size"))
     lists = members.groupBy("device_id").agg(F.sort_array(F.collect_list("app_id")).alias("apps")).where(F.size("apps") > 1)
     last = F.floor((F.size("apps") - 1) / APPS_AT_ONCE).cast("int")
@@ -60,13 +69,13 @@ def audience_overlap(visits: DataFrame, k: int = 10) -> DataFrame:
     parts = (lists.select("device_id", "apps", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("i"))
              .select("device_id", "apps", "i", F.explode(F.sequence("i", "last")).alias("j"))
              .select("device_id", "i", "j", part("i").alias("left"), part("j").alias("right"))
-             .repartition("device_id", "i", "j"))
+             .repartition(tasks, "device_id", "i", "j"))
     pairs = (parts.select("right", F.explode("left").alias("a")).select("a", F.explode("right").alias("b"))
              .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
     both = pairs.select("shared", F.inline(F.array(F.struct(F.col("a").alias("app_id"), F.col("b").alias("other_app")),
                                                    F.struct(F.col("b").alias("app_id"), F.col("a").alias("other_app")))))
-    sized = (both.join(sizes, "app_id")
-             .join(sizes.select(F.col("app_id").alias("other_app"), F.col("size").alias("other_size")), "other_app"))
+    other_sizes = sizes.select(F.col("app_id").alias("other_app"), F.col("size").alias("other_size"))
+    sized = both.repartition(tasks, "other_app").join(other_sizes, "other_app").repartition(tasks, "app_id").join(sizes, "app_id")
     similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
     best = Window.partitionBy("app_id").orderBy(F.col("similarity").desc(), "other_app")
     return (sized.withColumn("similarity", similarity).withColumn("rank", F.row_number().over(best))

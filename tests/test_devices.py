@@ -71,6 +71,14 @@ def test_overlap_of_a_device_in_many_apps(spark, monkeypatch):
     assert {r.app_id for r in rows} == {f"app{i}" for i in range(8)}
 
 
+def test_pairs_of_a_device_in_many_apps_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(devices, "PAIRS_PER_TASK", 10, raising=False)
+    visits = spark.createDataFrame([(f"app{i}", "hot") for i in range(50)], "app_id string, device_id string")
+    plan = devices.audience_overlap(visits)._jdf.queryExecution().optimizedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "RepartitionByExpression" in line]
+    assert len(dealt) == 3 and all(line.endswith(", 123") for line in dealt)  # 1,225 pairs
+
+
 def test_sessions_end_after_the_quiet_time(spark):
     events = [("d", at(0), "a"), ("d", at(30), "b"), ("d", at(30), "b"), ("d", at(30) + dt.timedelta(minutes=30, seconds=1), "a")]
     rows = devices.sessions(spark.createDataFrame(events, "device_id string, event_time timestamp_ntz, app_id string")).collect()
