@@ -482,7 +482,7 @@ def near_duplicate_components(documents: DataFrame, words: int) -> DataFrame:
     _release(documents.sparkSession)
     shared = shared_groups(shingle_groups(documents, words)).checkpoint()
     _release(documents.sparkSession)
-    for every in (False, True):  # once most parts are joined, few pairs are left
+    for every in (False, True):  # parts that the first pass joins need no more pairs
         links = group_links(shared, nodes, parts, every).checkpoint()
         if links.isEmpty():
             break
