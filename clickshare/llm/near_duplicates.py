@@ -42,7 +42,8 @@ SKETCH_VALUES = 64
 NEIGHBOURS = 4
 MIN_AGREEMENT = 38
 GROUP_NODES = 1024
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 17
+KEYS_KEPT = 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"): ord("Z") + 1] += 32
@@ -231,27 +232,31 @@ def link_group(sets: list[np.ndarray]) -> list[int]:
 
 
 def _group_components(grouped: DataFrame, words: int) -> DataFrame:
-    """Components within each group of texts by their full sets, as ``node`` and ``part`` (one of the nodes)."""
+    """Components within each group of texts by their full sets: ``node``, ``part`` (one of the nodes) and ``met``.
 
-    def finish(nodes: list[bytes], sets: list[np.ndarray]) -> pa.RecordBatch:
+    ``met`` names the group, in which all sets have been compared.
+    """
+
+    def finish(met: int | None, nodes: list[bytes], sets: list[np.ndarray]) -> pa.RecordBatch:
         parts = [nodes[i] for i in link_group(sets)] if nodes else []
-        return pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), pa.array(parts, pa.binary())],
-                                          names=["node", "part"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(nodes, pa.binary()), pa.array(parts, pa.binary()), pa.array([met] * len(nodes), pa.int64())],
+            names=["node", "part", "met"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, nodes, sets = None, [], []
         for batch in batches:
-            rows = zip(*[batch.column(c).to_pylist() for c in ("component", "split", "node")], _sets_of(batch.column("packed"), words))
-            for component, split, node, shingles in rows:
-                if (component, split) != key:
-                    yield finish(nodes, sets)
-                    key, nodes, sets = (component, split), [], []
+            rows = zip(*[batch.column(c).to_pylist() for c in ("met", "node")], _sets_of(batch.column("packed"), words))
+            for met, node, shingles in rows:
+                if met != key:
+                    yield finish(key, nodes, sets)
+                    key, nodes, sets = met, [], []
                 nodes.append(node)
                 sets.append(shingles)
-        yield finish(nodes, sets)
+        yield finish(key, nodes, sets)
 
-    return (grouped.repartition("component", "split").sortWithinPartitions("component", "split", "node")
-            .mapInArrow(link, "node binary, part binary"))
+    return (grouped.repartition("met").sortWithinPartitions("met", "node")
+            .mapInArrow(link, "node binary, part binary, met long"))
 
 
 def _confirmed(links: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -270,12 +275,13 @@ def _confirmed(links: DataFrame, texts: DataFrame, words: int) -> DataFrame:
 
 
 def _joined_parts(parts: DataFrame, links: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """Join the parts (``node``, ``part``) of different groups along the candidate links between them."""
+    """Join the parts (``node``, ``part``, ``met``) of different groups along the candidate links between them."""
     tries = 16
     untried = links
     while True:
-        of_a, of_b = (parts.select(F.col("node").alias(c), F.col("part").alias(f"part_{c}")) for c in "ab")
-        across = untried.select("a", "b", "agreement").join(of_a, "a").join(of_b, "b").where("part_a <> part_b")
+        of_a, of_b = (parts.select(F.col("node").alias(c), F.col("part").alias(f"part_{c}"), F.col("met").alias(f"met_{c}")) for c in "ab")
+        across = untried.select("a", "b", "agreement").join(of_a, "a").join(of_b, "b").where(
+            "part_a <> part_b AND met_a <> met_b")
         best = W.partitionBy(F.least("part_a", "part_b"), F.greatest("part_a", "part_b")).orderBy(
             F.desc("agreement"), "a", "b")
         ranked = across.withColumn("place", F.row_number().over(best)).checkpoint()
@@ -284,9 +290,9 @@ def _joined_parts(parts: DataFrame, links: DataFrame, texts: DataFrame, words: i
         confirmed = _confirmed(ranked.where(F.col("place") <= tries), texts, words).distinct().checkpoint()
         found = connected_components(confirmed.toDF("a", "b"))
         parts = (parts.join(found.withColumnRenamed("node", "part"), "part", "left")
-                 .select("node", F.coalesce("component", "part").alias("part")).checkpoint())
+                 .select("node", F.coalesce("component", "part").alias("part"), "met").checkpoint())
         untried = ranked.where(F.col("place") > tries)
-        tries *= 16
+        tries *= 256
 
 
 def _most_apart(size: np.ndarray, partner: np.ndarray) -> np.ndarray:
@@ -358,10 +364,11 @@ def shingle_groups(documents: DataFrame, words: int) -> DataFrame:
             .select(F.xxhash64("node").alias("set_key"), F.explode("keys").alias("key")))
 
 
-def _may_link(parity: pa.ChunkedArray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which of the pairs of lines ``a``, ``b`` may be linked by their sizes and parity bits."""
-    bits = np.frombuffer(b"".join(parity.to_pylist()), np.uint64)
-    width = pc.binary_length(parity).to_numpy().astype(np.int64) // 8
+def _may_link(bits: np.ndarray, width: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the pairs of lines ``a``, ``b`` may be linked by their sizes and parity bits.
+
+    ``bits`` has the parity bits of all lines end to end, and ``width`` how many 64-bit values each line has there.
+    """
     start = np.cumsum(width) - width
 
     def lines(rows: np.ndarray, words: int) -> np.ndarray:
@@ -381,12 +388,29 @@ def _may_link(parity: pa.ChunkedArray, size: np.ndarray, a: np.ndarray, b: np.nd
     return good
 
 
+def _first_meetings(kept: np.ndarray, key: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the pairs of lines ``a``, ``b`` share no key less than theirs among the first ones ``kept`` of each."""
+    first = np.ones(len(a), dtype=bool)
+    left = np.arange(len(a))
+    for column in kept.T:
+        left = left[column[a[left]] < key[a[left]]]  # keys are sorted, so the others have no lesser one left
+        again = (kept[b[left]] == column[a[left]][:, None]).any(axis=1)
+        first[left[again]] = False
+        left = left[~again]
+    return first
+
+
 def _pairs_of_lists(table: pa.Table, every: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of sets of different parts that may be linked, in rows sorted by key and part.
 
-    Unless ``every`` pair is asked for, a set gets one partner before it and one after it.
+    Sets of one group ``met`` have been compared before.  A pair that shares many keys is given out at the least of
+    them, if that is among the ``first_keys`` of both.  Unless ``every`` pair is asked for, a set gets one partner
+    before it and one after it.
     """
-    key, part, set_key, size = (table[c].to_numpy() for c in ("key", "part_key", "set_key", "size"))
+    key, part, met, set_key, size = (table[c].to_numpy() for c in ("key", "part_key", "met", "set_key", "size"))
+    bits = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64)
+    width = pc.binary_length(table["parity"]).to_numpy().astype(np.int64) // 8
+    kept = pc.list_flatten(table["first_keys"]).to_numpy().reshape(-1, KEYS_KEPT)
     ends = np.searchsorted(key, key, side="right")
     turns = np.append(np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1, len(key))
     others = np.repeat(turns, np.diff(turns, prepend=0))  # where the next part begins
@@ -397,7 +421,11 @@ def _pairs_of_lists(table: pa.Table, every: bool) -> Iterator[pa.RecordBatch]:
         to = max(int(np.searchsorted(total, total[at] - many[at] + PAIRS_AT_ONCE, side="right")), at + 1)
         less = np.repeat(np.arange(at, to), many[at:to])
         more = others[less] + np.arange(len(less)) - np.repeat(total[at:to] - many[at:to] - (total[at] - many[at]), many[at:to])
-        good = _may_link(table["parity"], size, less, more)
+        new = met[less] != met[more]
+        less, more = less[new], more[new]
+        new = _first_meetings(kept, key, less, more)
+        less, more = less[new], more[new]
+        good = _may_link(bits, width, size, less, more)
         pairs = [set_key[x[good]] for x in (less, more)]
         if not every:
             first = np.union1d(*[np.unique(x, return_index=True)[1] for x in pairs])
@@ -417,7 +445,8 @@ def group_links(shared: DataFrame, nodes: DataFrame, parts: DataFrame, every: bo
     """Pairs of nodes in different ``parts`` that may be linked by their groups of shingles, sizes and parity bits.
 
     These are all such pairs or, unless ``every`` one is asked for, a few for each node, which suffice to join most
-    parts.  ``agreement`` is the number of groups that led to the pair.
+    parts.  ``agreement`` is the number of groups that gave out the pair, mostly one.  If ``parts`` tells in which group a node has
+    ``met`` others, those are not paired again.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -437,10 +466,16 @@ def group_links(shared: DataFrame, nodes: DataFrame, parts: DataFrame, every: bo
             yield from _pairs_of_lists(pa.Table.from_batches(held), every)
 
     same = W.partitionBy("key")
-    lists = shared.join(parts.select(F.xxhash64("node").alias("set_key"), F.xxhash64("part").alias("part_key")), "set_key")
-    mixed = (lists.withColumn("least", F.min("part_key").over(same)).withColumn("greatest", F.max("part_key").over(same))
-             .where("least <> greatest").select("key", "set_key", "part_key"))
-    sized = mixed.join(nodes.select(F.xxhash64("node").alias("set_key"), F.col("n_shingles").alias("size"), "parity"), "set_key")
+    met = F.col("met") if "met" in parts.columns else F.xxhash64("node")
+    lists = shared.join(parts.select(
+        F.xxhash64("node").alias("set_key"), F.xxhash64("part").alias("part_key"), met.alias("met")), "set_key")
+    mixed = (lists.select("*", *[f(c).over(same).alias(f"{name}_{c}") for c in ("part_key", "met")
+                                 for name, f in (("least", F.min), ("greatest", F.max))])
+             .where("least_part_key <> greatest_part_key AND least_met <> greatest_met")
+             .select("key", "set_key", "part_key", "met").checkpoint())
+    first_keys = F.slice(F.concat(F.sort_array(F.collect_list("key")), F.array_repeat(F.lit((1 << 63) - 1), KEYS_KEPT)), 1, KEYS_KEPT)
+    sized = (mixed.join(nodes.select(F.xxhash64("node").alias("set_key"), F.col("n_shingles").alias("size"), "parity"), "set_key")
+             .join(mixed.groupBy("set_key").agg(first_keys.alias("first_keys")), "set_key"))
     pairs = (sized.repartition("key").sortWithinPartitions("key", "part_key").mapInArrow(pair, "a long, b long")
              .groupBy(F.least("a", "b").alias("key_a"), F.greatest("a", "b").alias("key_b"))
              .agg(F.count(F.lit(1)).alias("agreement")))
@@ -471,13 +506,15 @@ def near_duplicate_components(documents: DataFrame, words: int) -> DataFrame:
     links = forest_neighbours(nodes.select("node", "signature").checkpoint()).checkpoint()
     clusters = connected_components(links)
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / GROUP_NODES).alias("splits"))
-    members = clusters.join(sizes, "component").withColumn("split", F.pmod(F.xxhash64("node"), "splits"))
+    members = clusters.join(sizes, "component").select(
+        "node", F.xxhash64("component", F.pmod(F.xxhash64("node"), "splits")).alias("met"))
     members = members.join(nodes.select("node", "first_id"), "node").checkpoint()
     texts = _full_texts(documents, members, words).checkpoint()
     _release(documents.sparkSession)
-    parts = _group_components(members.select("node", "component", "split").join(texts, "node"), words).checkpoint()
+    parts = _group_components(members.select("node", "met").join(texts, "node"), words).checkpoint()
     parts = _joined_parts(parts, links, texts, words)
-    parts = nodes.select("node").join(parts, "node", "left").select("node", F.coalesce("part", "node").alias("part")).checkpoint()
+    parts = nodes.select("node").join(parts, "node", "left").select(
+        "node", F.coalesce("part", "node").alias("part"), F.coalesce("met", F.xxhash64("node")).alias("met")).checkpoint()
     del links, clusters, sizes, members, texts
     _release(documents.sparkSession)
     shared = shared_groups(shingle_groups(documents, words)).checkpoint()

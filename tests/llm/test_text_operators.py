@@ -171,6 +171,20 @@ def test_groups_of_a_shared_passage_give_no_pairs(spark):
     assert near_duplicates.group_links(shared, nodes, parts, every=True).count() == 0
 
 
+def test_pairs_come_once_and_not_again_after_a_comparison(spark):
+    # made up: all texts share 150 of 170 word pairs, a little less than a link needs
+    template = " ".join(f"t{i}" for i in range(151))
+    rows = [(i, " ".join([template, *(f"u{i}x{n}" for n in range(20))])) for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    nodes = near_duplicates.sketch_documents(documents, 2)
+    shared = near_duplicates.shared_groups(near_duplicates.shingle_groups(documents, 2)).checkpoint()
+    parts = nodes.select("node", F.col("node").alias("part"))
+    pairs = near_duplicates.group_links(shared, nodes, parts, every=True).agg(F.count("a"), F.sum("agreement")).first()
+    assert 0 < pairs[1] < 1.5 * pairs[0]
+    compared = parts.withColumn("met", F.lit(1).cast("long"))
+    assert near_duplicates.group_links(shared, nodes, compared, every=True).count() == 0
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
