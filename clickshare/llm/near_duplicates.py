@@ -130,7 +130,11 @@ def sketch_documents(documents: DataFrame, words: int) -> DataFrame:
 
 
 def forest_neighbours(nodes: DataFrame) -> DataFrame:
-    """Candidate links ``a``, ``b``, ``agreement`` between neighbours in the sorted orders of all trees."""
+    """Candidate links ``a``, ``b``, ``agreement`` between neighbours in the sorted orders of all trees.
+
+    In each order a node is linked with the nearest one on either side that agrees well enough, so a node in a large
+    family has no more links than one in a small family.
+    """
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,11 +159,13 @@ def forest_neighbours(nodes: DataFrame) -> DataFrame:
             table = pa.concat_tables([last, table]) if seen else table
             tree = table["place"].to_numpy() >> (8 * DEPTH)
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
+            before, after = np.zeros((2, len(table)), dtype=bool)  # who has a link with one before or after it
             for step in range(1, NEIGHBOURS + 1):
                 here = np.arange(max(seen - step, 0), len(table) - step)
                 differ = sketch[here] ^ sketch[here + step]
                 agree = ((differ & 15) == 0).sum(axis=1) + ((differ >> 4) == 0).sum(axis=1)
-                good = (agree >= MIN_AGREEMENT) & (tree[here] == tree[here + step])
+                good = (agree >= MIN_AGREEMENT) & (tree[here] == tree[here + step]) & ~(after[here] & before[here + step])
+                after[here[good]] = before[here[good] + step] = True
                 yield pa.RecordBatch.from_arrays(
                     [table["node"].take(here[good]).combine_chunks(), table["node"].take(here[good] + step).combine_chunks(),
                      pa.array(agree[good], pa.int32())], names=["a", "b", "agreement"])
@@ -178,12 +184,16 @@ def _pack(text: bytes) -> bytes:
     return len(text).to_bytes(8, "little") + pa.compress(text, codec="zstd", asbytes=True)
 
 
+def _unpack(packed: pa.Array) -> pa.Array:
+    return pa.array([pa.decompress(t[8:], int.from_bytes(t[:8], "little"), "zstd", asbytes=True) for t in packed.to_pylist()],
+                    pa.string())
+
+
 def _sets_of(packed: pa.Array, words: int) -> list[np.ndarray]:
     """The full shingle set of each packed text; texts that occur several times are read once."""
     different = packed.dictionary_encode()
-    texts = [pa.decompress(t[8:], int.from_bytes(t[:8], "little"), "zstd", asbytes=True) for t in different.dictionary.to_pylist()]
     sets: list[np.ndarray] = []
-    for _, data, offsets in text_blocks(pa.array(texts, pa.string())):
+    for _, data, offsets in text_blocks(_unpack(different.dictionary)):
         shingles, bounds = shingle_sets(data, offsets, words)
         sets += [shingles[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
     return [sets[i] for i in different.indices.to_pylist()]
@@ -193,21 +203,27 @@ def _full_texts(documents: DataFrame, members: DataFrame, words: int) -> DataFra
     """A text, packed, for each node in ``members`` (``node``, ``first_id``)."""
     wanted = members.select("first_id", F.col("node").alias("wanted"))
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column("text")):
+                raw = [_pack(data[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(raw)), pa.array(raw, pa.binary())],
+                                                 names=["doc_id", "packed"])
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_blocks(_unpack(batch.column("packed"))):
                 sets, bounds = shingle_sets(data, offsets, words)
                 filled = np.flatnonzero(np.diff(bounds))
-                packed = np.append(bounds[:-1][filled], bounds[-1])
-                names = _binary(_nodes(sets, packed))
-                raw = [_pack(data[offsets[i]: offsets[i + 1]].tobytes()) for i in filled]
-                asked = batch.column("wanted").take(pa.array(filled + first))
-                same = [x == y for x, y in zip(names.to_pylist(), asked.to_pylist())]
-                yield pa.RecordBatch.from_arrays([names, pa.array(raw, pa.binary())], names=["node", "packed"]).filter(
-                    pa.array(same, pa.bool_()))
+                names = _binary(_nodes(sets, np.append(bounds[:-1][filled], bounds[-1])))
+                asked, packed = (batch.column(c).take(pa.array(filled + first)) for c in ("wanted", "packed"))
+                yield pa.RecordBatch.from_arrays([names, packed], names=["node", "packed"]).filter(pc.equal(names, asked))
 
-    texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")))
-    return texts.select("text", "wanted").mapInArrow(collect, "node binary, packed binary").dropDuplicates(["node"])
+    # packed before they are dealt out, since that takes the texts of all documents
+    texts = documents.select("doc_id", "text").mapInArrow(pack, T.StructType([
+        documents.schema["doc_id"], T.StructField("packed", T.BinaryType())]))
+    return (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("packed", "wanted")
+            .mapInArrow(collect, "node binary, packed binary").dropDuplicates(["node"]))
 
 
 def are_linked(common: np.ndarray | int, size_a: np.ndarray | int, size_b: np.ndarray | int) -> np.ndarray | bool:
@@ -523,6 +539,7 @@ def near_duplicate_components(documents: DataFrame, words: int) -> DataFrame:
         links = group_links(shared, nodes, parts, every).checkpoint()
         if links.isEmpty():
             break
+        _release(documents.sparkSession)
         ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         texts = _full_texts(documents, nodes.select("node", "first_id").join(ends, "node"), words).checkpoint()
         _release(documents.sparkSession)

@@ -136,6 +136,13 @@ def test_near_duplicates_match_brute_force(spark, documents):
     assert [r.doc_id for r in kept.collect() if r.doc_id in (0, 1, 2)] == [0]
 
 
+def test_a_large_family_has_few_links_per_set(spark):
+    rows = [(i.to_bytes(16, "big"), bytes(range(96))) for i in range(200)]
+    links = near_duplicates.forest_neighbours(spark.createDataFrame(rows, "node binary, signature binary")).cache()
+    assert links.count() < 200
+    assert connected_components(links).select("component").distinct().count() == 1
+
+
 def test_similar_pairs_in_a_large_family_are_found(spark):
     # made up: all texts share 150 of 170 word pairs (78.9% similar), two and two share 152 (80.9%)
     template = " ".join(f"t{i}" for i in range(151))
