@@ -6,7 +6,8 @@ The windows' suffixes are split by variable-length prefixes: a few words for mos
 groups, all words of the window where a group would not fit in memory.  Each
 group is a suffix tree, held as its sorted suffixes with the lengths of their
 common prefixes.  Its internal nodes at least a window deep are the repeats; the
-first leaf below such a node stays and the others go.
+first leaf below such a node stays and the others go.  Windows that a document
+repeats itself go before that, so a document has each window in a group only once.
 
 Odd input: NULL and empty texts have no words.  Rows with the same id and text
 stand at the same place, so neither is earlier and both stay; a NULL id comes
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickshare.llm.columns import keeps_columns
-from clickshare.llm.fingerprints import prefix_hash, span_hash, text_blocks, window_starts, word_spans
+from clickshare.llm.fingerprints import covered, prefix_hash, span_hash, text_blocks, window_starts, word_spans
 from clickshare.llm.repeats import (
-    Items, compare_by_anchor, identified, join_summary, repeated_runs, span_marks, window_span, with_spans)
+    Items, compare_by_anchor, identified, join_summary, repeated_in_row, repeated_runs, span_marks, window_span, with_spans)
 
 WINDOW = 20
 CONTEXT = 6
@@ -91,8 +92,8 @@ def _ranks(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def repeated_word_spans(rows: DataFrame) -> DataFrame:
-    """Spans of words (``row``, ``start``, ``end``) that repeat an earlier window."""
-    runs, single = repeated_runs(rows, split_words, WINDOW, CONTEXT)
+    """Spans of words (``row``, ``start``, ``end``) that repeat an earlier window of another row."""
+    runs, single = repeated_runs(rows, split_words, WINDOW, CONTEXT, once=True)
     place = F.struct("doc_id", "first")
     repeated = join_summary(single, F.min(place).alias("earliest"))
     later = repeated.where(~place.eqNullSafe(F.col("earliest"))).select(*window_span(WINDOW))
@@ -138,7 +139,9 @@ def _marked_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.
     for first, data, offsets in text_blocks(batch.column(batch.schema.get_field_index("text"))):
         words = split_words(data, offsets)
         spans = [batch.column(batch.schema.get_field_index(c)).slice(first, len(offsets) - 1) for c in ("starts", "ends")]
-        yield first, data, offsets, words, span_marks(*spans, words.rows)
+        own = window_starts(words.rows, WINDOW)[0][repeated_in_row(words, WINDOW)]
+        gone = span_marks(*spans, words.rows) | covered(own, own + WINDOW, words.rows[-1])
+        yield first, data, offsets, words, gone
 
 
 def repeated_word_report(spark: SparkSession, folder: str) -> DataFrame:

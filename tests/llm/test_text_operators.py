@@ -78,6 +78,21 @@ def test_repeated_words_go_everywhere_but_first(spark, documents, monkeypatch, l
     assert sorted(((r.doc_id, words_of(r.text)) for r in got.collect()), key=str) == want
 
 
+@pytest.mark.parametrize("limit", [20_000, 1])
+def test_texts_that_repeat_themselves_deal_out_each_window_once(spark, monkeypatch, limit):
+    monkeypatch.setattr(repeats, "GROUP_RUNS", limit)
+    # invented texts: a pair of words 400 times in a row, with and without others around it
+    pair = "over and " * 400
+    texts = [(1, made_up_text(6, 30) + " " + pair), (2, pair), (3, pair + made_up_text(7, 30) + " " + pair), (None, made_up_text(8, 25))]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    parts = repeats.repeated_runs(repeats.identified(documents), repeated_words.split_words, repeated_words.WINDOW,
+                                  repeated_words.CONTEXT, once=True)
+    assert 3 <= sum(part.count() for part in parts) < 100
+    want = sorted(((i, w) for i, w in removed_words(texts, repeated_words.WINDOW) if w), key=str)
+    got = repeated_words.remove_repeated_words(documents)
+    assert sorted(((r.doc_id, words_of(r.text)) for r in got.collect()), key=str) == want
+
+
 @pytest.mark.parametrize("limit", [20_000, 1])
 def test_repeated_bytes_go_everywhere(spark, documents, monkeypatch, limit):
     monkeypatch.setattr(repeats, "GROUP_RUNS", limit)
